@@ -335,6 +335,22 @@ def duplicate_claim_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.duplicate_claims(Sources(spark, source_dir).table("claim_records"))
 
 
+# -- learned models ---------------------------------------------------------------
+
+def learned_avg_bill_forecast(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
+                              store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Trend forecast of the timely rolling average bill per service type, next twelve months."""
+    from claimcost.operators.models import learned_avg_bill_forecast as forecast
+    return forecast(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+
+
+def late_finalization_model(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per in-scope claim row: probability of late finalization and the expected late cost."""
+    from claimcost.operators.models import late_finalization_model as model
+    src = Sources(spark, source_dir)
+    return model(scoped_claims(src, rules), src.table("registry_batches"), rules=rules)
+
+
 # -- approximate ------------------------------------------------------------------
 
 def approx_rolling_pairs(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
