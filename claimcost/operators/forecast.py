@@ -187,3 +187,9 @@ def plan_calendar_year(cube: DataFrame, year: int = 2022, rules: Rules = DEFAULT
 def plan_midyear(cube: DataFrame, year: int = 2022, mode: str = "month_of_year",
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     return plan(cube, dt.date(year, 7, 1), mode, rules)
+
+
+def sort_plan(plan_df: DataFrame) -> DataFrame:
+    """Plan rows in report order: by month, then size class, NULLs last (apply last, on request)."""
+    return plan_df.orderBy(F.col("report_month").asc_nulls_last(),
+                           F.col("gwp_holding_size_cluster").asc_nulls_last())
