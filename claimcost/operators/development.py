@@ -72,8 +72,11 @@ def avg_bill_vintages(cube: DataFrame, as_of, first_vintage="2021-01-01", rules:
     last_v = month_start(to_date(as_of))
     fin = F.col("registry_finalized_date")
     start = F.greatest(F.add_months(fin, 1), lit_date(first_v))
-    seen = (cube.where(fin.isNotNull() & (fin < lit_date(last_v)))
-            .withColumn("vintage", F.explode(month_sequence(start, lit_date(last_v)))))
+    # Reduce to what the measures read before repeating rows per vintage.
+    finalized = (cube.where(fin.isNotNull() & (fin < lit_date(last_v)))
+                 .groupBy("patient_id", "clinic_legal_id", "registry_month", "registry_finalized_date")
+                 .agg(F.sum("loss").alias("loss")))
+    seen = finalized.withColumn("vintage", F.explode(month_sequence(start, lit_date(last_v))))
     # The vintage's last report month is the month before it.
     out = rolling_measures(seen, add_months(last_v, 1), ("vintage",), ("all",), rules,
                            last=F.add_months(F.col("vintage"), -1))

@@ -75,9 +75,13 @@ def plan_bases(cube: DataFrame, starts, rules: Rules = DEFAULT_RULES) -> DataFra
     m = F.col("registry_month")
     if len(starts) == 1:
         return rows.withColumn("plan_start", lit_date(starts[0]))
+    # Several starts: reduce to the plan's keys first, then repeat each row
+    # for the (at most twelve) starts whose base year holds its month.
+    keys = sorted(set(BASE_KEYS) | set(SEGMENT_KEYS) | {"patient_id", "registry_month"})
+    reduced = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in LOSSES])
     candidates = F.array(*[lit_date(s) for s in starts])
     mine = F.filter(candidates, lambda s: (s > m) & (s <= F.add_months(m, 12)))
-    return rows.withColumn("plan_start", F.explode(mine))
+    return reduced.withColumn("plan_start", F.explode(mine))
 
 
 def base_totals(bases: DataFrame) -> DataFrame:

@@ -55,8 +55,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
     """Write ``df`` in full, replacing what the table held before.
 
     With ``dynamic_partitions`` only the partitions present in ``df`` are
-    replaced; the others stay as stored.
+    replaced; the others stay as stored.  A partitioned table is first
+    rebalanced on its partition columns: adaptive execution then packs small
+    partitions together and splits a hot one, so each folder gets a few
+    well-sized files instead of one file per task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -78,33 +83,6 @@ def materialize(df: DataFrame, path: str, partition_by: tuple | list = ()) -> Da
     return stored.select(*df.columns)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def fingerprint(spark: SparkSession, paths: list[str], extra: dict | None = None) -> str:
     """A digest of the input files (name, size, modification time) and ``extra``.
 

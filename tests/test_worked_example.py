@@ -97,3 +97,20 @@ def test_midyear_plan_both_modes(cube):
     assert chrono[month(2022, 7)] == (412.9333, 3.25)
     assert chrono[month(2023, 1)] == (350.5333, 2.75)
     assert chrono[month(2023, 6)] == (395.2, 3.0)
+
+
+def test_backtest_agrees_with_single_plans(spark):
+    """Plans built together for many starts equal the plans built one start at a time."""
+    from claimcost.plans import jobs
+    from conftest import data_dir
+    folder = data_dir("sf0.01")
+    back = {(r["plan_start"], r["report_month"]): r["forecast_avg_bill"]
+            for r in jobs.plan_backtest(spark, folder).collect()}
+    jan = jobs.avg_bill_forecast_jan(spark, folder).collect()
+    for r in jan:
+        assert back[(month(2022, 1), r["report_month"])] == pytest.approx(r["avg_bill"], rel=1e-9)
+    from claimcost.operators.metrics import forecast_avg_bill
+    chrono = forecast_avg_bill(jobs.plan_jul_2022_chronological(spark, folder)).collect()
+    for r in chrono:
+        if r["report_month"] < month(2023, 7):
+            assert back[(month(2022, 7), r["report_month"])] == pytest.approx(r["avg_bill"], rel=1e-9)
