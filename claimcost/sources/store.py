@@ -26,12 +26,20 @@ def store_root(spark: SparkSession, explicit: str | None = None) -> str:
     """
     if explicit:
         return explicit.rstrip("/")
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/").rsplit("/", 1)[0]
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None:
+        conf = context.getConf().get("spark.checkpoint.dir", None)
+        if conf:
+            return conf.rstrip("/")
+        current = context.getCheckpointDir()
+        if current:
+            return current.rstrip("/").rsplit("/", 1)[0]
     raise RuntimeError(
         "no shared folder for stored tables: pass a location or set spark.checkpoint.dir"
     )
@@ -46,10 +54,21 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed table."""
-    fs, hpath = _hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
+    try:
+        fs, hpath = _hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
+    except Exception:
+        return _readable(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path.rstrip("/") + "/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
                 dynamic_partitions: bool = False) -> None:
     """Write ``df`` in full, replacing what the table held before.
@@ -90,7 +109,12 @@ def fingerprint(spark: SparkSession, paths: list[str], extra: dict | None = None
     """
     entries = []
     for p in sorted(paths):
-        fs, hpath = _hadoop_path(spark, p)
+        try:
+            fs, hpath = _hadoop_path(spark, p)
+        except Exception:
+            # No file-system access from this client: the names alone identify the run.
+            entries.append((p, None, None))
+            continue
         if not fs.exists(hpath):
             entries.append((p, None, None))
             continue

@@ -133,10 +133,14 @@ class Sources:
         if name in self._given:
             return None
         if name not in self._sizes:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            self._sizes[name] = int(fs.getContentSummary(path).getLength())
+            try:
+                jvm = self.spark.sparkContext._jvm
+                path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+                fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+                self._sizes[name] = int(fs.getContentSummary(path).getLength())
+            except Exception:
+                # No file-system metadata from this client: treat the size as unknown.
+                return None
         return self._sizes[name]
 
     def bounded(self, *names: str, limit: int) -> bool:
