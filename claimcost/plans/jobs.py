@@ -257,6 +257,30 @@ def plan_vs_actual_2022(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DAT
         .alias("error"))
 
 
+def avg_bill_by_region_and_type(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
+                                store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rolling average bill per region and service type together, both methods, pairs recounted there."""
+    cube = _cube(spark, source_dir, as_of, store_dir, rules)
+    return M.rolling_measures(cube, as_of, ("region", "service_type_id"), M.METHODS, rules).select(
+        "method", "report_month", "region", "service_type_id", "loss", "pairs", "avg_bill")
+
+
+def plan_accuracy_by_service_type(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
+                                  store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Calendar-year plan against the timely rolling average bill, per service type and 2022 month."""
+    p = _pipeline(spark, source_dir, as_of, store_dir, rules)
+    forecast = M.forecast_avg_bill(p.plan(CALENDAR_PLAN_START), ("service_type_id",)).select(
+        "report_month", "service_type_id", F.col("avg_bill").alias("forecast_avg_bill"))
+    actual = M.rolling_measures(p.cube(), as_of, ("service_type_id",), ("timely",), rules).select(
+        "report_month", "service_type_id", F.col("avg_bill").alias("actual_avg_bill"))
+    cond = ((forecast["report_month"] == actual["report_month"])
+            & forecast["service_type_id"].eqNullSafe(actual["service_type_id"]))
+    return forecast.join(actual, cond, "left").select(
+        forecast["report_month"], forecast["service_type_id"], "forecast_avg_bill", "actual_avg_bill",
+        (F.col("forecast_avg_bill") / F.when(F.col("actual_avg_bill") != 0, F.col("actual_avg_bill")) - 1)
+        .alias("error"))
+
+
 # -- development ------------------------------------------------------------------
 
 def runoff_triangle(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
