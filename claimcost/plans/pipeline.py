@@ -54,13 +54,14 @@ class Pipeline:
     def path(self, stage: str) -> str:
         return f"{self.run_dir}/{stage}"
 
-    def stage(self, name: str, build, partition_by=(), schema: StructType | None = None) -> DataFrame:
+    def stage(self, name: str, build, partition_by=(), schema: StructType | None = None,
+              rebalance: bool = True) -> DataFrame:
         """Read the stored stage if complete; otherwise build, store and read it."""
         path = self.path(name)
         if not store.is_complete(self.spark, path):
             df = build()
             schema = df.schema
-            store.write_table(df, path, partition_by)
+            store.write_table(df, path, partition_by, rebalance=rebalance)
             self.completed.append(name)
             return self._read(path, schema)
         return self._read(path, schema)
@@ -80,12 +81,15 @@ class Pipeline:
                           partition_by=("registry_month",), schema=_cube_schema())
 
     def rolling_timely(self) -> DataFrame:
+        # Series rows are generated from the month-partitioned cube, so each
+        # task already writes only the twelve report months of its cube
+        # month: no rebalancing shuffle of the twelve-fold rows.
         return self.stage("rolling_timely", lambda: rolling_timely(self.cube(), self.as_of, self.rules),
-                          partition_by=("report_month",), schema=_series_schema())
+                          partition_by=("report_month",), schema=_series_schema(), rebalance=False)
 
     def rolling_all(self) -> DataFrame:
         return self.stage("rolling_all", lambda: rolling_all(self.cube(), self.as_of, self.rules),
-                          partition_by=("report_month",), schema=_series_schema())
+                          partition_by=("report_month",), schema=_series_schema(), rebalance=False)
 
     def plan(self, start, mode: str = "month_of_year") -> DataFrame:
         name = plan_name(start) + ("" if mode == "month_of_year" else f"_{mode}")

@@ -2,23 +2,25 @@
 
 The store holds two tables:
 
-* ``claims``: every claim row received, partitioned by ``batch`` (the id of
-  the delivery it came in);
+* ``claims``: every claim row received, partitioned by service month and by
+  ``batch`` (the id of the delivery it came in);
 * ``loss_cube``: the cube, partitioned by ``registry_month``.
 
 Merging a batch writes its rows under its batch id, then recomputes the
 cube for exactly the service months that batch touches (months with an
-in-scope row of the batch), from all stored claims of those months, and
-replaces only those cube partitions.  Re-merging the same batch id
-overwrites the same rows, so a merge is idempotent, and a merge that fails
-part-way is repaired by running it again: no month is left half replaced,
-since each partition is swapped in only when the job commits.
+in-scope row of the batch), from the stored claims of those months only
+(the month list is broadcast, so partition pruning skips every other month
+of claims), and replaces only those cube partitions.  Re-merging the same
+batch id overwrites the same rows, so a merge is idempotent, and a merge
+that fails part-way is repaired by running it again: no month is left half
+replaced, since each partition is swapped in only when the job commits.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from claimcost.config import DEFAULT_RULES, Rules, to_date
 from claimcost.functions.dates import first_of_month
@@ -46,16 +48,33 @@ class CubeStore:
     def cube_path(self) -> str:
         return f"{self.location}/loss_cube"
 
+    def _stored_claims(self) -> DataFrame:
+        schema = StructType(schema_of("claim_records").fields + [
+            StructField("registry_month", DateType()), StructField("batch", StringType())])
+        return self.spark.read.schema(schema).parquet(self.claims_path)
+
     def claims(self) -> DataFrame:
-        schema = schema_of("claim_records")
-        return self.spark.read.parquet(self.claims_path).select(*schema.fieldNames())
+        """Every stored claim row, in the source layout."""
+        return self._stored_claims().select(*schema_of("claim_records").fieldNames())
+
+    def claims_in(self, months: DataFrame) -> DataFrame:
+        """Stored claim rows of the given service months (other months' files are not read)."""
+        return (self._stored_claims().join(F.broadcast(months), "registry_month", "left_semi")
+                .select(*schema_of("claim_records").fieldNames()))
+
+    def batch_rows(self, batch_id: str) -> DataFrame:
+        return (self._stored_claims().where(F.col("batch") == str(batch_id))
+                .select(*schema_of("claim_records").fieldNames()))
 
     def cube(self) -> DataFrame:
         return self.spark.read.schema(_cube_schema()).parquet(self.cube_path).select(*CUBE_COLUMNS)
 
     def _write_batch(self, rows: DataFrame, batch_id: str, replace_all: bool) -> None:
-        tagged = rows.select(*schema_of("claim_records").fieldNames()).withColumn("batch", F.lit(str(batch_id)))
-        store.write_table(tagged, self.claims_path, ("batch",), dynamic_partitions=not replace_all)
+        tagged = rows.select(*schema_of("claim_records").fieldNames(),
+                             first_of_month(F.col("registry_record_date")).alias("registry_month"),
+                             F.lit(str(batch_id)).alias("batch"))
+        store.write_table(tagged, self.claims_path, ("registry_month", "batch"),
+                          dynamic_partitions=not replace_all)
 
     def _build(self, claims: DataFrame) -> DataFrame:
         return loss_cube(enriched_claims(self.src, self.as_of, self.rules, claims=claims))
@@ -73,12 +92,7 @@ class CubeStore:
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Add a batch of claim rows and recompute the service months it touches."""
         self._write_batch(batch, batch_id, replace_all=False)
-        stored = self.spark.read.parquet(self.claims_path).where(F.col("batch") == str(batch_id))
-        months = self.affected_months(stored.drop("batch"))
-        # One row per service month: small whatever the data volume.
-        in_months = self.claims().join(
-            F.broadcast(months), first_of_month(F.col("registry_record_date")) == months["registry_month"],
-            "left_semi")
-        rebuilt = self._build(in_months)
+        months = self.affected_months(self.batch_rows(batch_id))
+        rebuilt = self._build(self.claims_in(months))
         store.write_table(rebuilt, self.cube_path, ("registry_month",), dynamic_partitions=True)
         return self.cube()

@@ -70,16 +70,18 @@ def _readable(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
-                dynamic_partitions: bool = False) -> None:
+                dynamic_partitions: bool = False, rebalance: bool = True) -> None:
     """Write ``df`` in full, replacing what the table held before.
 
     With ``dynamic_partitions`` only the partitions present in ``df`` are
     replaced; the others stay as stored.  A partitioned table is first
     rebalanced on its partition columns: adaptive execution then packs small
     partitions together and splits a hot one, so each folder gets a few
-    well-sized files instead of one file per task.
+    well-sized files instead of one file per task.  Pass ``rebalance=False``
+    when the rows already arrive grouped by partition (e.g. generated from a
+    table stored with the same partitioning), to spare the extra shuffle.
     """
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if dynamic_partitions:

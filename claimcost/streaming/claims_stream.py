@@ -74,11 +74,9 @@ class ClaimStreamMaintainer:
             return
         batch_key = f"{batch_id:012d}"
         cube = self.cubes.merge(batch, batch_key)
-        stored = self.spark.read.parquet(self.cubes.claims_path).where(F.col("batch") == batch_key).drop("batch")
-        months = self.cubes.affected_months(stored)
+        months = self.cubes.affected_months(self.cubes.batch_rows(batch_key))
         if "monthly_totals" in self.reports:
-            scoped = scoped_claims(self.src, self.rules, claims=self.cubes.claims()).join(
-                F.broadcast(months), "registry_month", "left_semi")
+            scoped = scoped_claims(self.src, self.rules, claims=self.cubes.claims_in(months))
             store.write_table(monthly_claim_totals(scoped), self.path("monthly_totals"), ("registry_month",),
                               dynamic_partitions=True)
         if "late_loss_share" in self.reports:
