@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules, add_months, month_start, to_date
@@ -11,6 +11,7 @@ from claimcost.functions.measures import LOSSES, ratio
 from claimcost.operators.cube import is_timely
 from claimcost.operators.forecast import plan_bases, plan_rows
 from claimcost.operators.metrics import forecast_avg_bill, rolling_measures
+from claimcost.operators.rolling import report_window
 
 
 def runoff_triangle(cube: DataFrame) -> DataFrame:
@@ -65,22 +66,54 @@ def avg_bill_vintages(cube: DataFrame, as_of, first_vintage="2021-01-01", rules:
     """The rolling average bill of each report month as it stood at each later month start.
 
     Vintage ``V`` sees the cube rows finalized before ``V`` and report
-    months before ``V``.  Each finalized row is repeated for the vintages
-    that see it, then measured per vintage like the all-claims series.
+    months before ``V``.  A pair counts at (``V``, ``R``) once one of its
+    rows in ``R``'s window is finalized before ``V``: with ``f`` the earliest
+    such finalization, from vintage ``max(f, R) + 1 month`` on.  So per pair
+    only that threshold is needed for each covered report month (computed
+    from the pair's calendar-bounded list of months), and pairs are counted
+    per (report month, threshold) and accumulated over vintages; no row is
+    repeated per vintage.  Losses come from (service month, finalization
+    month) sums, a table bounded by the calendar.
     """
     first_v = month_start(to_date(first_vintage))
     last_v = month_start(to_date(as_of))
-    fin = F.col("registry_finalized_date")
-    start = F.greatest(F.add_months(fin, 1), lit_date(first_v))
-    # Reduce to what the measures read before repeating rows per vintage.
-    finalized = (cube.where(fin.isNotNull() & (fin < lit_date(last_v)))
-                 .groupBy("patient_id", "clinic_legal_id", "registry_month", "registry_finalized_date")
-                 .agg(F.sum("loss").alias("loss")))
-    seen = finalized.withColumn("vintage", F.explode(month_sequence(start, lit_date(last_v))))
-    # The vintage's last report month is the month before it.
-    out = rolling_measures(seen, add_months(last_v, 1), ("vintage",), ("all",), rules,
-                           last=F.add_months(F.col("vintage"), -1))
-    return out.select("vintage", "report_month", "loss", "pairs", "avg_bill")
+    first_r, _ = report_window(as_of, rules)
+    n = rules.window_months
+    fin, m = F.col("registry_finalized_date"), F.col("registry_month")
+    last_r = F.add_months(lit_date(last_v), -1)
+    rows = cube.where(fin.isNotNull() & (fin < lit_date(last_v))
+                      & (m >= lit_date(add_months(first_r, -(n - 1)))) & (m < lit_date(last_v)))
+
+    def report_months(month: Column) -> Column:
+        return month_sequence(F.greatest(month, lit_date(first_r)), F.least(F.add_months(month, n - 1), last_r))
+
+    def vintages_from(threshold: Column) -> Column:
+        return month_sequence(F.greatest(F.add_months(threshold, 1), lit_date(first_v)), lit_date(last_v))
+
+    loss = (rows.groupBy("registry_month", "registry_finalized_date").agg(F.sum("loss").alias("loss"))
+            .withColumn("report_month", F.explode(report_months(m)))
+            .withColumn("vintage", F.explode(vintages_from(F.greatest(fin, F.col("report_month")))))
+            .groupBy("vintage", "report_month").agg(F.sum("loss").cast("decimal(38,2)").alias("loss")))
+
+    months = (rows.groupBy("patient_id", "clinic_legal_id", "registry_month")
+              .agg(F.min("registry_finalized_date").alias("f"))
+              .groupBy("patient_id", "clinic_legal_id")
+              .agg(F.collect_list(F.struct(F.col("registry_month").alias("m"), "f")).alias("ms")))
+    covered = F.array_distinct(F.flatten(F.transform("ms", lambda x: report_months(x["m"]))))
+
+    def earliest(r: Column) -> Column:
+        inside = F.filter("ms", lambda x: (x["m"] <= r) & (F.add_months(x["m"], n - 1) >= r))
+        return F.aggregate(inside, F.lit(None).cast("date"), lambda acc, x: F.least(acc, x["f"]))
+
+    thresholds = F.transform(covered, lambda r: F.struct(r.alias("report_month"),
+                                                         F.greatest(r, earliest(r)).alias("t")))
+    pairs = (months.select(F.explode(thresholds).alias("e")).select("e.report_month", "e.t")
+             .groupBy("report_month", "t").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("vintage", F.explode(vintages_from(F.col("t"))))
+             .groupBy("vintage", "report_month").agg(F.sum("n").cast("long").alias("pairs")))
+    return (loss.join(pairs, ["vintage", "report_month"], "left")
+            .select("vintage", "report_month", "loss", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"))
+            .withColumn("avg_bill", ratio(F.col("loss"), F.col("pairs"))))
 
 
 def plan_backtest(cube: DataFrame, as_of, first_start="2021-01-01", last_start="2022-07-01",
