@@ -36,8 +36,8 @@ def _pipeline(spark, source_dir, as_of, store_dir, rules) -> Pipeline:
 
 def loss_cube(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The claim-cost cube, stored partitioned by service month."""
-    return _pipeline(spark, source_dir, as_of, store_dir, rules).cube()
+    """The claim-cost cube, rebuilt and stored (replacing the stored copy) partitioned by service month."""
+    return Pipeline(spark, source_dir, as_of, store_dir, rules, rebuild=("loss_cube",)).cube()
 
 
 def loss_cube_dedup_lab(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,

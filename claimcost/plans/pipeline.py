@@ -37,7 +37,8 @@ class Pipeline:
     """Lazily built, stored stages of one run over one set of sources."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None, as_of, store_dir: str | None = None,
-                 rules: Rules = DEFAULT_RULES, sources: Sources | None = None, run_name: str | None = None):
+                 rules: Rules = DEFAULT_RULES, sources: Sources | None = None, run_name: str | None = None,
+                 rebuild: tuple = ()):
         if as_of is None:
             raise ValueError("as_of is required")
         self.spark = spark
@@ -50,6 +51,8 @@ class Pipeline:
             run_name = store.fingerprint(spark, paths, {"as_of": self.as_of.isoformat(), "rules": repr(rules)})
         self.run_dir = f"{root}/claimcost/run-{self.as_of.isoformat()}-{run_name}"
         self.completed: list[str] = []
+        # Stages to write again even if a complete copy is stored.
+        self.rebuild = set(rebuild)
 
     def path(self, stage: str) -> str:
         return f"{self.run_dir}/{stage}"
@@ -58,7 +61,8 @@ class Pipeline:
               rebalance: bool = True) -> DataFrame:
         """Read the stored stage if complete; otherwise build, store and read it."""
         path = self.path(name)
-        if not store.is_complete(self.spark, path):
+        if name in self.rebuild or not store.is_complete(self.spark, path):
+            self.rebuild.discard(name)
             df = build()
             schema = df.schema
             store.write_table(df, path, partition_by, rebalance=rebalance)

@@ -42,3 +42,12 @@ def test_other_as_of_moves_last_report_month(spark, tmp_path):
     p = Pipeline(spark, folder, "2022-03-20", str(tmp_path / "s"))
     last = p.rolling_all().agg(F.max("report_month")).first()[0]
     assert str(last) == "2022-02-01"
+
+
+def test_rebuilding_the_cube_replaces_it(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    where = str(tmp_path / "store")
+    first = Pipeline(spark, folder, "2023-07-15", where).cube().count()
+    again = Pipeline(spark, folder, "2023-07-15", where, rebuild=("loss_cube",))
+    assert again.cube().count() == first
+    assert again.completed == ["loss_cube"]
