@@ -110,31 +110,23 @@ def remaining_actuals(bases: DataFrame, mode: str = "month_of_year") -> DataFram
                           lambda r: _threshold(mode, r) < F.col("_key"))
         return df.withColumn("report_month", F.explode(months))
 
+    keys = ["plan_start", "report_month", *SEGMENT_KEYS]
+    decimal = "decimal(38,2)"
     pair_max = keyed.groupBy("plan_start", *SEGMENT_KEYS, "patient_id").agg(F.max("_key").alias("_key"))
     pairs = (expand(pair_max.groupBy("plan_start", *SEGMENT_KEYS, "_key").agg(F.count(F.lit(1)).alias("n")))
-             .groupBy("plan_start", "report_month", *SEGMENT_KEYS)
-             .agg(F.sum("n").alias("remaining_pairs")))
+             .select(*keys, F.col("n").cast("long").alias("n"),
+                     *[F.lit(None).cast(decimal).alias(c) for c in LOSSES]))
     monthly = keyed.groupBy("plan_start", *SEGMENT_KEYS, "_key").agg(*[F.sum(c).alias(c) for c in LOSSES])
-    losses = (expand(monthly).groupBy("plan_start", "report_month", *SEGMENT_KEYS)
-              .agg(*[F.sum(c).cast("decimal(38,2)").alias(f"remaining_{c}") for c in LOSSES]))
+    losses = expand(monthly).select(*keys, F.lit(0).cast("long").alias("n"),
+                                    *[F.col(c).cast(decimal).alias(c) for c in LOSSES])
+    # Every segment gets all twelve months, even with nothing remaining.
     grid = (keyed.select("plan_start", *SEGMENT_KEYS).distinct()
-            .withColumn("report_month", F.explode(_plan_months(F.col("plan_start")))))
-    keys = ["plan_start", "report_month", *SEGMENT_KEYS]
-    joined = (grid.join(pairs, _null_safe(grid, pairs, keys), "left")
-              .select(*[grid[k] for k in keys], pairs["remaining_pairs"]))
-    joined = (joined.join(losses, _null_safe(joined, losses, keys), "left")
-              .select(*[joined[k] for k in keys],
-                      F.coalesce(joined["remaining_pairs"], F.lit(0)).cast("long").alias("remaining_pairs"),
-                      *[losses[f"remaining_{c}"] for c in LOSSES]))
-    return joined
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+            .withColumn("report_month", F.explode(_plan_months(F.col("plan_start"))))
+            .select(*keys, F.lit(0).cast("long").alias("n"), *[F.lit(None).cast(decimal).alias(c) for c in LOSSES]))
+    # One aggregation over the three parts (grouping treats NULL keys as values; no join).
+    return grid.unionByName(pairs).unionByName(losses).groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("remaining_pairs"),
+        *[F.sum(c).cast(decimal).alias(f"remaining_{c}") for c in LOSSES])
 
 
 def uplift(rules: Rules = DEFAULT_RULES) -> Column:

@@ -20,8 +20,6 @@ finalized no later than the month after service).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,19 +77,22 @@ def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rule
     def covered(m: Column) -> Column:
         return month_sequence(F.greatest(m, lit_date(first)), F.least(F.add_months(m, months - 1), last_col))
 
+    keys = ["method", *by, *extra, "report_month"]
+    # Loss: monthly sums spread over the report months each month feeds.
     loss = (rows.groupBy("method", *by, *extra, "registry_month").agg(F.sum("loss").alias("loss"))
-            .withColumn("report_month", F.explode(covered(F.col("registry_month"))))
-            .groupBy("method", *by, *extra, "report_month")
-            .agg(F.sum("loss").cast("decimal(38,2)").alias("loss")))
+            .select(*[c for c in keys if c != "report_month"],
+                    F.explode(covered(F.col("registry_month"))).alias("report_month"),
+                    F.col("loss").cast("decimal(38,2)").alias("loss"), F.lit(0).cast("long").alias("n")))
+    # Pairs: one row per pair and covered report month.
     per_pair = rows.groupBy("method", *by, *extra, "patient_id", "clinic_legal_id").agg(
         F.collect_set("registry_month").alias("_months"))
     report_months = F.array_distinct(F.flatten(F.transform(F.col("_months"), covered)))
-    pairs = (per_pair.select("method", *by, *extra, F.explode(report_months).alias("report_month"))
-             .groupBy("method", *by, *extra, "report_month").agg(F.count(F.lit(1)).alias("pairs")))
-    keys = ["method", *by, *extra, "report_month"]
-    cond = reduce(lambda a, b: a & b, [loss[k].eqNullSafe(pairs[k]) for k in keys])
-    out = loss.join(pairs, cond, "left").select(
-        *[loss[k] for k in keys], loss["loss"], F.coalesce(pairs["pairs"], F.lit(0)).cast("long").alias("pairs"))
+    pairs = per_pair.select(*[c for c in keys if c != "report_month"],
+                            F.explode(report_months).alias("report_month"),
+                            F.lit(None).cast("decimal(38,2)").alias("loss"), F.lit(1).cast("long").alias("n"))
+    # One aggregation over both (no join): partial sums combine before the shuffle.
+    out = loss.unionByName(pairs).groupBy(*keys).agg(
+        F.sum("loss").cast("decimal(38,2)").alias("loss"), F.sum("n").cast("long").alias("pairs"))
     return out.withColumn("avg_bill", ratio(F.col("loss"), F.col("pairs")))
 
 
