@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcost.config import DEFAULT_RULES, Rules
+from claimcost.config import DEFAULT_RULES, Rules, to_date
 from claimcost.functions.dates import age_band, first_of_month, lit_date
 from claimcost.functions.regions import address_region_group, region_code
 from claimcost.functions.tiers import ECONOMY, STANDARD
@@ -71,7 +71,7 @@ def enriched_claims(src: Sources, as_of, rules: Rules = DEFAULT_RULES, dedupe_la
     ``dedupe_lab`` a claim's laboratory links count once, however many
     there are.
     """
-    as_of = _date(as_of)
+    as_of = to_date(as_of)
     limit = rules.max_broadcast_bytes
 
     def small(*names):
@@ -137,7 +137,3 @@ def enriched_columns(as_of: dt.date, rules: Rules):
         copies.cast("long").alias("copies"),
     ]
 
-
-def _date(value) -> dt.date:
-    from claimcost.config import to_date
-    return to_date(value)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules, add_months, month_start, to_date
 from claimcost.functions.dates import lit_date, month_sequence
-from claimcost.functions.measures import LOSSES, current_month_key
+from claimcost.functions.measures import current_month_key
 from claimcost.operators.cube import timely
 
 SERIES_COLUMNS = (
@@ -65,6 +65,3 @@ def rolling_all(cube: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFra
 def rolling_timely(cube: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rolling_series(cube, as_of, rules, timely_only=True)
 
-
-__all__ = ["SERIES_COLUMNS", "LOSSES", "expand_rolling_months", "report_window", "rolling_all",
-           "rolling_series", "rolling_timely"]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from claimcost.config import DEFAULT_RULES, Rules, to_date
 from claimcost.operators.claims import enriched_claims
-from claimcost.operators.cube import CUBE_COLUMNS, loss_cube
+from claimcost.operators.cube import loss_cube
 from claimcost.operators.dataset import monitor_dataset
 from claimcost.operators.forecast import plan, plan_name
 from claimcost.operators.rolling import rolling_all, rolling_timely
@@ -82,28 +82,28 @@ class Pipeline:
     # -- stages ---------------------------------------------------------------
     def cube(self) -> DataFrame:
         return self.stage("loss_cube", lambda: loss_cube(enriched_claims(self.src, self.as_of, self.rules)),
-                          partition_by=("registry_month",), schema=_cube_schema())
+                          partition_by=("registry_month",), schema=cube_schema())
 
     def rolling_timely(self) -> DataFrame:
         # Series rows are generated from the month-partitioned cube, so each
         # task already writes only the twelve report months of its cube
         # month: no rebalancing shuffle of the twelve-fold rows.
         return self.stage("rolling_timely", lambda: rolling_timely(self.cube(), self.as_of, self.rules),
-                          partition_by=("report_month",), schema=_series_schema(), rebalance=False)
+                          partition_by=("report_month",), schema=series_schema(), rebalance=False)
 
     def rolling_all(self) -> DataFrame:
         return self.stage("rolling_all", lambda: rolling_all(self.cube(), self.as_of, self.rules),
-                          partition_by=("report_month",), schema=_series_schema(), rebalance=False)
+                          partition_by=("report_month",), schema=series_schema(), rebalance=False)
 
     def plan(self, start, mode: str = "month_of_year") -> DataFrame:
         name = plan_name(start) + ("" if mode == "month_of_year" else f"_{mode}")
-        return self.stage(name, lambda: plan(self.cube(), start, mode, self.rules), schema=_plan_schema())
+        return self.stage(name, lambda: plan(self.cube(), start, mode, self.rules), schema=plan_schema())
 
     def dataset(self) -> DataFrame:
         def build():
             plans = {plan_name(s): self.plan(s) for s in (CALENDAR_PLAN_START, MIDYEAR_PLAN_START)}
             return monitor_dataset(self.rolling_timely(), self.rolling_all(), plans)
-        return self.stage("report_dataset", build, schema=_dataset_schema())
+        return self.stage("report_dataset", build, schema=dataset_schema())
 
     def refresh(self) -> DataFrame:
         """Build (or resume) every stage and return the report dataset."""
@@ -115,7 +115,7 @@ class Pipeline:
         return self.dataset()
 
 
-def _cube_schema() -> StructType:
+def cube_schema() -> StructType:
     return StructType.fromDDL(
         "holding_id BIGINT, holding_name STRING, gwp_holding_size_cluster STRING, region INT, "
         "price_category STRING, service_type_id INT, service_type STRING, patient_id BIGINT, "
@@ -124,7 +124,7 @@ def _cube_schema() -> StructType:
         "loss DECIMAL(28,2), loss_fr DECIMAL(28,2), loss_exp DECIMAL(28,2), loss_fr_exp DECIMAL(28,2)")
 
 
-def _series_schema() -> StructType:
+def series_schema() -> StructType:
     return StructType.fromDDL(
         "report_month DATE, holding_id BIGINT, holding_name STRING, gwp_holding_size_cluster STRING, "
         "region INT, price_category STRING, service_type_id INT, service_type STRING, "
@@ -133,7 +133,7 @@ def _series_schema() -> StructType:
         "patient_clinic_current_month STRING")
 
 
-def _plan_schema() -> StructType:
+def plan_schema() -> StructType:
     return StructType.fromDDL(
         "report_month DATE, holding_id BIGINT, holding_name STRING, gwp_holding_size_cluster STRING, "
         "region INT, price_category STRING, service_type_id INT, service_type STRING, "
@@ -142,7 +142,7 @@ def _plan_schema() -> StructType:
         "loss_fr_exp_plan DOUBLE, patient_clinic_current_month STRING")
 
 
-def _dataset_schema() -> StructType:
+def dataset_schema() -> StructType:
     return StructType.fromDDL(
         "series_type STRING, report_month DATE, holding_id BIGINT, holding_name STRING, "
         "gwp_holding_size_cluster STRING, region INT, price_category STRING, service_type_id INT, "
@@ -150,5 +150,3 @@ def _dataset_schema() -> StructType:
         "clinic_legal_id BIGINT, loss DOUBLE, loss_fr DOUBLE, loss_exp DOUBLE, loss_fr_exp DOUBLE, "
         "patient_clinic_current_month STRING")
 
-
-CUBE_SCHEMA_COLUMNS = CUBE_COLUMNS

@@ -26,7 +26,7 @@ from claimcost.config import DEFAULT_RULES, Rules, to_date
 from claimcost.functions.dates import first_of_month
 from claimcost.operators.claims import enriched_claims, scoped_claims
 from claimcost.operators.cube import CUBE_COLUMNS, loss_cube
-from claimcost.plans.pipeline import _cube_schema
+from claimcost.plans.pipeline import cube_schema
 from claimcost.sources import store
 from claimcost.sources.tables import Sources, schema_of
 
@@ -67,7 +67,7 @@ class CubeStore:
                 .select(*schema_of("claim_records").fieldNames()))
 
     def cube(self) -> DataFrame:
-        return self.spark.read.schema(_cube_schema()).parquet(self.cube_path).select(*CUBE_COLUMNS)
+        return self.spark.read.schema(cube_schema()).parquet(self.cube_path).select(*CUBE_COLUMNS)
 
     def _write_batch(self, rows: DataFrame, batch_id: str, replace_all: bool) -> None:
         tagged = rows.select(*schema_of("claim_records").fieldNames(),

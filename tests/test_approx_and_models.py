@@ -1,6 +1,5 @@
 """Approximate and learned jobs: checked against exact results and held-out outcomes."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from claimcost.plans import jobs
@@ -9,7 +8,6 @@ from conftest import data_dir
 
 SCALE = "sf0.01"
 
-
 def test_approx_rolling_pairs_within_five_percent(spark):
     folder = data_dir(SCALE)
     exact = {(r["method"], r["report_month"]): r for r in jobs.avg_bill_rolling(spark, folder).collect()}
@@ -20,7 +18,6 @@ def test_approx_rolling_pairs_within_five_percent(spark):
         assert r["loss"] == e["loss"]
         assert abs(r["approx_pairs"] - e["pairs"]) <= 0.05 * e["pairs"]
 
-
 def test_approx_clinic_patients(spark):
     folder = data_dir(SCALE)
     from claimcost.operators.claims import scoped_claims
@@ -35,7 +32,6 @@ def test_approx_clinic_patients(spark):
         else:
             assert abs(r["approx_patients"] - n) <= 0.05 * n
 
-
 def test_approx_price_quantiles_rank_error(spark):
     folder = data_dir(SCALE)
     from claimcost.operators.claims import scoped_claims
@@ -51,7 +47,6 @@ def test_approx_price_quantiles_rank_error(spark):
             share = sum(v <= r[col] for v in values) / len(values)
             assert abs(share - q) <= 0.01 + 1 / len(values)
 
-
 def test_late_model_beats_base_rate_on_held_out_rows(spark):
     rows = jobs.late_finalization_model(spark, data_dir(SCALE)).where(F.col("split") == "holdout") \
         .select("late", "late_probability").collect()
@@ -62,7 +57,6 @@ def test_late_model_beats_base_rate_on_held_out_rows(spark):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) > 0.55
 
-
 def test_learned_forecast_shape(spark):
     out = jobs.learned_avg_bill_forecast(spark, data_dir(SCALE)).collect()
     months = {r["report_month"] for r in out}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimcost.operators.forecast import plan
 from claimcost.operators.metrics import monthly_measures, rolling_measures
 from claimcost.operators.rolling import rolling_all, rolling_timely
-from claimcost.plans.pipeline import _cube_schema
+from claimcost.plans.pipeline import cube_schema
 
 
 def month(y, m):
@@ -30,7 +30,7 @@ ROWS = [  # patient, service month, finalized month, loss
 def cube(spark):
     data = [(7, "h", "S", 1, "econom", 1, "outpatient", p, 10, "clinic", m, f, 0, 1, 1,
              Decimal(x), Decimal(x), Decimal(x), Decimal(x)) for p, m, f, x in ROWS]
-    return spark.createDataFrame(data, _cube_schema())
+    return spark.createDataFrame(data, cube_schema())
 
 
 def as_map(df, value_cols):
