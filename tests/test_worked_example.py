@@ -16,7 +16,8 @@ def month(y, m):
     return dt.date(y, m, 1)
 
 
-ROWS = [  # patient, service month, finalized month, loss
+# Cube rows made up for the test: patient, service month, finalized month, loss.
+ROWS = [
     (1, month(2021, 3), month(2021, 4), "100"),
     (1, month(2021, 9), month(2021, 9), "200"),
     (2, month(2021, 9), month(2021, 11), "400"),
