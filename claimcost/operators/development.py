@@ -9,7 +9,7 @@ from claimcost.config import DEFAULT_RULES, Rules, add_months, month_start, to_d
 from claimcost.functions.dates import lit_date, month_sequence, months_between_starts
 from claimcost.functions.measures import LOSSES, ratio
 from claimcost.operators.cube import is_timely
-from claimcost.operators.forecast import plan_bases, plan_rows
+from claimcost.operators.forecast import plan_base_rows, plan_rows
 from claimcost.operators.metrics import forecast_avg_bill, rolling_measures
 from claimcost.operators.rolling import report_window
 
@@ -120,15 +120,15 @@ def plan_backtest(cube: DataFrame, as_of, first_start="2021-01-01", last_start="
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Forecast against actual timely rolling average bill for every plan start month.
 
-    All plans are built in one job: each base row is tagged with every
-    start whose base year holds it.
+    All plans are built in one job: each pair's set of months (or each
+    month's sums) is matched to the starts whose base year holds them.
     """
     starts = []
     s = month_start(to_date(first_start))
     while s <= month_start(to_date(last_start)):
         starts.append(s)
         s = add_months(s, 1)
-    rows = plan_rows(plan_bases(cube, starts, rules), "chronological", rules)
+    rows = plan_rows(plan_base_rows(cube, starts, rules), starts, "chronological", rules)
     forecast = forecast_avg_bill(rows, ("plan_start",)).select(
         "plan_start", "report_month", F.col("avg_bill").alias("forecast_avg_bill"))
     actual = (rolling_measures(cube, as_of, (), ("timely",), rules)

@@ -21,7 +21,9 @@ Either way a row counts for ``R`` iff ``key(m) > threshold(R)``, so a pair
 counts iff its largest key exceeds the threshold.  The remaining actuals are
 therefore computed from per-pair maxima and per-month sums, expanded over
 at most twelve report months, instead of crossing every base row with the
-calendar and counting distinct pairs twelve times.
+calendar and counting distinct pairs twelve times.  Several plan starts are
+built in one job without repeating rows per start: a pair's set of months
+(bounded by the calendar) tells which starts' base years it falls in.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules, add_months, month_start
 from claimcost.functions.dates import lit_date, month_index, month_sequence, months_between_starts
-from claimcost.functions.measures import LOSSES, pair_key
+from claimcost.functions.measures import LOSSES
 from claimcost.operators.cube import timely
 
 # Keys of the base-year totals, and the segment of the remaining actuals.
@@ -62,71 +64,109 @@ def _threshold(mode: str, report_month: Column) -> Column:
     return F.month(report_month) if mode == "month_of_year" else month_index(report_month) - 12
 
 
-def plan_bases(cube: DataFrame, starts, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Timely cube rows of the twelve months before each plan start, with ``plan_start``.
+def plan_base_rows(cube: DataFrame, starts, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Timely cube rows of the base years of ``starts``, reduced to the keys plans use.
 
-    A row of month ``m`` is in the base of every start ``S`` with
-    ``S - 12 <= m <= S - 1``; with one start this is a plain filter.
+    The base year of a start ``S`` is the service months ``S - 12 .. S - 1``.
+    Rows are not repeated per start: each later step finds the starts a
+    month (or a pair's set of months) belongs to.
     """
-    starts = sorted({month_start(s) for s in starts})
+    starts = _starts(starts)
     lo, hi = add_months(starts[0], -12), add_months(starts[-1], -1)
     rows = timely(cube, rules.grace_months).where(
         (F.col("registry_month") >= lit_date(lo)) & (F.col("registry_month") <= lit_date(hi)))
-    m = F.col("registry_month")
-    if len(starts) == 1:
-        return rows.withColumn("plan_start", lit_date(starts[0]))
-    # Several starts: reduce to the plan's keys first, then repeat each row
-    # for the (at most twelve) starts whose base year holds its month.
     keys = sorted(set(BASE_KEYS) | set(SEGMENT_KEYS) | {"patient_id", "registry_month"})
-    reduced = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in LOSSES])
-    candidates = F.array(*[lit_date(s) for s in starts])
-    mine = F.filter(candidates, lambda s: (s > m) & (s <= F.add_months(m, 12)))
-    return reduced.withColumn("plan_start", F.explode(mine))
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in LOSSES])
+
+
+def _starts(starts) -> list:
+    return sorted({month_start(s) for s in starts})
+
 
+def _in_base(start: Column, month: Column) -> Column:
+    return (month >= F.add_months(start, -12)) & (month < start)
 
-def base_totals(bases: DataFrame) -> DataFrame:
-    """Per plan and base key: distinct (patient, clinic) pairs (NULL members count) and loss sums."""
-    return bases.groupBy("plan_start", *BASE_KEYS).agg(
-        F.count_distinct(pair_key()).alias("base_pairs"),
-        *[F.sum(c).cast("decimal(38,2)").alias(f"base_{c}") for c in LOSSES])
+
+def _starts_of_month(starts, month: Column) -> Column:
+    """The plan starts whose base year holds ``month`` (at most twelve)."""
+    return F.filter(F.array(*[lit_date(s) for s in starts]), lambda s: _in_base(s, month))
 
 
 def _plan_months(start: Column) -> Column:
     return month_sequence(start, F.add_months(start, 11))
 
 
-def remaining_actuals(bases: DataFrame, mode: str = "month_of_year") -> DataFrame:
-    """Per plan, report month and segment: base pairs and losses still in the window.
+DECIMAL = "decimal(38,2)"
+
+
+def _no_losses():
+    return [F.lit(None).cast(DECIMAL).alias(c) for c in LOSSES]
 
-    Every segment of the base gets all twelve report months; a month with no
+
+def base_totals(rows: DataFrame, starts) -> DataFrame:
+    """Per plan start and base key: distinct (patient, clinic) pairs (NULL members count) and loss sums.
+
+    A pair counts for a start when one of its months lies in that start's
+    base year, found from the pair's set of months (bounded by the
+    calendar), so rows are never repeated per start.
+    """
+    starts = _starts(starts)
+    candidates = F.array(*[lit_date(s) for s in starts])
+    per_pair = rows.groupBy(*BASE_KEYS, "patient_id").agg(F.collect_set("registry_month").alias("_ms"))
+    pairs = per_pair.select(
+        F.explode(F.filter(candidates, lambda s: F.exists("_ms", lambda m: _in_base(s, m)))).alias("plan_start"),
+        *BASE_KEYS, F.lit(1).cast("long").alias("n"), *_no_losses())
+    monthly = rows.groupBy(*BASE_KEYS, "registry_month").agg(*[F.sum(c).alias(c) for c in LOSSES])
+    losses = monthly.select(F.explode(_starts_of_month(starts, F.col("registry_month"))).alias("plan_start"),
+                            *BASE_KEYS, F.lit(0).cast("long").alias("n"),
+                            *[F.col(c).cast(DECIMAL).alias(c) for c in LOSSES])
+    return pairs.unionByName(losses).groupBy("plan_start", *BASE_KEYS).agg(
+        F.sum("n").cast("long").alias("base_pairs"),
+        *[F.sum(c).cast(DECIMAL).alias(f"base_{c}") for c in LOSSES])
+
+
+def remaining_actuals(rows: DataFrame, starts, mode: str = "month_of_year") -> DataFrame:
+    """Per plan start, report month and segment: base pairs and losses still in the window.
+
+    Every segment of a base gets all twelve report months; a month with no
     remaining rows has 0 pairs and NULL losses.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    keyed = bases.withColumn("_key", _row_key(mode, F.col("registry_month")))
+    starts = _starts(starts)
+    candidates = F.array(*[lit_date(s) for s in starts])
+    keys = ["plan_start", "report_month", *SEGMENT_KEYS]
 
     def expand(df: DataFrame) -> DataFrame:
-        months = F.filter(_plan_months(F.col("plan_start")),
-                          lambda r: _threshold(mode, r) < F.col("_key"))
+        months = F.filter(_plan_months(F.col("plan_start")), lambda r: _threshold(mode, r) < F.col("_key"))
         return df.withColumn("report_month", F.explode(months))
 
-    keys = ["plan_start", "report_month", *SEGMENT_KEYS]
-    decimal = "decimal(38,2)"
-    pair_max = keyed.groupBy("plan_start", *SEGMENT_KEYS, "patient_id").agg(F.max("_key").alias("_key"))
-    pairs = (expand(pair_max.groupBy("plan_start", *SEGMENT_KEYS, "_key").agg(F.count(F.lit(1)).alias("n")))
-             .select(*keys, F.col("n").cast("long").alias("n"),
-                     *[F.lit(None).cast(decimal).alias(c) for c in LOSSES]))
-    monthly = keyed.groupBy("plan_start", *SEGMENT_KEYS, "_key").agg(*[F.sum(c).alias(c) for c in LOSSES])
+    # Pairs: per (segment, pair) its set of months; per start the largest key
+    # of those inside the base year decides the report months it counts in.
+    per_pair = rows.groupBy(*SEGMENT_KEYS, "patient_id").agg(F.collect_set("registry_month").alias("_ms"))
+    largest = F.transform(candidates, lambda s: F.struct(
+        s.alias("plan_start"),
+        F.array_max(F.transform(F.filter("_ms", lambda m: _in_base(s, m)), lambda m: _row_key(mode, m)))
+        .alias("_key")))
+    pair_keys = (per_pair.select(*SEGMENT_KEYS, F.explode(F.filter(largest, lambda e: e["_key"].isNotNull()))
+                                 .alias("_e"))
+                 .select(*SEGMENT_KEYS, "_e.plan_start", "_e._key"))
+    pairs = (expand(pair_keys.groupBy("plan_start", *SEGMENT_KEYS, "_key").agg(F.count(F.lit(1)).alias("n")))
+             .select(*keys, F.col("n").cast("long").alias("n"), *_no_losses()))
+    # Losses: per (segment, month) sums, for the starts whose base holds the month.
+    monthly = (rows.groupBy(*SEGMENT_KEYS, "registry_month").agg(*[F.sum(c).alias(c) for c in LOSSES])
+               .withColumn("plan_start", F.explode(_starts_of_month(starts, F.col("registry_month"))))
+               .withColumn("_key", _row_key(mode, F.col("registry_month"))))
     losses = expand(monthly).select(*keys, F.lit(0).cast("long").alias("n"),
-                                    *[F.col(c).cast(decimal).alias(c) for c in LOSSES])
-    # Every segment gets all twelve months, even with nothing remaining.
-    grid = (keyed.select("plan_start", *SEGMENT_KEYS).distinct()
+                                    *[F.col(c).cast(DECIMAL).alias(c) for c in LOSSES])
+    # Every segment of a base gets all twelve months, even with nothing remaining.
+    grid = (monthly.select("plan_start", *SEGMENT_KEYS).distinct()
             .withColumn("report_month", F.explode(_plan_months(F.col("plan_start"))))
-            .select(*keys, F.lit(0).cast("long").alias("n"), *[F.lit(None).cast(decimal).alias(c) for c in LOSSES]))
+            .select(*keys, F.lit(0).cast("long").alias("n"), *_no_losses()))
     # One aggregation over the three parts (grouping treats NULL keys as values; no join).
     return grid.unionByName(pairs).unionByName(losses).groupBy(*keys).agg(
         F.sum("n").cast("long").alias("remaining_pairs"),
-        *[F.sum(c).cast(decimal).alias(f"remaining_{c}") for c in LOSSES])
+        *[F.sum(c).cast(DECIMAL).alias(f"remaining_{c}") for c in LOSSES])
 
 
 def uplift(rules: Rules = DEFAULT_RULES) -> Column:
@@ -138,15 +178,15 @@ def uplift(rules: Rules = DEFAULT_RULES) -> Column:
             else F.lit(rules.default_uplift)).cast("double")
 
 
-def plan_rows(bases: DataFrame, mode: str = "month_of_year", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def plan_rows(rows: DataFrame, starts, mode: str = "month_of_year", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plan rows, with ``plan_start``: remaining actuals blended with the base.
 
     Remaining actuals are matched to base totals on the five base keys with
     plain equality, so a NULL key matches nothing and its row's forecast is
     NULL.
     """
-    actual = remaining_actuals(bases, mode)
-    base = base_totals(bases)
+    actual = remaining_actuals(rows, starts, mode)
+    base = base_totals(rows, starts)
     joined = actual.join(base, ["plan_start", *BASE_KEYS], "left")
     k = (months_between_starts(F.col("report_month"), F.col("plan_start")) + 1).cast("double")
     weight = k / F.lit(12.0)
@@ -173,7 +213,7 @@ def plan_rows(bases: DataFrame, mode: str = "month_of_year", rules: Rules = DEFA
 
 def plan(cube: DataFrame, start, mode: str = "month_of_year", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The plan for the year starting ``start``, in the stored plan layout."""
-    return plan_rows(plan_bases(cube, [start], rules), mode, rules).select(*PLAN_COLUMNS)
+    return plan_rows(plan_base_rows(cube, [start], rules), [start], mode, rules).select(*PLAN_COLUMNS)
 
 
 def plan_calendar_year(cube: DataFrame, year: int = 2022, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -21,7 +21,7 @@ from claimcost.operators import metrics as M
 from claimcost.operators import quality as Q
 from claimcost.operators.claims import enriched_claims, scoped_claims
 from claimcost.operators.cube import loss_cube as build_cube
-from claimcost.operators.forecast import base_totals, plan_bases, plan_name, remaining_actuals
+from claimcost.operators.forecast import base_totals, plan_base_rows, plan_name, remaining_actuals
 from claimcost.plans.pipeline import CALENDAR_PLAN_START, MIDYEAR_PLAN_START, Pipeline
 from claimcost.sources.tables import LOOKUP_TABLES, Sources
 
@@ -85,7 +85,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, s
 def plan_base_year_totals(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                           store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     cube = _pipeline(spark, source_dir, as_of, store_dir, rules).cube()
-    out = base_totals(plan_bases(cube, PLAN_STARTS, rules))
+    out = base_totals(plan_base_rows(cube, PLAN_STARTS, rules), PLAN_STARTS)
     return out.select(_plan_tag(), "service_type_id", "region", "gwp_holding_size_cluster", "clinic_legal_id",
                       "price_category", F.col("base_pairs").cast("long").alias("base_pairs"),
                       "base_loss", "base_loss_fr", "base_loss_exp", "base_loss_fr_exp")
@@ -94,7 +94,7 @@ def plan_base_year_totals(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_D
 def plan_remaining_actuals(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                            store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     cube = _pipeline(spark, source_dir, as_of, store_dir, rules).cube()
-    out = remaining_actuals(plan_bases(cube, PLAN_STARTS, rules), "month_of_year")
+    out = remaining_actuals(plan_base_rows(cube, PLAN_STARTS, rules), PLAN_STARTS, "month_of_year")
     return out.select(_plan_tag(), "report_month", "gwp_holding_size_cluster", "region", "price_category",
                       "service_type_id", "service_type", "clinic_legal_title", "clinic_legal_id",
                       "remaining_pairs", "remaining_loss", "remaining_loss_fr", "remaining_loss_exp",
