@@ -103,7 +103,10 @@ class Pipeline:
         def build():
             plans = {plan_name(s): self.plan(s) for s in (CALENDAR_PLAN_START, MIDYEAR_PLAN_START)}
             return monitor_dataset(self.rolling_timely(), self.rolling_all(), plans)
-        return self.stage("report_dataset", build, schema=dataset_schema())
+        # Partitioned like the series it is made of, so a dashboard reading one
+        # series or one month reads only that folder; no rebalancing shuffle.
+        return self.stage("report_dataset", build, partition_by=("series_type", "report_month"),
+                          schema=dataset_schema(), rebalance=False)
 
     def refresh(self) -> DataFrame:
         """Build (or resume) every stage and return the report dataset."""
