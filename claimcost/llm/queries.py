@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcost.llm import byte_pairs, packing, quality_rules, secrets
+from claimcost.llm import byte_pairs, packing, quality_rules, secrets, substring_dedup, suffix_dedup
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,13 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     return quality_rules.judged_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word passages that an earlier document has, removed from every document, as counts and digests."""
+    return substring_dedup.removal_digests(_table(spark, source_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strings of 50 bytes that an earlier document has, removed from every document, as counts and digests."""
+    return suffix_dedup.removal_digests(_table(spark, source_dir, "documents"))
