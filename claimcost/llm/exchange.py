@@ -12,7 +12,7 @@ key once per block and not once per document.
 Three questions can be asked about a set of places:
 
 * ``SHARED``: does the key occur at another place as well?
-* ``LATER``: does the key (two hashes, 128 bits) occur in a document with a smaller id?
+* ``LATER``: does the key (with its check, a second hash) occur in a document with a smaller id?
 * ``DIFFERS``: does the key occur elsewhere with another second hash?
 """
 
@@ -34,6 +34,7 @@ SETTLED = 10  # added to the question: the places of this row are matches alread
 BLOCK_BYTES = 2_000_000
 CHARS_PER_SHARD = 32_000_000
 _PACKED = "question int, shard int, key binary, check binary, doc binary, start binary, width binary"
+_ANSWERS = "question int, home int, doc binary, start binary, width binary"
 MATCHES = "doc_id long, question int, start array<int>, width array<int>"
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -226,27 +227,49 @@ def _answers(question: int, rows: list[dict]) -> Iterator[tuple[int, Places]]:
     yield question, places.take(match)
 
 
-def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matched(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Answer the questions of one shard; answers are packed by the shard that gathers their document's."""
     asked: dict[int, list[dict]] = {}
+    matches: dict[int, list[list[np.ndarray]]] = {}
     for batch in batches:
         for row in batch.to_pylist():
             if row["question"] >= SETTLED:
-                doc, start, width = (_unpacked(row[name]) for name in ("doc", "start", "width"))
-                yield _by_document(row["question"] - SETTLED, doc.view(np.int64), start, width)
+                matches.setdefault(row["question"] - SETTLED, []).append(
+                    [_unpacked(row[name]) for name in ("doc", "start", "width")])
             else:
                 asked.setdefault(row["question"], []).append(row)
     for question, rows in asked.items():
         for _, found in _answers(question, rows):
-            yield _by_document(question, found.doc, found.start, found.width)
+            matches.setdefault(question, []).append([found.doc.view(np.uint64), found.start, found.width])
+    out = []
+    for question, parts in matches.items():
+        doc, start, width = map(np.concatenate, zip(*parts, strict=True))
+        home = (spread(doc) % np.uint64(shards)).astype(np.int64)
+        order = np.lexsort((start, doc, home))
+        home = home[order]
+        cuts = np.flatnonzero(np.diff(home, prepend=-1, append=-1))
+        for a, b in zip(cuts, cuts[1:]):
+            out.append((question, int(home[a]), *(_packed(column[order[a:b]]) for column in (doc, start, width))))
+    columns = list(zip(*out, strict=True)) or [[]] * 5
+    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int32()] * 2 + [pa.binary()] * 3)],
+                          names=["question", "home", "doc", "start", "width"])
 
 
-def _by_document(question: int, doc: np.ndarray, start: np.ndarray, width: np.ndarray) -> pa.RecordBatch:
-    order, first, _ = _groups(doc)
-    offsets = pa.array(np.append(first, len(order)).astype(np.int32))
-    return pa.record_batch({
-        "doc_id": pa.array(doc[order][first]), "question": pa.array(np.full(len(first), question, np.int32)),
-        "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int32))),
-        "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int32)))})
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and question."""
+    matches: dict[int, list[list[np.ndarray]]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            matches.setdefault(row["question"], []).append([_unpacked(row[name]) for name in ("doc", "start", "width")])
+    for question, parts in matches.items():
+        doc, start, width = map(np.concatenate, zip(*parts, strict=True))
+        order, first, _ = _groups(doc)
+        offsets = pa.array(np.append(first, len(order)).astype(np.int32))
+        yield pa.record_batch({
+            "doc_id": pa.array(doc[order][first].view(np.int64)),
+            "question": pa.array(np.full(len(first), question, np.int32)),
+            "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int32))),
+            "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int32)))})
 
 
 def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], shards: int) -> DataFrame:
@@ -258,9 +281,9 @@ def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], sh
             ask(block, rows)
             yield block.batch()
 
-    found = (docs.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard")).mapInArrow(_matched, MATCHES))
-    return (found.groupBy("doc_id", "question")
-            .agg(F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("width")).alias("width")))
+    return (docs.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard"))
+            .mapInArrow(lambda batches: _matched(batches, shards), _ANSWERS).repartitionById(shards, F.col("home"))
+            .mapInArrow(_gathered, MATCHES))
 
 
 def shards_for(docs: DataFrame) -> int:

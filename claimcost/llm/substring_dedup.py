@@ -98,7 +98,7 @@ def extend_hits(block: Block, rows: list[dict]) -> None:
     """Ask for every full window around the blocks that were hit."""
     words, again = Words(rows), Words(rows, _BASES[1])
     at, ids = words.windows(WINDOW)
-    checks = again.windows(WINDOW)[1]
+    checks = again.windows(WINDOW)[1] >> np.uint64(32)  # 96 bits in all
     near = np.zeros(len(words.place) + WINDOW, np.int64)
     for first, row in zip(words.first, rows, strict=True):
         hits = np.asarray(row["near"], np.int64)

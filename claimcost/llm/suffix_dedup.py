@@ -135,7 +135,7 @@ def refine_strings(block: Block, rows: list[dict]) -> None:
     start, owner = np.concatenate(starts), np.concatenate(owners)
     at = first[owner] + start
     key, check = (spread(string_ids(text, salt)[at]) for salt in _SALTS)
-    block.later(Places(key, check, _ids(rows)[owner], start, np.full(len(at), STRING)))
+    block.later(Places(key, check >> np.uint64(32), _ids(rows)[owner], start, np.full(len(at), STRING)))
 
 
 _SCREENED = "doc_id long, n_bytes long, kept_sha256 string, text string, near array<int>"
