@@ -154,3 +154,10 @@ def judged_documents(docs: DataFrame, labels: DataFrame, max_false_rejection: fl
         fails = fails | F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False))
     return verdict.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           "base_failed", (~F.col("base_failed") & ~fails).alias("kept"))
+
+
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that :func:`judged_documents` keeps, with all their columns; NULL ids are judged as one."""
+    rejected = (judged_documents(docs, labels).groupBy(F.col("doc_id").alias("_id"))
+                .agg(F.max("kept").alias("_kept")).filter("not _kept"))
+    return docs.join(rejected.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti").select(docs.columns)

@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcost.llm import byte_pairs, packing, quality_rules, secrets, substring_dedup, suffix_dedup
+from claimcost.llm import (byte_pairs, embeddings, language, packing, perplexity, quality_rules, secrets, simhash,
+                           substring_dedup, suffix_dedup)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,23 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strings of 50 bytes that an earlier document has, removed from every document, as counts and digests."""
     return suffix_dedup.removal_digests(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicates(_table(spark, source_dir, "embeddings"))
+
+
+def language_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    return language.predictions(_table(spark, source_dir, "documents"))
+
+
+def perplexity_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    return perplexity.judged_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
