@@ -66,19 +66,28 @@ def spread(ids: np.ndarray) -> np.ndarray:
     return (ids ^ (ids >> _29)) * _B
 
 
-def _packed(column: np.ndarray) -> bytes:
-    """Differences of neighbours as byte planes: small numbers leave their high planes out."""
-    steps = np.diff(column.astype(np.uint64), prepend=np.uint64(0))
-    used = max(1, (int(steps.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([used]) + np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :used].T).tobytes()
+def _packed(column: np.ndarray, ascending: bool = False) -> bytes:
+    """Numbers as byte planes, without the high planes that small numbers leave empty.
+
+    What is stored are distances from the smallest number or, in an ascending
+    column, from the number before.
+    """
+    column = column.astype(np.uint64)
+    base = column[:1] if ascending else column.min(keepdims=True)
+    steps = np.diff(column, prepend=base) if ascending else column - base
+    used = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :used].T)
+    return bytes([used, ascending]) + base.tobytes() + planes.tobytes()
 
 
 def _unpacked(column: bytes) -> np.ndarray:
-    used = column[0]
-    planes = np.frombuffer(column, np.uint8, offset=1).reshape(used, -1)
+    used, ascending = column[:2]
+    base = np.frombuffer(column, np.uint64, 1, 2)
+    planes = np.frombuffer(column, np.uint8, offset=10).reshape(used, -1)
     steps = np.zeros((planes.shape[1], 8), np.uint8)
     steps[:, :used] = planes.T
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+    steps = steps.view(np.uint64).ravel()
+    return base + (np.cumsum(steps, dtype=np.uint64) if ascending else steps)
 
 
 def _groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +133,7 @@ class Block:
                  ).astype(np.int64)
         cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(shard) else np.zeros(0, np.int64)
         for a, b in zip(cuts, cuts[1:]):
-            part = [_packed(places.key[a:b]), None if question == SHARED else _packed(places.check[a:b])]
+            part = [_packed(places.key[a:b], ascending=True), None if question == SHARED else _packed(places.check[a:b])]
             part += [_packed(column[a:b]) for column in places[2:]] if located else [None] * 3
             self.rows.append((question, int(shard[a]), *part))
 
@@ -286,10 +295,10 @@ def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], sh
             .mapInArrow(_gathered, MATCHES))
 
 
-def shards_for(docs: DataFrame) -> int:
+def shards_for(docs: DataFrame, chars_per_shard: int = CHARS_PER_SHARD) -> int:
     """Enough shards for each to fit one task, and no fewer than the session's shuffles have."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    return max(reading_tasks(docs), math.ceil(chars / CHARS_PER_SHARD))
+    return max(reading_tasks(docs), math.ceil(chars / chars_per_shard))
 
 
 def covered(starts: np.ndarray, widths: np.ndarray, length: int) -> np.ndarray:

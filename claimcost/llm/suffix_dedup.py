@@ -33,6 +33,7 @@ from claimcost.llm.exchange import (DIFFERS, LATER, Block, Places, covered, join
 from claimcost.llm.scratch import stored, texts
 
 STRING, BUCKET = 50, 24
+CHARS_PER_SHARD = 8_000_000
 RUN = STRING - BUCKET + 1  # a run has at most so many strings, so its ends overlap
 
 
@@ -72,8 +73,9 @@ class Suffixes:
         smallest = buckets
         for step in (1, 2, 4, 8, RUN - 16):
             smallest = np.minimum(smallest[:max(0, len(smallest) - step)], smallest[step:])
-        fits = np.repeat(np.arange(len(rows)), np.maximum(lengths - STRING + 1, 0))
-        rank = np.arange(len(fits)) - np.searchsorted(fits, fits)
+        strings = np.maximum(lengths - STRING + 1, 0)
+        fits = np.repeat(np.arange(len(rows)), strings)
+        rank = np.arange(len(fits)) - np.repeat(np.cumsum(strings) - strings, strings)
         at = self.first[fits] + rank
         own = smallest[at]
         new = np.ones(len(at), bool)
@@ -164,7 +166,7 @@ def _screened(docs: DataFrame, shards: int) -> DataFrame:
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document its bytes, how many of them go and in how many runs, and the SHA-256 of the rest."""
     docs = texts(docs)
-    shards = shards_for(docs)
+    shards = shards_for(docs, CHARS_PER_SHARD)
     screened = _screened(docs, shards)
     texts_left = screened.filter(F.col("text").isNotNull())
     runs = stored(matched_places(texts_left.select("doc_id", "text", "near"), refine_runs, shards), "runs")
