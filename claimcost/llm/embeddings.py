@@ -52,10 +52,11 @@ def _blocks(classes: DataFrame, width: float, count: int) -> DataFrame:
     """The classes in grid order, as blocks of vectors with bounding boxes."""
     size = len(classes.select("embedding").first()[0])
     k = min(LEADING, size)
-    directions = PCA(k=k, inputCol="v", outputCol="p").fit(
-        classes.select(array_to_vector("embedding").alias("v"))).pc.toArray()
-    if not np.isfinite(directions).all():  # vectors too large to square
-        directions = np.eye(size, k)
+    # Scaled first: the squares of huge components would not be finite.
+    largest = F.array_max(F.transform("embedding", F.abs))
+    scaled = classes.select("embedding", largest.alias("largest")).select(
+        array_to_vector(F.transform("embedding", lambda x: x / F.col("largest"))).alias("v"))
+    directions = PCA(k=k, inputCol="v", outputCol="p").fit(scaled).pc.toArray()
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
