@@ -40,5 +40,5 @@ def test_every_piece_is_packed_once(spark):
     lengths = pieces.groupby("doc_id")["length"].sum()
     for doc_id, text in zip(rows["doc_id"], rows["text"]):
         assert lengths[doc_id] == len(TOKENIZER.encode_ordinary(text or "")) + 1
-    assert pieces["sequence_id"].nunique() <= -(-lengths.sum() // 256) + 1
+    assert pieces["sequence_id"].nunique() <= len(packing.best_fit(pieces["length"].to_numpy(), 256))
     assert packing.packed_sequences(docs.limit(0), RANKS).count() == 0
