@@ -53,7 +53,7 @@ def approx_price_quantiles(scoped: DataFrame, accuracy: int = 10000) -> DataFram
                       F.col("_q")[2].alias("p99"))
 
 
-def approx_clinic_patients(scoped: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_clinic_patients(scoped: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate distinct patients per clinic and service year (0 when none is known)."""
     out = scoped.groupBy("clinic_legal_id", F.year(first_of_month(F.col("registry_month"))).alias("service_year")) \
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("patient_id"), lg_k)).alias("_n"))

@@ -29,8 +29,9 @@ built in one job without repeating rows per start: a pair's set of months
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules, add_months, month_start
@@ -225,7 +226,19 @@ def plan_midyear(cube: DataFrame, year: int = 2022, mode: str = "month_of_year",
     return plan(cube, dt.date(year, 7, 1), mode, rules)
 
 
-def sort_plan(plan_df: DataFrame) -> DataFrame:
-    """Plan rows in report order: by month, then size class, NULLs last (apply last, on request)."""
-    return plan_df.orderBy(F.col("report_month").asc_nulls_last(),
-                           F.col("gwp_holding_size_cluster").asc_nulls_last())
+def plan_order(plans: dict[str, DataFrame]) -> DataFrame:
+    """Rows of several plans in report order: by plan, month, then size class as text, NULLs last.
+
+    ``order_group`` numbers the distinct pairs of month and size class of a
+    plan in that order.  The numbers come from the few distinct pairs, not
+    from a window over all rows.
+    """
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("plan"), "*") for name, df in plans.items()])
+    keys = [F.col("report_month").asc_nulls_last(), F.col("gwp_holding_size_cluster").asc_nulls_last()]
+    groups = (rows.select("plan", "report_month", "gwp_holding_size_cluster").distinct()
+              .withColumn("order_group", F.row_number().over(Window.partitionBy("plan").orderBy(*keys)))
+              .select(F.col("plan").alias("_plan"), F.col("report_month").alias("_month"),
+                      F.col("gwp_holding_size_cluster").alias("_size"), "order_group"))
+    numbered = rows.join(groups, (F.col("plan") == F.col("_plan")) & F.col("report_month").eqNullSafe(F.col("_month"))
+                         & F.col("gwp_holding_size_cluster").eqNullSafe(F.col("_size")))
+    return numbered.select("plan", "order_group", *[c for c in rows.columns if c != "plan"]).orderBy("plan", "order_group")

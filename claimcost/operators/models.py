@@ -19,23 +19,24 @@ from claimcost.operators.metrics import rolling_measures
 
 
 def trend_forecast(history: DataFrame, segment: list[str], value: str, time_col: str, first_future,
-                   horizon: int = 12, fit_months: int = 24) -> DataFrame:
-    """Least-squares line per segment through the last ``fit_months`` points, extended ``horizon`` months.
+                   horizon: int = 12, half_life: int = 12) -> DataFrame:
+    """Weighted least-squares line per segment through its whole history, extended ``horizon`` months.
 
     ``history`` has one row per segment and month (``time_col``, first-of-month dates).
+    A month counts half as much as one ``half_life`` months later.
     """
     first_future = month_start(first_future)
-    start_fit = add_months(first_future, -fit_months)
     t = (month_index(F.col(time_col)) - month_index(lit_date(first_future))).cast("double")
-    pts = history.where((F.col(time_col) >= lit_date(start_fit)) & (F.col(time_col) < lit_date(first_future))
-                        & F.col(value).isNotNull()).select(*segment, t.alias("t"), F.col(value).alias("y"))
+    pts = history.where((F.col(time_col) < lit_date(first_future)) & F.col(value).isNotNull()).select(
+        *segment, t.alias("t"), F.col(value).alias("y"), F.pow(F.lit(2.0), t / half_life).alias("w"))
     fit = pts.groupBy(*segment).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"))
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when((F.col("n") >= 2) & (den != 0), (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den) \
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("t")).alias("st"),
+        F.sum(F.col("w") * F.col("y")).alias("sy"), F.sum(F.col("w") * F.col("t") * F.col("y")).alias("sty"),
+        F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"))
+    den = F.col("sw") * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when((F.col("n") >= 2) & (den != 0), (F.col("sw") * F.col("sty") - F.col("st") * F.col("sy")) / den) \
         .otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("sw"))
     future = month_sequence(lit_date(first_future), lit_date(add_months(first_future, horizon - 1)))
     out = fit.withColumn("report_month", F.explode(future))
     step = (month_index(F.col("report_month")) - month_index(lit_date(first_future))).cast("double")
@@ -45,8 +46,8 @@ def trend_forecast(history: DataFrame, segment: list[str], value: str, time_col:
 
 
 def learned_avg_bill_forecast(cube: DataFrame, as_of, segment: str = "service_type_id", horizon: int = 12,
-                              fit_months: int = 24, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Next ``horizon`` months of the timely rolling average bill per segment, from its recent trend.
+                              half_life: int = 12, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Next ``horizon`` months of the timely rolling average bill per segment, from its trend.
 
     Alongside, ``holdout_mape`` is the error the same method makes when it
     is fitted on the history up to a year earlier and compared with the
@@ -55,14 +56,15 @@ def learned_avg_bill_forecast(cube: DataFrame, as_of, segment: str = "service_ty
     history = rolling_measures(cube, as_of, (segment,), ("timely",), rules).select(
         segment, "report_month", "avg_bill")
     first_future = month_start(to_date(as_of))
-    forecast = trend_forecast(history, [segment], "avg_bill", "report_month", first_future, horizon, fit_months)
+    forecast = trend_forecast(history, [segment], "avg_bill", "report_month", first_future, horizon, half_life)
     back_start = add_months(first_future, -horizon)
-    back = trend_forecast(history, [segment], "avg_bill", "report_month", back_start, horizon, fit_months)
-    scored = (back.join(history, [segment, "report_month"], "inner")
+    back = trend_forecast(history, [segment], "avg_bill", "report_month", back_start, horizon, half_life)
+    known = history.select(F.col(segment).alias("_segment"), F.col("report_month").alias("_month"), "avg_bill")
+    scored = (back.join(known, F.col(segment).eqNullSafe(F.col("_segment")) & (F.col("report_month") == F.col("_month")))
               .where(F.col("avg_bill").isNotNull() & (F.col("avg_bill") != 0))
-              .groupBy(segment).agg(F.avg(F.abs(F.col("forecast_avg_bill") / F.col("avg_bill") - 1))
+              .groupBy("_segment").agg(F.avg(F.abs(F.col("forecast_avg_bill") / F.col("avg_bill") - 1))
                                     .alias("holdout_mape")))
-    return forecast.join(scored, [segment], "left").select(
+    return forecast.join(scored, F.col(segment).eqNullSafe(F.col("_segment")), "left").select(
         segment, "report_month", "forecast_avg_bill", "trend_per_month", "fitted_months", "holdout_mape")
 
 
@@ -71,11 +73,11 @@ def learned_avg_bill_forecast(cube: DataFrame, as_of, segment: str = "service_ty
 FEATURES = ("clinic_legal_id", "service_type_id", "gwp_holding_size_cluster", "holding_id", "month_of_year")
 
 
-def late_labels(scoped: DataFrame, registries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Claim rows with ``late`` = 1/0 where the outcome is already known, NULL where it is not.
+def late_labels(scoped: DataFrame, registries: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Claim rows with ``late`` = 1/0 where the outcome is known on ``as_of``, NULL where it is not.
 
     Known: the registry is finished (late iff finalized after the grace
-    month), or it is already finalized-or-dated past the grace month (late).
+    month), or it is still open although the grace month is over (late).
     Unknown: an unfinished registry still inside the grace window.
     """
     arrived = F.greatest(F.col("recieved_date"), F.col("created_at").cast("date"))
@@ -84,8 +86,9 @@ def late_labels(scoped: DataFrame, registries: DataFrame, rules: Rules = DEFAULT
                                  first_of_month(arrived).alias("_arrived_month"))
     fin = F.col("registry_finalized_date")
     past_grace = fin.isNotNull() & ~is_timely(rules.grace_months)
+    grace_over = F.col("registry_month") < lit_date(add_months(month_start(as_of), -rules.grace_months))
     late = (F.when(F.col("_finished") & fin.isNotNull(), F.when(is_timely(rules.grace_months), 0).otherwise(1))
-            .when(past_grace, 1))
+            .when(past_grace | grace_over, 1))
     return (scoped.join(finished, "registry_id", "left")
             .withColumn("late", late.cast("double"))
             .withColumn("month_of_year", F.month("registry_month"))
@@ -102,7 +105,7 @@ def _encode(train: DataFrame, column: str, prior: Column, strength: float = 20.0
         column, ((F.col("_k") + F.lit(strength) * prior) / (F.col("_n") + F.lit(strength))).alias(f"{column}_rate"))
 
 
-def late_finalization_model(scoped: DataFrame, registries: DataFrame, holdout_share: float = 0.2,
+def late_finalization_model(scoped: DataFrame, registries: DataFrame, as_of, holdout_share: float = 0.2,
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Probability that each claim row's registry is finalized late, and the cost at stake.
 
@@ -118,7 +121,7 @@ def late_finalization_model(scoped: DataFrame, registries: DataFrame, holdout_sh
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = late_labels(scoped, registries, rules)
+    rows = late_labels(scoped, registries, as_of, rules)
     bucket = F.pmod(F.xxhash64("registry_id"), F.lit(1000)) < int(holdout_share * 1000)
     rows = rows.withColumn("split", F.when(F.col("late").isNull(), F.lit("unknown"))
                            .when(bucket, F.lit("holdout")).otherwise(F.lit("train")))
@@ -127,8 +130,7 @@ def late_finalization_model(scoped: DataFrame, registries: DataFrame, holdout_sh
     prior_value = F.lit(prior.first()["p"] or 0.0)
     encoded = rows
     for col in FEATURES:
-        # One row per value of a lookup-bounded attribute (clinics, holdings, types, months).
-        encoded = encoded.join(F.broadcast(_encode(train, col, prior_value)), [col], "left")
+        encoded = encoded.join(_encode(train, col, prior_value), [col], "left")
         encoded = encoded.withColumn(f"{col}_rate", F.coalesce(F.col(f"{col}_rate"), prior_value))
     encoded = encoded.withColumn("log_price", F.log1p(F.greatest(
         F.coalesce(F.col("registry_record_total_price").cast("double"), F.lit(0.0)), F.lit(0.0))))

@@ -21,7 +21,7 @@ from claimcost.operators import metrics as M
 from claimcost.operators import quality as Q
 from claimcost.operators.claims import enriched_claims, scoped_claims
 from claimcost.operators.cube import loss_cube as build_cube
-from claimcost.operators.forecast import base_totals, plan_base_rows, plan_name, remaining_actuals
+from claimcost.operators.forecast import base_totals, plan_base_rows, plan_name, plan_order, remaining_actuals
 from claimcost.plans.pipeline import CALENDAR_PLAN_START, MIDYEAR_PLAN_START, Pipeline
 from claimcost.sources.tables import LOOKUP_TABLES, Sources
 
@@ -160,66 +160,69 @@ def patient_age_bands(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
 
 def age_band_shift(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, rules: Rules = DEFAULT_RULES) -> DataFrame:
     before = to_date(as_of)
-    after = before.replace(year=before.year + 1)
+    leap_day = (before.month, before.day) == (2, 29)
+    after = before.replace(year=before.year + 1, day=28 if leap_day else before.day)
     return Q.age_band_changes(Sources(spark, source_dir).table("patient_cards"), before, after, rules)
 
 
 # -- average bill reports -------------------------------------------------------
 
-def _cube(spark, source_dir, as_of, store_dir, rules):
+def stored_cube(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
+                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The stored cube, built only if there is none for these inputs."""
     return _pipeline(spark, source_dir, as_of, store_dir, rules).cube()
 
 
 def avg_bill_rolling(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_rolling(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules)
+    return M.avg_bill_rolling(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules)
 
 
 def avg_bill_monthly(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_monthly(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules)
+    return M.avg_bill_monthly(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules)
 
 
 def avg_bill_by_dimension(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                           store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_by_dimension(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return M.avg_bill_by_dimension(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 def avg_bill_monthly_by_dimension(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                                   store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_monthly_by_dimension(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return M.avg_bill_monthly_by_dimension(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 def avg_bill_methods(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_methods(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return M.avg_bill_methods(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 def clinic_avg_bill_rolling(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                             store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_by(_cube(spark, source_dir, as_of, store_dir, rules), as_of, "clinic_legal_id", rules)
+    return M.avg_bill_by(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, "clinic_legal_id", rules)
 
 
 def holding_avg_bill(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_by(_cube(spark, source_dir, as_of, store_dir, rules), as_of, "holding_id", rules)
+    return M.avg_bill_by(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, "holding_id", rules)
 
 
 def clinic_top_loss(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                     rules: Rules = DEFAULT_RULES, n: int = 10) -> DataFrame:
-    cube = _cube(spark, source_dir, as_of, store_dir, rules)
+    cube = stored_cube(spark, source_dir, as_of, store_dir, rules)
     clinics = M.rolling_measures(cube, as_of, ("clinic_legal_id",), ("timely",), rules)
     return M.top_clinics(clinics, n, "timely")
 
 
 def avg_bill_yoy(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.avg_bill_yoy(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return M.avg_bill_yoy(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 def pair_overlap_by_service_type(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                                  store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return M.pair_overlap(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return M.pair_overlap(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 def avg_bill_forecast_jan(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
@@ -260,7 +263,7 @@ def plan_vs_actual_2022(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DAT
 def avg_bill_by_region_and_type(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
                                 store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rolling average bill per region and service type together, both methods, pairs recounted there."""
-    cube = _cube(spark, source_dir, as_of, store_dir, rules)
+    cube = stored_cube(spark, source_dir, as_of, store_dir, rules)
     return M.rolling_measures(cube, as_of, ("region", "service_type_id"), M.METHODS, rules).select(
         "method", "report_month", "region", "service_type_id", "loss", "pairs", "avg_bill")
 
@@ -285,32 +288,32 @@ def plan_accuracy_by_service_type(spark: SparkSession, source_dir: str, as_of=SN
 
 def runoff_triangle(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return D.runoff_triangle(_cube(spark, source_dir, as_of, store_dir, rules))
+    return D.runoff_triangle(stored_cube(spark, source_dir, as_of, store_dir, rules))
 
 
 def late_loss_share(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return D.late_loss_share(_cube(spark, source_dir, as_of, store_dir, rules), rules)
+    return D.late_loss_share(stored_cube(spark, source_dir, as_of, store_dir, rules), rules)
 
 
 def monthly_loss_totals(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return D.monthly_totals(_cube(spark, source_dir, as_of, store_dir, rules))
+    return D.monthly_totals(stored_cube(spark, source_dir, as_of, store_dir, rules))
 
 
 def expertise_savings(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return D.expertise_savings(_cube(spark, source_dir, as_of, store_dir, rules))
+    return D.expertise_savings(stored_cube(spark, source_dir, as_of, store_dir, rules))
 
 
 def avg_bill_vintages(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return D.avg_bill_vintages(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return D.avg_bill_vintages(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 def plan_backtest(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                   rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return D.plan_backtest(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return D.plan_backtest(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
 # -- data quality -----------------------------------------------------------------
@@ -365,21 +368,29 @@ def learned_avg_bill_forecast(spark: SparkSession, source_dir: str, as_of=SNAPSH
                               store_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Trend forecast of the timely rolling average bill per service type, next twelve months."""
     from claimcost.operators.models import learned_avg_bill_forecast as forecast
-    return forecast(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+    return forecast(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
-def late_finalization_model(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def late_finalization_model(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
+                            rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per in-scope claim row: probability of late finalization and the expected late cost."""
     from claimcost.operators.models import late_finalization_model as model
     src = Sources(spark, source_dir)
-    return model(scoped_claims(src, rules), src.table("registry_batches"), rules=rules)
+    return model(scoped_claims(src, rules), src.table("registry_batches"), as_of, rules=rules)
+
+
+def plans_in_report_order(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Both plans' rows by plan, month and size class; rows equal in these share an ``order_group``."""
+    pipeline = _pipeline(spark, source_dir, as_of, store_dir, rules)
+    return plan_order({plan_name(start): pipeline.plan(start) for start in (CALENDAR_PLAN_START, MIDYEAR_PLAN_START)})
 
 
 # -- approximate ------------------------------------------------------------------
 
 def approx_rolling_pairs(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return A.approx_rolling_pairs(_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules)
+    return A.approx_rolling_pairs(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules)
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

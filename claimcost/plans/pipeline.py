@@ -10,7 +10,8 @@ folder is named after the snapshot date and a fingerprint of the input files
 * a run stopped part-way resumes at the first stage without a completed
   write (Spark's committer marks a table complete only once it is fully
   written);
-* new inputs or another ``as_of`` get a fresh run folder.
+* new inputs, another ``as_of`` or changed code get a fresh run folder, and so
+  does every run over tables given as DataFrames, whose content has no name.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ class Pipeline:
         root = store.store_root(spark, store_dir)
         if run_name is None:
             paths = [self.src.path(t) for t in TABLE_SCHEMAS]
-            run_name = store.fingerprint(spark, paths, {"as_of": self.as_of.isoformat(), "rules": repr(rules)})
+            run_name = store.fingerprint(spark, paths, {"as_of": self.as_of.isoformat(), "rules": repr(rules)},
+                                         given=self.src.has_frames())
         self.run_dir = f"{root}/claimcost/run-{self.as_of.isoformat()}-{run_name}"
         self.completed: list[str] = []
         # Stages to write again even if a complete copy is stored.
@@ -60,8 +62,10 @@ class Pipeline:
     def stage(self, name: str, build, partition_by=(), schema: StructType | None = None,
               rebalance: bool = True) -> DataFrame:
         """Read the stored stage if complete; otherwise build, store and read it."""
-        path = self.path(name)
-        if name in self.rebuild or not store.is_complete(self.spark, path):
+        path = None if name in self.rebuild else store.latest_build(self.spark, self.path(name))
+        if path is None:
+            # A new folder each time: tables read from an earlier build stay readable.
+            path = store.new_build(self.path(name))
             self.rebuild.discard(name)
             df = build()
             schema = df.schema

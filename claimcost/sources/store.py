@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import pkgutil
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,39 +94,50 @@ def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"no complete stored table at {path}")
-    return spark.read.parquet(path)
+def new_build(path: str) -> str:
+    """A new folder below ``path`` for one build of a stage; later builds sort last."""
+    return f"{path}/build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: tuple | list = ()) -> DataFrame:
-    """Store ``df`` and return the stored table, cutting the lineage."""
-    write_table(df, path, partition_by)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.select(*df.columns)
+def latest_build(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written build of a stage, or None."""
+    fs, folder = _hadoop_path(spark, path)
+    if not fs.exists(folder):
+        return None
+    names = sorted((entry.getPath().getName() for entry in fs.listStatus(folder)), reverse=True)
+    return next((f"{path}/{name}" for name in names if is_complete(spark, f"{path}/{name}")), None)
 
 
-def fingerprint(spark: SparkSession, paths: list[str], extra: dict | None = None) -> str:
-    """A digest of the input files (name, size, modification time) and ``extra``.
+def code_digest() -> str:
+    """A digest of the code that builds stored tables, so that a corrected rule never reads old results."""
+    import claimcost.functions
+    import claimcost.operators
 
-    Only file metadata is listed; no data is read.
+    digest = hashlib.sha256()
+    for package in (claimcost.functions, claimcost.operators):
+        for module in sorted(m.name for m in pkgutil.iter_modules(package.__path__)):
+            digest.update(pkgutil.get_data(package.__name__, f"{module}.py") or b"")
+    return digest.hexdigest()
+
+
+def fingerprint(spark: SparkSession, paths: list[str], extra: dict | None = None, given: bool = False) -> str:
+    """A digest of the input tables (size, number of files, time of change), the code and ``extra``.
+
+    Each table takes one request to the file system, however many files it
+    has.  Tables given as DataFrames, and tables that this client cannot look
+    at, get a name that no other run has.
     """
     entries = []
-    for p in sorted(paths):
+    for path in sorted(paths):
+        if given:
+            return uuid.uuid4().hex[:16]
         try:
-            fs, hpath = _hadoop_path(spark, p)
+            fs, hpath = _hadoop_path(spark, path)
+            if fs.exists(hpath):
+                summary = fs.getContentSummary(hpath)
+                entries.append((path, summary.getLength(), summary.getFileCount(),
+                                fs.getFileStatus(hpath).getModificationTime()))
         except Exception:
-            # No file-system access from this client: the names alone identify the run.
-            entries.append((p, None, None))
-            continue
-        if not fs.exists(hpath):
-            entries.append((p, None, None))
-            continue
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    payload = json.dumps({"files": sorted(entries, key=str), "extra": extra or {}}, sort_keys=True,
-                         default=str)
+            return uuid.uuid4().hex[:16]
+    payload = json.dumps({"tables": entries, "code": code_digest(), "extra": extra or {}}, sort_keys=True, default=str)
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:16]

@@ -125,6 +125,10 @@ class Sources:
         other._sizes = {k: v for k, v in self._sizes.items() if k != name}
         return other
 
+    def has_frames(self) -> bool:
+        """Whether any table was given as a DataFrame instead of a location."""
+        return bool(self._given)
+
     def stored_bytes(self, name: str) -> int | None:
         """On-disk size of a source, from file-system metadata only (no Spark job).
 

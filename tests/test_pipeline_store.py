@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimcost.plans.pipeline import Pipeline
 from claimcost.sources import store
+from claimcost.sources.tables import Sources
 
 from compare import same_rows
 from conftest import data_dir
@@ -51,3 +52,20 @@ def test_rebuilding_the_cube_replaces_it(spark, tmp_path):
     again = Pipeline(spark, folder, "2023-07-15", where, rebuild=("loss_cube",))
     assert again.cube().count() == first
     assert again.completed == ["loss_cube"]
+
+
+def test_frames_read_before_a_rebuild_stay_readable(spark, tmp_path):
+    folder, where = data_dir("sf0.001"), str(tmp_path / "store")
+    before = Pipeline(spark, folder, "2023-07-15", where).cube()
+    Pipeline(spark, folder, "2023-07-15", where, rebuild=("loss_cube",)).cube()
+    assert before.count() > 0
+
+
+def test_given_frames_never_share_stored_stages(spark, tmp_path):
+    folder, where = data_dir("sf0.001"), str(tmp_path / "store")
+    whole = Pipeline(spark, folder, "2023-07-15", where).cube().count()
+    source = Sources(spark, folder)
+    part = source.with_frame("claim_records", source.table("claim_records").where("clinic_legal_id = 409"))
+    one = Pipeline(spark, None, "2023-07-15", where, sources=part).cube()
+    assert {r[0] for r in one.select("clinic_legal_id").distinct().collect()} == {409}
+    assert Pipeline(spark, folder, "2023-07-15", where).cube().count() == whole
