@@ -70,7 +70,7 @@ def learned_avg_bill_forecast(cube: DataFrame, as_of, segment: str = "service_ty
 
 # -- late finalization ------------------------------------------------------------
 
-FEATURES = ("clinic_legal_id", "service_type_id", "gwp_holding_size_cluster", "holding_id", "month_of_year")
+FEATURES = ("clinic_legal_id", "service_type_id", "gwp_holding_size_cluster", "holding_id", "month_of_year", "arrival_lag")
 
 
 def late_labels(scoped: DataFrame, registries: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,7 +99,7 @@ def late_labels(scoped: DataFrame, registries: DataFrame, as_of, rules: Rules =
             .withColumn("service_day", F.dayofmonth("registry_record_date").cast("double")))
 
 
-def _encode(train: DataFrame, column: str, prior: Column, strength: float = 20.0) -> DataFrame:
+def _encode(train: DataFrame, column: str, prior: Column, strength: float = 200.0) -> DataFrame:
     """Smoothed late rate per value of ``column``, learned on ``train`` (unseen values get the prior)."""
     return train.groupBy(column).agg(F.sum("late").alias("_k"), F.count(F.lit(1)).alias("_n")).select(
         column, ((F.col("_k") + F.lit(strength) * prior) / (F.col("_n") + F.lit(strength))).alias(f"{column}_rate"))
@@ -114,7 +114,8 @@ def late_finalization_model(scoped: DataFrame, registries: DataFrame, as_of, hol
     its smoothed late rate on the training rows, and a logistic regression
     combines them.  Every row, known or not, gets ``late_probability``;
     ``expected_late_cost`` is that probability times the billed price.
-    ``split`` tells training, held-out and unknown rows apart.
+    ``split`` tells training, held-out, recent (known, but too new to learn
+    from) and unknown rows apart.
     """
     from pyspark.ml import Pipeline as MLPipeline
     from pyspark.ml.classification import LogisticRegression
@@ -122,8 +123,10 @@ def late_finalization_model(scoped: DataFrame, registries: DataFrame, as_of, hol
     from pyspark.ml.functions import vector_to_array
 
     rows = late_labels(scoped, registries, as_of, rules)
+    # Months still inside the grace window only show their timely registries, so nothing is learned from them.
+    grace_over = F.col("registry_month") < lit_date(add_months(month_start(as_of), -rules.grace_months))
     bucket = F.pmod(F.xxhash64("registry_id"), F.lit(1000)) < int(holdout_share * 1000)
-    rows = rows.withColumn("split", F.when(F.col("late").isNull(), F.lit("unknown"))
+    rows = rows.withColumn("split", F.when(F.col("late").isNull(), F.lit("unknown")).when(~grace_over, F.lit("recent"))
                            .when(bucket, F.lit("holdout")).otherwise(F.lit("train")))
     train = rows.where(F.col("split") == "train")
     prior = train.agg(F.avg("late").alias("p"))
@@ -134,7 +137,7 @@ def late_finalization_model(scoped: DataFrame, registries: DataFrame, as_of, hol
         encoded = encoded.withColumn(f"{col}_rate", F.coalesce(F.col(f"{col}_rate"), prior_value))
     encoded = encoded.withColumn("log_price", F.log1p(F.greatest(
         F.coalesce(F.col("registry_record_total_price").cast("double"), F.lit(0.0)), F.lit(0.0))))
-    inputs = [f"{c}_rate" for c in FEATURES] + ["log_price", "arrival_lag", "arrival_unknown", "service_day"]
+    inputs = [f"{c}_rate" for c in FEATURES] + ["log_price", "arrival_unknown", "service_day"]
     model = MLPipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.01),
