@@ -72,6 +72,14 @@ def _bins(items: list[tuple[int, bytes]], capacity: int) -> pa.RecordBatch:
                             "pieces": pa.array([b"".join(items[i][1] for i in own) for own in packed], pa.binary())})
 
 
+def _repacked(items: list[tuple[int, bytes]], capacity: int) -> pa.RecordBatch:
+    """Join underfull bins as they are or opened up into their pieces, whichever takes fewer sequences."""
+    whole = _bins(items, capacity)
+    pieces = np.frombuffer(b"".join(own for _, own in items), np.int64).reshape(-1, _FIELDS)
+    opened = _bins([(int(piece[3]), piece.tobytes()) for piece in pieces], capacity)
+    return min(whole, opened, key=lambda batch: batch.num_rows)
+
+
 def packed_sequences(docs: DataFrame, rank_file: str, capacity: int = 2048, spare: int = 8,
                      max_items: int = 100_000) -> DataFrame:
     """One row per piece: its place in its document and in the sequence it was packed into.
@@ -97,9 +105,9 @@ def packed_sequences(docs: DataFrame, rank_file: str, capacity: int = 2048, spar
         for batch in batches:
             items += zip(batch.column("size").to_pylist(), batch.column("pieces").to_pylist(), strict=True)
             if len(items) >= max_items:
-                yield _bins(items, capacity)
+                yield _repacked(items, capacity)
                 items = []
-        yield _bins(items, capacity)
+        yield _repacked(items, capacity)
 
     level = stored(texts(docs).mapInArrow(tokenize, _BIN), "packed_0")
     full = F.col("size") >= capacity - spare
