@@ -13,7 +13,11 @@ Three questions can be asked about a set of places:
 
 * ``SHARED``: does the key occur at another place as well?
 * ``LATER``: does the key (with its check, a second hash) occur in a document with a smaller id?
-* ``DIFFERS``: does the key occur elsewhere with another second hash?
+* ``OPEN``: the same for strings that are parts of buckets; where it doesn't, is there another string in the bucket?
+
+Texts are joined with the matches of one question to ask the next.  All these
+joins move the texts by ``doc_id``; in one plan Spark does so once and reuses
+the result, so a plan should not be cut between the questions.
 """
 
 from __future__ import annotations
@@ -29,13 +33,13 @@ from pyspark.sql import functions as F
 
 from claimcost.llm.scratch import reading_tasks
 
-SHARED, LATER, DIFFERS = 0, 1, 2
+SHARED, LATER, OPEN, OPEN_STRING = 0, 1, 2, 3
 SETTLED = 10  # added to the question: the places of this row are matches already
 BLOCK_BYTES = 2_000_000
 CHARS_PER_SHARD = 32_000_000
 _PACKED = "question int, shard int, key binary, check binary, doc binary, start binary, width binary"
 _ANSWERS = "question int, home int, doc binary, start binary, width binary"
-MATCHES = "doc_id long, question int, start array<int>, width array<int>"
+MATCHES = "doc_id long, start array<int>, width array<int>, open array<boolean>"
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _29, _16 = np.uint64(29), np.uint64(16)
@@ -156,24 +160,34 @@ class Block:
         rest = found[~asked]
         self._send(SHARED, Places(rest, rest, rest, rest, rest), located=False)
 
-    def later(self, places: Places) -> np.ndarray:
-        """Ask ``LATER``; returns which places are still open after looking at the block itself."""
+    def later(self, places: Places) -> None:
+        """Ask ``LATER`` for places."""
         first = places.doc == _smallest_doc(places)
         self._settle(LATER, places.take(~first))
         self._send(LATER, places.take(first))
-        return first
 
-    def differs(self, places: Places) -> None:
-        """Ask ``DIFFERS`` for places."""
+    def settled(self, places: Places) -> None:
+        """Pass on places that earlier questions found in a document with a smaller id."""
+        self._settle(LATER, places)
+
+    def open(self, places: Places) -> None:
+        """Ask ``OPEN`` for places; the key is the bucket, the check the string.
+
+        A bucket with several strings in this block is open anyway: its places
+        are sorted by string, so that a hot bucket spreads over the shards.
+        """
+        first = places.doc == _smallest_doc(places)
+        self._settle(LATER, places.take(~first))
+        places = places.take(first)
         low, high = _check_range(places)
         mixed = low != high
-        self._settle(DIFFERS, places.take(mixed))
-        self._send(DIFFERS, places.take(~mixed))
+        self._send(OPEN, places.take(~mixed))
         some = places.take(mixed)
+        self._send(OPEN_STRING, some._replace(key=some.check, check=some.key))
         if len(some.key):
             keys, at = np.unique(some.key, return_index=True)
             both = np.concatenate([keys, keys])
-            self._send(DIFFERS, Places(both, np.concatenate([low[mixed][at], high[mixed][at]]), both, both, both),
+            self._send(OPEN, Places(both, np.concatenate([low[mixed][at], high[mixed][at]]), both, both, both),
                        located=False)
 
     def batch(self) -> pa.RecordBatch:
@@ -218,22 +232,25 @@ def _answers(question: int, rows: list[dict]) -> Iterator[tuple[int, Places]]:
         return
     places = Places(*map(np.concatenate, columns))
     places = places._replace(doc=places.doc.view(np.int64))
-    if question == LATER:
-        match = places.doc > _smallest_doc(places)
-    elif question == SHARED:
+    if question == SHARED:
         order, first, group = _groups(places.key)
         match = np.empty(len(order), bool)
         match[order] = np.diff(first, append=len(order))[group] > 1
         probes = np.sort(np.concatenate(probes))
         if len(probes):
             match |= probes[np.minimum(np.searchsorted(probes, places.key), len(probes) - 1)] == places.key
-    else:
+        yield SHARED, places.take(match)
+        return
+    later = places.doc > _smallest_doc(places)
+    yield LATER, places.take(later)
+    if question == OPEN_STRING:
+        yield OPEN, places.take(~later)
+    elif question == OPEN:
         extra = np.concatenate(probes)
         pad = np.zeros(len(extra), np.uint64)
         low, high = _check_range(Places(np.concatenate([places.key, extra]), np.concatenate(
             [places.check, *probe_checks]), pad, pad, pad))
-        match = (low != high)[:len(places.key)]
-    yield question, places.take(match)
+        yield OPEN, places.take(~later & (low != high)[:len(places.key)])
 
 
 def _matched(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -248,8 +265,8 @@ def _matched(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
             else:
                 asked.setdefault(row["question"], []).append(row)
     for question, rows in asked.items():
-        for _, found in _answers(question, rows):
-            matches.setdefault(question, []).append([found.doc.view(np.uint64), found.start, found.width])
+        for answer, found in _answers(question, rows):
+            matches.setdefault(answer, []).append([found.doc.view(np.uint64), found.start, found.width])
     out = []
     for question, parts in matches.items():
         doc, start, width = map(np.concatenate, zip(*parts, strict=True))
@@ -265,24 +282,25 @@ def _matched(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and question."""
-    matches: dict[int, list[list[np.ndarray]]] = {}
+    """One row per document."""
+    parts = []
     for batch in batches:
         for row in batch.to_pylist():
-            matches.setdefault(row["question"], []).append([_unpacked(row[name]) for name in ("doc", "start", "width")])
-    for question, parts in matches.items():
-        doc, start, width = map(np.concatenate, zip(*parts, strict=True))
+            places = [_unpacked(row[name]) for name in ("doc", "start", "width")]
+            parts.append([*places, np.full(len(places[0]), row["question"] != LATER)])
+    if parts:
+        doc, start, width, undecided = map(np.concatenate, zip(*parts, strict=True))
         order, first, _ = _groups(doc)
         offsets = pa.array(np.append(first, len(order)).astype(np.int32))
         yield pa.record_batch({
             "doc_id": pa.array(doc[order][first].view(np.int64)),
-            "question": pa.array(np.full(len(first), question, np.int32)),
             "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int32))),
-            "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int32)))})
+            "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int32))),
+            "open": pa.ListArray.from_arrays(offsets, pa.array(undecided[order]))})
 
 
 def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], shards: int) -> DataFrame:
-    """Run ``ask`` on blocks of documents and return the matching places of each document and question."""
+    """Run ``ask`` on blocks of documents and return the matching places of each document."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches):
@@ -295,6 +313,12 @@ def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], sh
             .mapInArrow(_gathered, MATCHES))
 
 
+def with_places(docs: DataFrame, known: DataFrame, places: DataFrame) -> DataFrame:
+    """All documents with the places of those that have any; ``known`` are the ones that have an id."""
+    nameless = docs.filter(F.col("doc_id").isNull())
+    return known.join(places.hint("shuffle_hash"), "doc_id", "left").unionByName(nameless, allowMissingColumns=True)
+
+
 def shards_for(docs: DataFrame, chars_per_shard: int = CHARS_PER_SHARD) -> int:
     """Enough shards for each to fit one task, and no fewer than the session's shuffles have."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0

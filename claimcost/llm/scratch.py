@@ -24,8 +24,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def texts(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` (NULL becomes empty) and the named other columns."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text"), F.lit("")).alias("text"), *columns)
+    # Without a new name where none is needed: it would keep Spark from reusing an exchange of the texts.
+    doc_id = F.col("doc_id") if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, F.coalesce(F.col("text"), F.lit("")).alias("text"), *columns)
 
 
 def reading_tasks(df: DataFrame) -> int:

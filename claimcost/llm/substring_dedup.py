@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcost.llm.exchange import Block, Places, covered, joined_ids, matched_places, shards_for, spread
-from claimcost.llm.scratch import stored, texts
+from claimcost.llm.exchange import Block, Places, covered, joined_ids, matched_places, shards_for, spread, with_places
+from claimcost.llm.scratch import texts
 
 WINDOW, BLOCK = 13, 7
 _SPACE = np.zeros(256, bool)
@@ -76,15 +76,8 @@ class Words:
         return fits, spread(ids[fits])
 
 
-def _known(rows: list[dict]) -> list[dict]:
-    return [row for row in rows if row["doc_id"] is not None]
-
-
 def probe_blocks(block: Block, rows: list[dict]) -> None:
     """Index the non-overlapping blocks and probe with every other window."""
-    rows = _known(rows)
-    if not rows:
-        return
     words = Words(rows)
     at, ids = words.windows(BLOCK)
     reference = words.place[at] % BLOCK == 0
@@ -114,67 +107,45 @@ def digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
-_SCREENED = "doc_id long, n_words long, kept_sha256 string, text string, near array<int>"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
-def _screened(docs: DataFrame, shards: int) -> DataFrame:
-    """Documents without any hit are done and lose their text here; the others keep it, with their hits."""
+def _repeats(docs: DataFrame, shards: int) -> DataFrame:
+    """Where the repeated windows of each document start."""
     hits = matched_places(docs, probe_blocks, shards).select("doc_id", F.col("start").alias("near"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, near in zip(*(batch.column(c) for c in ("doc_id", "text", "near")), strict=True):
-                words = text.as_py().encode().split()
-                done = not near.is_valid
-                rows.append((doc_id.as_py(), len(words), digest(words) if done else None,
-                             None if done else text.as_py(), None if done else near.as_py()))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                                  names=["doc_id", "n_words", "kept_sha256", "text", "near"])
-
     # The hits are small: hash them, and leave the texts unsorted.
-    return stored(docs.join(hits.hint("shuffle_hash"), "doc_id", "left").mapInArrow(run, _SCREENED), "screened")
-
-
-def _repeats(screened: DataFrame, shards: int) -> DataFrame:
-    open_docs = screened.filter(F.col("text").isNotNull()).select("doc_id", "text", "near")
-    return matched_places(open_docs, extend_hits, shards).select("doc_id", "start")
+    return matched_places(docs.join(hits.hint("shuffle_hash"), "doc_id"), extend_hits, shards).select("doc_id", "start")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document the number of words, how many of them go, and the SHA-256 of those that stay."""
     docs = texts(docs)
-    shards = shards_for(docs)
-    screened = _screened(docs, shards)
-    repeats = stored(_repeats(screened, shards), "repeats")
+    known = docs.filter(F.col("doc_id").isNotNull())
+    repeats = _repeats(known, shards_for(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                removed = 0
-                if row["text"] is not None:
-                    words = row["text"].encode().split()
-                    gone = covered(np.asarray(row["start"] or [], np.int64), WINDOW, len(words))
+            for doc_id, text, start in zip(*(batch.column(c) for c in ("doc_id", "text", "start")), strict=True):
+                words, removed = text.as_py().encode().split(), 0
+                total = len(words)
+                if start.is_valid:
+                    gone = covered(start.values.to_numpy(), WINDOW, total)
                     removed = int(gone.sum())
-                    row["kept_sha256"] = digest([w for w, g in zip(words, gone.tolist()) if not g])
-                rows.append((row["doc_id"], row["n_words"], removed, row["kept_sha256"]))
+                    words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
+                rows.append((doc_id.as_py(), total, removed, digest(words)))
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
                                   names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    return screened.drop("near").join(repeats.hint("shuffle_hash"), "doc_id", "left").mapInArrow(run, _RESULT)
+    return with_places(docs, known, repeats).mapInArrow(run, _RESULT)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of their texts; all other text stays as it is."""
     plain = texts(docs)
-    shards = shards_for(plain)
-    repeats = stored(_repeats(_screened(plain, shards), shards), "repeats")
+    repeats = _repeats(plain.filter(F.col("doc_id").isNotNull()), shards_for(plain))
     cut = repeats.select(F.col("doc_id").alias("_id"), F.col("start").alias("_start"))
 
     @F.pandas_udf("string")

@@ -10,8 +10,9 @@ done at once, which takes almost all text out after the first round.
 Neighbouring 50-byte strings are handled in runs: each string belongs to the
 smallest 24-byte bucket inside it, so equal strings belong to equal buckets
 wherever they stand.  A run is refined as a whole by the bucket identifiers of
-its first and last string; only runs whose bucket still holds unequal runs
-are refined string by string.
+its first and last string.  That settles every run that an earlier document
+has as well; of the others, those whose bucket still holds unequal runs are
+refined string by string.
 
 Defined results: a NULL or empty text has no bytes; repeats within one
 document stay; a NULL doc_id keeps its text and removes nobody's; rows that
@@ -28,9 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcost.llm.exchange import (DIFFERS, LATER, Block, Places, covered, joined_ids, matched_places, shards_for,
-                                    spread)
-from claimcost.llm.scratch import stored, texts
+from claimcost.llm.exchange import Block, Places, covered, joined_ids, matched_places, shards_for, spread, with_places
+from claimcost.llm.scratch import texts
 
 STRING, BUCKET = 50, 24
 CHARS_PER_SHARD = 8_000_000
@@ -99,10 +99,8 @@ def _ids(rows: list[dict]) -> np.ndarray:
 
 def fill_buckets(block: Block, rows: list[dict]) -> None:
     """Put every run into the bucket of its smallest suffix; runs alone in theirs are done."""
-    rows = [row for row in rows if row["doc_id"] is not None]
-    if rows:
-        s = Suffixes(rows)
-        block.shared(Places(s.bucket, s.bucket, _ids(rows)[s.owner], s.start, s.size + STRING - 1), s.bucket[:0])
+    s = Suffixes(rows)
+    block.shared(Places(s.bucket, s.bucket, _ids(rows)[s.owner], s.start, s.size + STRING - 1), s.bucket[:0])
 
 
 def refine_runs(block: Block, rows: list[dict]) -> None:
@@ -111,13 +109,9 @@ def refine_runs(block: Block, rows: list[dict]) -> None:
     near = np.concatenate([s.first[i] + np.asarray(row["near"], np.int64) for i, row in enumerate(rows)])
     chosen = np.isin(s.at, near)
     at, last = s.at[chosen], (s.at + s.size - 1)[chosen]
-    runs = []
-    for salt in _SALTS:
-        ids = string_ids(s.text, salt)
-        runs.append(spread(joined_ids(joined_ids(ids[at], ids[last]), s.size[chosen].astype(np.uint64))))
-    places = Places(runs[0], runs[1], _ids(rows)[s.owner[chosen]], s.start[chosen], s.size[chosen] + STRING - 1)
-    first = block.later(places)
-    block.differs(places._replace(key=s.bucket[chosen], check=runs[0]).take(first))
+    ids = string_ids(s.text, _SALTS[0])
+    runs = spread(joined_ids(joined_ids(ids[at], ids[last]), s.size[chosen].astype(np.uint64)))
+    block.open(Places(s.bucket[chosen], runs, _ids(rows)[s.owner[chosen]], s.start[chosen], s.size[chosen] + STRING - 1))
 
 
 def refine_strings(block: Block, rows: list[dict]) -> None:
@@ -125,73 +119,57 @@ def refine_strings(block: Block, rows: list[dict]) -> None:
     text = np.frombuffer(b"".join(row["text"] for row in rows), np.uint8)
     lengths = np.array([len(row["text"]) for row in rows])
     first = np.cumsum(lengths) - lengths
-    starts, owners = [], []
+    starts, owners, done = [], [], []
     for i, row in enumerate(rows):
         begin, width = np.asarray(row["start"], np.int64), np.asarray(row["width"], np.int64)
+        undecided = np.asarray(row["open"], bool)
+        done.append((np.full((~undecided).sum(), row["doc_id"], np.int64), begin[~undecided], width[~undecided]))
+        begin, width = begin[undecided], width[undecided]
         count = width - STRING + 1
         inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         own = np.repeat(begin, count) + inside
         own = own[own + STRING <= lengths[i]]
         starts.append(own)
         owners.append(np.full(len(own), i))
+    doc, begin, width = map(np.concatenate, zip(*done, strict=True))
+    block.settled(Places(begin, begin, doc, begin, width))
     start, owner = np.concatenate(starts), np.concatenate(owners)
     at = first[owner] + start
     key, check = (spread(string_ids(text, salt)[at]) for salt in _SALTS)
     block.later(Places(key, check >> np.uint64(32), _ids(rows)[owner], start, np.full(len(at), STRING)))
 
 
-_SCREENED = "doc_id long, n_bytes long, kept_sha256 string, text string, near array<int>"
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _screened(docs: DataFrame, shards: int) -> DataFrame:
-    """Documents whose runs are all alone in their buckets are done; the others keep their text."""
-    hits = matched_places(docs, fill_buckets, shards).select("doc_id", F.col("start").alias("near"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, near in zip(*(batch.column(c) for c in ("doc_id", "text", "near")), strict=True):
-                raw, done = text.as_py().encode(), not near.is_valid
-                rows.append((doc_id.as_py(), len(raw), hashlib.sha256(raw).hexdigest() if done else None,
-                             None if done else text.as_py(), None if done else near.as_py()))
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                                  names=["doc_id", "n_bytes", "kept_sha256", "text", "near"])
-
-    return stored(docs.join(hits.hint("shuffle_hash"), "doc_id", "left").mapInArrow(run, _SCREENED), "screened")
+def _repeats(docs: DataFrame, shards: int) -> DataFrame:
+    """The repeated places of each document."""
+    near = matched_places(docs, fill_buckets, shards).select("doc_id", F.col("start").alias("near"))
+    runs = matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards)
+    return matched_places(docs.join(runs.hint("shuffle_hash"), "doc_id"), refine_strings, shards).drop("open")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document its bytes, how many of them go and in how many runs, and the SHA-256 of the rest."""
     docs = texts(docs)
-    shards = shards_for(docs, CHARS_PER_SHARD)
-    screened = _screened(docs, shards)
-    texts_left = screened.filter(F.col("text").isNotNull())
-    runs = stored(matched_places(texts_left.select("doc_id", "text", "near"), refine_runs, shards), "runs")
-    whole = runs.filter(F.col("question") == LATER).select("doc_id", "start", "width")
-    unequal = runs.filter(F.col("question") == DIFFERS).select("doc_id", "start", "width")
-    single = matched_places(texts_left.select("doc_id", "text").join(unequal.hint("shuffle_hash"), "doc_id"),
-                            refine_strings, shards).select("doc_id", "start", "width")
-    repeats = stored(whole.unionByName(single).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("width")).alias("width")), "repeats")
+    known = docs.filter(F.col("doc_id").isNotNull())
+    repeats = _repeats(known, shards_for(docs, CHARS_PER_SHARD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                removed = spans = 0
-                if row["text"] is not None:
-                    raw = np.frombuffer(row["text"].encode(), np.uint8)
-                    gone = covered(np.asarray(row["start"] or [], np.int64), np.asarray(row["width"] or [], np.int64),
-                                   len(raw))
-                    removed, spans = int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
-                    row["kept_sha256"] = hashlib.sha256(raw[~gone].tobytes()).hexdigest()
-                rows.append((row["doc_id"], row["n_bytes"], removed, spans, row["kept_sha256"]))
+            for doc_id, text, start, width in zip(*(batch.column(c) for c in ("doc_id", "text", "start", "width")),
+                                                  strict=True):
+                raw = np.frombuffer(text.as_py().encode(), np.uint8)
+                gone = np.zeros(len(raw), bool)
+                if start.is_valid:
+                    gone = covered(start.values.to_numpy(), width.values.to_numpy(), len(raw))
+                spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
+                rows.append((doc_id.as_py(), len(raw), int(gone.sum()), spans,
+                             hashlib.sha256(raw[~gone].tobytes()).hexdigest()))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return screened.drop("near").join(repeats.hint("shuffle_hash"), "doc_id", "left").mapInArrow(run, _RESULT)
+    return with_places(docs, known, repeats).mapInArrow(run, _RESULT)
