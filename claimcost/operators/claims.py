@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules, to_date
 from claimcost.functions.dates import age_band, first_of_month, lit_date
-from claimcost.functions.regions import address_region_group, region_code
+from claimcost.functions.regions import OTHER_REGION_GROUP, address_region_group, region_code
 from claimcost.functions.tiers import ECONOMY, STANDARD
 from claimcost.functions.measures import PRICES
 from claimcost.operators import lookups as L
@@ -78,9 +78,11 @@ def enriched_claims(src: Sources, as_of, rules: Rules = DEFAULT_RULES, dedupe_la
         return src.bounded(*names, limit=limit)
 
     scoped = scoped_claims(src, rules, claims)
+    # Addresses are matched once per patient and company; the claims only carry the code.
     patients = src.table("patient_cards").select(
-        F.col("id").alias("_patient_key"), "address", "birth_date", "priority")
-    companies = src.table("employer_companies").select(F.col("id").alias("company_id"), "real_address")
+        F.col("id").alias("_patient_key"), address_code("address").alias("_patient_region"), "birth_date", "priority")
+    companies = src.table("employer_companies").select(
+        F.col("id").alias("company_id"), address_code("real_address").alias("_company_region"))
     geography = L.clinic_region_profile(src.table("clinic_sites"), src.table("geo_cities"),
                                         src.table("geo_regions"),
                                         small("clinic_sites", "geo_cities", "geo_regions")) \
@@ -101,15 +103,23 @@ def enriched_claims(src: Sources, as_of, rules: Rules = DEFAULT_RULES, dedupe_la
                 "clinic_legal_id", "left")
           .join(lookup(programs, small("geo_regions")), "program_region", "left")
           .join(lookup(pl_tiers, tiers_ok), ["clinic_legal_id", "pricelist_id"], "left")
-          .join(lookup(cl_tiers, tiers_ok), "clinic_legal_id", "left")
-          .join(labs, "registry_record_id", "left"))
-    return df.select(*enriched_columns(as_of, rules))
+          .join(lookup(cl_tiers, tiers_ok), "clinic_legal_id", "left"))
+    # Lookup keys and texts are resolved before the claims are shuffled once more for their laboratory links.
+    return (df.select(*resolved_columns(as_of, rules)).join(labs, "registry_record_id", "left")
+            .select(*enriched_columns(rules)))
 
 
-def enriched_columns(as_of: dt.date, rules: Rules):
-    address = F.coalesce(F.col("address"), F.col("real_address"))
+def address_code(column: str) -> Column:
+    """Region code of an address; NULL where there is none."""
+    return F.when(F.col(column).isNotNull(), region_code(address_region_group(F.col(column))))
+
+
+def resolved_columns(as_of: dt.date, rules: Rules) -> list:
+    """Claims with region, price tier and age band in place of what these are looked up by."""
     clinic_group = F.when(F.col("region_groups_count") == 1, F.col("region_groups"))
-    group = F.coalesce(F.col("program_group"), clinic_group, address_region_group(address))
+    group = F.coalesce(F.col("program_group"), clinic_group)
+    region = F.when(group.isNotNull(), region_code(group)).otherwise(F.coalesce(
+        F.col("_patient_region"), F.col("_company_region"), F.lit(OTHER_REGION_GROUP[1])))
     source = (F.when(F.col("program_group").isNotNull(), F.lit("program"))
               .when(F.col("region_groups_count") == 1, F.lit("clinic"))
               .otherwise(F.lit("address")))
@@ -117,22 +127,30 @@ def enriched_columns(as_of: dt.date, rules: Rules):
     price_category = (F.when(tier.isNull() & (F.col("clinic_legal_id") == rules.standard_default_clinic),
                              F.lit(STANDARD))
                       .otherwise(F.coalesce(tier, F.lit(ECONOMY))))
+    return [
+        "registry_record_id", "registry_id", "holding_id", "holding_name", "gwp_holding_size_cluster",
+        region.cast("int").alias("region"), price_category.alias("price_category"), "service_type_id", "service_type",
+        "patient_id", "clinic_legal_id", "clinic_legal_title", "pricelist_id", "registry_month",
+        "registry_finalized_date", "priority",
+        age_band(F.col("birth_date"), as_of, rules.age_bounds).alias("patient_age"),
+        *PRICES, source.alias("region_source"), F.coalesce(F.col("region_matches"), F.lit(1)).alias("region_matches"),
+    ]
+
+
+def enriched_columns(rules: Rules) -> list:
     is_lab = (F.col("service_type_id") == rules.outpatient_type) & F.col("lab_links").isNotNull()
-    copies = F.coalesce(F.col("region_matches"), F.lit(1)) * F.coalesce(F.col("lab_links"), F.lit(1))
+    copies = F.col("region_matches") * F.coalesce(F.col("lab_links"), F.lit(1))
     return [
         "registry_record_id", "registry_id", "holding_id", "holding_name",
-        "gwp_holding_size_cluster",
-        region_code(group).alias("region"),
-        price_category.alias("price_category"),
+        "gwp_holding_size_cluster", "region", "price_category",
         F.when(is_lab, F.lit(rules.lab_type)).otherwise(F.col("service_type_id")).cast("int")
         .alias("service_type_id"),
         F.when(is_lab, F.lit(rules.lab_type_title)).otherwise(F.col("service_type")).alias("service_type"),
         "patient_id", "clinic_legal_id", "clinic_legal_title", "pricelist_id",
-        "registry_month", "registry_finalized_date", "priority",
-        age_band(F.col("birth_date"), as_of, rules.age_bounds).alias("patient_age"),
+        "registry_month", "registry_finalized_date", "priority", "patient_age",
         *PRICES,
         F.col("service_type_id").alias("claim_service_type_id"),
-        source.alias("region_source"),
+        "region_source",
         F.coalesce(F.col("lab_links"), F.lit(0)).cast("long").alias("lab_links"),
         copies.cast("long").alias("copies"),
     ]

@@ -40,7 +40,7 @@ def _sorted_join(values) -> F.Column:
 
 
 def clinic_region_profile(sites: DataFrame, cities: DataFrame, regions: DataFrame,
-                          bounded: bool = True) -> DataFrame:
+                          bounded: bool = False) -> DataFrame:
     """Per clinic legal entity, the distinct region groups and regions of its sites."""
     geo = (lookup(cities.select(F.col("id").alias("city_id"), "region_id"), bounded)
            .join(lookup(regions.select(F.col("id").alias("region_id"), "title", "group_title"),
@@ -67,7 +67,7 @@ def _group_tiers(groups: DataFrame, clusters: DataFrame, bounded: bool) -> DataF
 
 
 def pricelist_price_tiers(groups: DataFrame, clusters: DataFrame, rules: Rules = DEFAULT_RULES,
-                          bounded: bool = True) -> DataFrame:
+                          bounded: bool = False) -> DataFrame:
     """Tier per (clinic, pricelist) for the chains priced per pricelist."""
     chains = groups.where(F.col("clinic_legal_id").isin(*rules.pricelist_priced_clinics))
     fallback = F.when(F.col("clinic_legal_id") == rules.standard_default_clinic, F.lit(STANDARD))
@@ -78,7 +78,7 @@ def pricelist_price_tiers(groups: DataFrame, clusters: DataFrame, rules: Rules =
 
 
 def clinic_price_tiers(groups: DataFrame, clusters: DataFrame, rules: Rules = DEFAULT_RULES,
-                       bounded: bool = True) -> DataFrame:
+                       bounded: bool = False) -> DataFrame:
     """Tier per clinic for all other clinics; unmapped clusters are economy."""
     others = groups.where(~F.col("clinic_legal_id").isin(*rules.pricelist_priced_clinics))
     return (_group_tiers(others, clusters, bounded)
@@ -87,7 +87,7 @@ def clinic_price_tiers(groups: DataFrame, clusters: DataFrame, rules: Rules = DE
 
 
 def lab_claim_links(links: DataFrame, nodes: DataFrame, rules: Rules = DEFAULT_RULES,
-                    bounded: bool = True) -> DataFrame:
+                    bounded: bool = False) -> DataFrame:
     """Service links to any node at or below the laboratory node; repeats kept."""
     lab_nodes = nodes.where(F.array_contains("path", rules.lab_node)).select(
         F.col("id").alias("medical_service_id"))
@@ -96,7 +96,7 @@ def lab_claim_links(links: DataFrame, nodes: DataFrame, rules: Rules = DEFAULT_R
 
 
 def lab_link_counts(links: DataFrame, nodes: DataFrame, rules: Rules = DEFAULT_RULES,
-                    bounded: bool = True, once: bool = False) -> DataFrame:
+                    bounded: bool = False, once: bool = False) -> DataFrame:
     """Per claim record, how many laboratory link rows it has (1 with ``once``).
 
     One row per record, so joining it to the claims never multiplies rows;

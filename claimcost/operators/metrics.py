@@ -137,17 +137,14 @@ def avg_bill_monthly_by_dimension(cube: DataFrame, as_of, dims=DIMENSIONS,
 
 def avg_bill_methods(cube: DataFrame, as_of, by: str = "service_type_id", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both methods side by side per report month and ``by`` value."""
-    m = rolling_measures(cube, as_of, (by,), METHODS, rules)
-    a = m.where(F.col("method") == "all").alias("a")
-    t = m.where(F.col("method") == "timely").alias("t")
-    cond = (F.col("a.report_month") == F.col("t.report_month")) & F.col(f"a.{by}").eqNullSafe(F.col(f"t.{by}"))
-    return a.join(t, cond, "left").select(
-        F.col("a.report_month").alias("report_month"), F.col(f"a.{by}").alias(by),
-        F.col("a.loss").alias("loss_all"), F.col("a.pairs").alias("pairs_all"),
-        F.col("a.avg_bill").alias("avg_bill_all"),
-        F.col("t.loss").alias("loss_timely"),
-        F.coalesce(F.col("t.pairs"), F.lit(0)).cast("long").alias("pairs_timely"),
-        F.col("t.avg_bill").alias("avg_bill_timely"))
+    def of(method: str, column: str) -> Column:
+        return F.max(F.when(F.col("method") == method, F.col(column)))  # one row per method
+
+    return rolling_measures(cube, as_of, (by,), METHODS, rules).groupBy("report_month", by).agg(
+        of("all", "loss").alias("loss_all"), of("all", "pairs").alias("pairs_all"),
+        of("all", "avg_bill").alias("avg_bill_all"), of("timely", "loss").alias("loss_timely"),
+        F.coalesce(of("timely", "pairs"), F.lit(0)).cast("long").alias("pairs_timely"),
+        of("timely", "avg_bill").alias("avg_bill_timely"))
 
 
 def avg_bill_by(cube: DataFrame, as_of, column: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
