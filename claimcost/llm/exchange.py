@@ -299,11 +299,12 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "open": pa.ListArray.from_arrays(offsets, pa.array(undecided[order]))})
 
 
-def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], shards: int) -> DataFrame:
+def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], shards: int,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Run ``ask`` on blocks of documents and return the matching places of each document."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in blocks(batches):
+        for rows in blocks(batches, block_bytes):
             block = Block(shards)
             ask(block, rows)
             yield block.batch()

@@ -34,6 +34,7 @@ from claimcost.llm.scratch import texts
 
 STRING, BUCKET = 50, 24
 CHARS_PER_SHARD = 8_000_000
+BLOCK_BYTES = 500_000  # a task needs some 200 times as much memory at most, with every string open
 RUN = STRING - BUCKET + 1  # a run has at most so many strings, so its ends overlap
 
 
@@ -144,9 +145,9 @@ _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256
 
 def _repeats(docs: DataFrame, shards: int) -> DataFrame:
     """The repeated places of each document."""
-    near = matched_places(docs, fill_buckets, shards).select("doc_id", F.col("start").alias("near"))
-    runs = matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards)
-    return matched_places(docs.join(runs.hint("shuffle_hash"), "doc_id"), refine_strings, shards).drop("open")
+    near = matched_places(docs, fill_buckets, shards, BLOCK_BYTES).select("doc_id", F.col("start").alias("near"))
+    runs = matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)
+    return matched_places(docs.join(runs.hint("shuffle_hash"), "doc_id"), refine_strings, shards, BLOCK_BYTES).drop("open")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
