@@ -1,10 +1,11 @@
 """Keep a stored cube current as claim rows arrive, month by month.
 
-The store holds two tables:
+The store holds three tables:
 
 * ``claims``: every claim row received, partitioned by service month and by
   ``batch`` (the id of the delivery it came in);
-* ``loss_cube``: the cube, partitioned by ``registry_month``.
+* ``loss_cube``: the cube, partitioned by ``registry_month``;
+* ``as_of``: the snapshot date that the cube was built for.
 
 Merging a batch writes its rows under its batch id, then recomputes the
 cube for exactly the service months that batch touches (months with an
@@ -18,6 +19,8 @@ replaced, since each partition is swapped in only when the job commits.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -48,6 +51,10 @@ class CubeStore:
     def cube_path(self) -> str:
         return f"{self.location}/loss_cube"
 
+    @property
+    def date_path(self) -> str:
+        return f"{self.location}/as_of"
+
     def _stored_claims(self) -> DataFrame:
         schema = StructType(schema_of("claim_records").fields + [
             StructField("registry_month", DateType()), StructField("batch", StringType())])
@@ -82,17 +89,41 @@ class CubeStore:
     def initialize(self, claims: DataFrame, batch_id: str = "initial") -> DataFrame:
         """Store ``claims`` as the only batch and the full cube built from them."""
         self._write_batch(claims, batch_id, replace_all=True)
+        self._store_date(None)
         store.write_table(self._build(self.claims()), self.cube_path, ("registry_month",))
+        self._store_date(self.as_of)
         return self.cube()
 
     def affected_months(self, batch: DataFrame) -> DataFrame:
         """Service months with an in-scope row in ``batch`` (bounded by the calendar)."""
         return scoped_claims(self.src, self.rules, claims=batch).select("registry_month").distinct()
 
-    def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Add a batch of claim rows and recompute the service months it touches."""
+    def add(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """Store a batch of claim rows; returns the service months it touches."""
         self._write_batch(batch, batch_id, replace_all=False)
-        months = self.affected_months(self.batch_rows(batch_id))
-        rebuilt = self._build(self.claims_in(months))
+        return self.affected_months(self.batch_rows(batch_id))
+
+    def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """Add a batch of claim rows and recompute the service months it touches.
+
+        Age bands depend on the snapshot date: where it differs from that of
+        the stored cube, every month is recomputed.
+        """
+        months = self.add(batch, batch_id)
+        same_date = self._stored_date() == self.as_of
+        if not same_date:
+            self._store_date(None)  # an interrupted rebuild is made good by the next merge, whatever its date
+        rebuilt = self._build(self.claims_in(months) if same_date else self.claims())
         store.write_table(rebuilt, self.cube_path, ("registry_month",), dynamic_partitions=True)
+        if not same_date:
+            self._store_date(self.as_of)
         return self.cube()
+
+    def _stored_date(self) -> dt.date | None:
+        """The snapshot date of the stored cube, None while it is not known to have one."""
+        if not store.is_complete(self.spark, self.date_path):
+            return None
+        return self.spark.read.schema("as_of date").parquet(self.date_path).first()["as_of"]
+
+    def _store_date(self, date: dt.date | None) -> None:
+        store.write_table(self.spark.range(1).select(F.lit(date).cast("date").alias("as_of")), self.date_path)

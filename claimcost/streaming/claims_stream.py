@@ -21,6 +21,8 @@ appends) whole months, so a restart neither loses nor double-counts rows.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,7 @@ class ClaimStreamMaintainer:
         self.spark = spark
         self.src = sources
         self.location = location.rstrip("/")
+        self.checkpoint = f"{self.location}/_checkpoint"
         self.as_of = as_of
         self.reports = tuple(reports)
         self.rules = rules
@@ -69,12 +72,24 @@ class ClaimStreamMaintainer:
     def path(self, report: str) -> str:
         return f"{self.location}/{report}"
 
+    def _delivery(self, batch_id: int) -> str:
+        """Id of a micro-batch among those of all streams that ever fed this store.
+
+        Batch numbers start again with every new checkpoint, so the id that
+        Spark gives the stream in its checkpoint goes with them.
+        """
+        stream = json.loads(self.spark.read.text(f"{self.checkpoint}/metadata").first()["value"])["id"]
+        return f"{stream}-{batch_id:012d}"
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch_key = f"{batch_id:012d}"
-        cube = self.cubes.merge(batch, batch_key)
-        months = self.cubes.affected_months(self.cubes.batch_rows(batch_key))
+        batch_key = self._delivery(batch_id)
+        if self.reports == ("monthly_totals",):  # needs no cube
+            months = self.cubes.add(batch, batch_key)
+        else:
+            cube = self.cubes.merge(batch, batch_key)
+            months = self.cubes.affected_months(self.cubes.batch_rows(batch_key))
         if "monthly_totals" in self.reports:
             scoped = scoped_claims(self.src, self.rules, claims=self.cubes.claims_in(months))
             store.write_table(monthly_claim_totals(scoped), self.path("monthly_totals"), ("registry_month",),
@@ -106,8 +121,8 @@ class ClaimStreamMaintainer:
 
     def run(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops once the current files are processed."""
-        writer = (stream.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", checkpoint or f"{self.location}/_checkpoint"))
+        self.checkpoint = checkpoint or self.checkpoint
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
