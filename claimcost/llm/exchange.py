@@ -143,7 +143,9 @@ class Block:
 
     def _settle(self, question: int, places: Places) -> None:
         if len(places.key):
-            self.rows.append((question + SETTLED, int(places.start[0]) % self.shards, None, None,
+            # Any shard will do; the first document of a block spreads them evenly.
+            shard = int(spread(places.doc[:1].astype(np.uint64))[0] % np.uint64(self.shards))
+            self.rows.append((question + SETTLED, shard, None, None,
                               *(_packed(column) for column in places[2:])))
 
     def shared(self, places: Places, probes: np.ndarray) -> None:
