@@ -87,19 +87,28 @@ def measured(docs: DataFrame) -> DataFrame:
 def allowed_above(n: Column, share: float, error: Column) -> Column:
     """How many of ``n`` good documents may lie above a cutoff, or -1 for none.
 
-    The largest k with P(Binomial(n, share) <= k) <= error.  Terms are summed
-    in order; beyond the mean the sum has passed any error below one half.
+    The largest k with P(Binomial(n, share) <= k) <= error.  Terms are taken
+    relative to the first one within twelve deviations of the mean, so that no
+    ``n`` is too large for them; those further away add less than 1e-30.
     """
-    odds = share / (1 - share)
-    first = F.exp(n * F.log(F.lit(1 - share)))
-    start = F.struct(first.alias("term"), first.alias("total"), F.lit(-1).alias("k"))
+    odds, deviation = share / (1 - share), F.sqrt(n * share * (1 - share))
+    first = F.greatest(F.lit(0), F.floor(n * share - 12 * deviation)).cast("long")
+    last = F.least(n, F.ceil(n * share + 12 * deviation + 50)).cast("long")
+    places = F.sequence(first, last)
+
+    def after(term: Column, i: Column) -> Column:
+        return term * (n - i) / (i + 1) * odds
+
+    total = F.aggregate(places, F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total")), lambda state, i: F.struct(
+        after(state["term"], i).alias("term"), (state["total"] + state["term"]).alias("total")), lambda state: state["total"])
+    start = F.struct(F.lit(1.0).alias("term"), (error * total).alias("room"), (first - 1).alias("k"))
 
     def step(state: Column, i: Column) -> Column:
-        term = state["term"] * (n - i) / (i + 1) * odds
-        return F.struct(term.alias("term"), (state["total"] + term).alias("total"),
-                        F.when(state["total"] <= error, i.cast("int")).otherwise(state["k"]).alias("k"))
+        room = state["room"] - state["term"]
+        return F.struct(after(state["term"], i).alias("term"), room.alias("room"),
+                        F.when(room >= 0, i).otherwise(state["k"]).alias("k"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.ceil(n * share).cast("int")), start, step, lambda state: state["k"])
+    return F.aggregate(places, start, step, lambda state: state["k"].cast("int"))
 
 
 def fitted_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: float, error: float) -> DataFrame:

@@ -29,6 +29,16 @@ def test_binomial_bound(spark):
         assert (got < 0 or tail(got) <= error) and tail(got + 1) > error
 
 
+def test_binomial_bound_of_large_strata(spark):
+    share, error = 0.004, 0.0025
+    for n in (200_000, 3_000_000):
+        got = spark.range(1).select(quality_rules.allowed_above(F.lit(n), share, F.lit(error))).first()[0]
+        term = lambda k: math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                                  + k * math.log(share) + (n - k) * math.log1p(-share))
+        below = math.fsum(map(term, range(got + 1)))
+        assert below <= error < below + term(got + 1)
+
+
 def made(spark, count=900):
     """Two invented languages; every tenth document is full of signs and labelled as bad."""
     draw = random.Random(1)
