@@ -40,12 +40,20 @@ class Rule:
         return f"{self.kind}/{self.version}"
 
 
+# A private key from its first line to its last.  Where the last line is missing, the key ends with
+# its base64 lines.  Possessive repetition keeps long texts from exhausting the stack.
+_KEY_HEADERS = r"(?:\s*+[A-Z][A-Za-z]*+-[A-Za-z-]++: [^\r\n\\]*+)*+"
+_KEY_LINES = (r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{20,}+"
+              r"|[ \t]*+(?:\r?\n|\\n)[ \t]*+[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\\\"']|\z)))*+")
+_PRIVATE_KEY = (r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END \1-----"
+                rf"|{_KEY_HEADERS}{_KEY_LINES})")
+
 # The first three are the base rules, in the order in which equal starts are listed.
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, version=2),
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPAN = "struct<start:int,kind_order:int,kind:string,end:int>"
