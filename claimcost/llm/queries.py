@@ -29,8 +29,9 @@ def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packing.packed_sequences(_table(spark, source_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    """All documents packed into sequences of 2048 tokens, as places and digests of their pieces."""
+    return packing.piece_digests(packing.packed_sequences(_table(spark, source_dir, "documents"),
+                                                          vocabulary("byte_bpe_50k.tiktoken")))
 
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

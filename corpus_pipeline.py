@@ -36,7 +36,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
+    """Sequences of 2048 token ids, with the place of every piece of every document."""
     return packing.packed_sequences(docs, vocabulary("byte_bpe_50k.tiktoken"))
 
 

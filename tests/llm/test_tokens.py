@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimcost.llm import byte_pairs, packing
+from claimcost.llm.scratch import stored
 from tests.llm.texts import documents, frame
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -34,7 +36,8 @@ def test_digests(spark):
 def test_every_piece_is_packed_once(spark):
     rows = documents()
     docs = frame(spark, rows)
-    pieces = packing.packed_sequences(docs, RANKS, capacity=256).toPandas().sort_values(["sequence_id", "offset"])
+    sequences = stored(packing.packed_sequences(docs, RANKS, capacity=256), "sequences")
+    pieces = packing.piece_digests(sequences).toPandas().sort_values(["sequence_id", "offset"])
     ends = pieces.groupby("sequence_id")["length"].cumsum()
     assert (pieces["offset"] == ends - pieces["length"]).all() and ends.max() <= 256
     lengths = pieces.groupby("doc_id")["length"].sum()
@@ -42,3 +45,12 @@ def test_every_piece_is_packed_once(spark):
         assert lengths[doc_id] == len(TOKENIZER.encode_ordinary(text or "")) + 1
     assert pieces["sequence_id"].nunique() <= len(packing.best_fit(pieces["length"].to_numpy(), 256))
     assert packing.packed_sequences(docs.limit(0), RANKS).count() == 0
+    # The sequences hold every document's ids.
+    ids = {row["sequence_id"]: row["ids"] for row in sequences.collect()}
+    found = {}
+    for row in pieces.sort_values(["doc_id", "start"]).itertuples():
+        own = ids[row.sequence_id][row.offset:row.offset + row.length]
+        assert zlib.crc32(np.array(own, "<u4").tobytes()) == row.ids_crc32
+        found.setdefault(row.doc_id, []).extend(own)
+    for doc_id, text in zip(rows["doc_id"], rows["text"]):
+        assert found[doc_id] == [*TOKENIZER.encode_ordinary(text or ""), packing.SEPARATOR_ID]
