@@ -6,11 +6,15 @@ trusted text; counts of sequences, of their contexts and of what continues
 them are grouped and joined as tables, sharded by sequence.  The alphabet is
 fixed, so the finished model is a table of fixed size (48**4 numbers), which
 every task looks sequences up in.  A document is rejected if its perplexity
-lies outside the quantiles that trusted documents of its language have.
+lies outside the quantiles that trusted documents of its language have.  A
+language with too few of them for such quantiles gets wider limits: the spread
+usual in all languages, on either side of its own median.  With fewer than 30
+nothing but empty texts is rejected: the model has learned from these few
+documents themselves, so they look more usual than others of their language.
 
 Defined results: a NULL or empty text has no perplexity and is rejected; a
 language (or NULL) without trusted documents is compared with those of all
-languages; without any trusted text nothing is rejected but empty texts;
+languages; with hardly any trusted text nothing is rejected but empty texts;
 repeated rows are judged alike.
 """
 
@@ -28,6 +32,7 @@ from claimcost.llm.exchange import blocks
 from claimcost.llm.scratch import stored, texts
 
 ORDER, ALPHABET = 4, 48
+MIN_TRUSTED = 30  # with fewer trusted documents, nothing is known about what is usual in a language
 
 
 def _symbols() -> np.ndarray:
@@ -125,11 +130,20 @@ def judged_documents(docs: DataFrame, labels: DataFrame, tail: float = 0.002) ->
     scores = stored(perplexities(docs, trained(trusted)), "perplexities")
     known = scores.join(good, "doc_id").filter("perplexity is not null")
     limits = lambda: (F.percentile_approx("perplexity", tail, 10_000).alias("low"),
-                      F.percentile_approx("perplexity", 1 - tail, 10_000).alias("high"))
-    by_language = known.groupBy(F.col("lang").alias("of")).agg(*limits())
-    of_all = known.agg(*[x.alias(f"any_{n}") for n, x in zip(("low", "high"), limits())])
-    judged = (scores.join(F.broadcast(of_all), F.lit(True), "left")  # one row
+                      F.percentile_approx("perplexity", 1 - tail, 10_000).alias("high"), F.count(F.lit(1)).alias("n"))
+    by_language = known.groupBy(F.col("lang").alias("of")).agg(*limits(), F.percentile_approx("perplexity", 0.5).alias("middle"))
+    # How far documents lie apart within a language, learned from all languages together.
+    relative = known.join(by_language.filter(F.col("n") >= MIN_TRUSTED), F.col("lang").eqNullSafe(F.col("of"))).select(
+        (F.col("perplexity") / F.col("middle")).alias("perplexity"))
+    spread = relative.agg(*limits()).select((F.col("high") / F.col("low")).alias("spread"))
+    of_all = known.agg(*[x.alias(f"any_{name}") for name, x in zip(("low", "high", "n"), limits())])
+    judged = (scores.join(F.broadcast(of_all.join(spread, F.lit(True))), F.lit(True), "left")  # one row
               .join(by_language, F.col("lang").eqNullSafe(F.col("of")), "left"))
-    inside = F.col("perplexity").between(F.coalesce("low", "any_low"), F.coalesce("high", "any_high"))
+    few = lambda n: F.col(n) * tail < 1  # the wanted share of them is less than one document
+    any_low = F.when(few("any_n"), F.col("any_low") / F.col("spread")).otherwise(F.col("any_low"))
+    any_high = F.when(few("any_n"), F.col("any_high") * F.col("spread")).otherwise(F.col("any_high"))
+    low = F.when(few("n"), F.col("middle") / F.col("spread")).otherwise(F.coalesce("low", any_low))
+    high = F.when(few("n"), F.col("middle") * F.col("spread")).otherwise(F.coalesce("high", any_high))
+    inside = F.when(F.coalesce("n", F.lit(MIN_TRUSTED)) >= MIN_TRUSTED, F.col("perplexity").between(low, high))
     return judged.select("doc_id", "lang", "perplexity",
                          (F.col("perplexity").isNotNull() & F.coalesce(inside, F.lit(True))).alias("kept"))

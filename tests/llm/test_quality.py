@@ -64,6 +64,15 @@ def test_fitted_rules_and_perplexity_separate_good_from_bad(spark):
     assert quality_rules.judged_documents(odd.limit(0), labels).count() == 0
 
 
+def test_perplexity_keeps_clean_documents_of_a_rare_language(spark):
+    docs, draw = made(spark), random.Random(2)
+    rare = [(10_000 + i, " ".join("".join(draw.choices(["pa", "nok", "ivi", "du"], k=draw.randint(1, 4))) for _ in range(40)),
+             "cc", 1) for i in range(30)]
+    labels = docs.selectExpr("doc_id", "quality", "0 as toxic").union(spark.createDataFrame([(10_000, 1, 0)], "a long, b int, c int"))
+    judged = perplexity.judged_documents(docs.union(spark.createDataFrame(rare, docs.schema)), labels)
+    assert judged.filter("lang = 'cc' and kept").count() == 30
+
+
 def test_language_labels(spark):
     docs = made(spark)
     out = language.predictions(docs).join(docs, "doc_id").filter("held_out").toPandas()
