@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding with a local rank file.
 
 Texts are encoded inside Spark tasks with tiktoken.  A long text is first cut
-at safe boundaries, so that no single call works on a huge string: the split
-pattern always starts a new match at a space between two word characters, so
-encoding the parts one by one gives the ids of the whole text.
+at safe boundaries: the split pattern always starts a new match at a space
+between two word characters, so encoding the parts one by one gives the ids of
+the whole text.  A very long run of white space, which the pattern's look-ahead
+can't get through, is taken out and encoded as the single match that it is.
 
 Defined results: a NULL or empty text has no tokens; repeated rows are encoded
-alike; a text without any safe boundary is encoded in one call.
+alike; a stretch of text without any safe boundary is encoded in one call.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from claimcost.llm.scratch import texts
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PART_CHARS = 50_000
 _SAFE = re.compile(r"(?<=\w) (?=\w)")
+# Long runs of what the split pattern takes for white space.
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def rank_lines(path: str) -> bytes:
@@ -53,11 +56,21 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def _encode_prose(tokenizer: tiktoken.Encoding, text: str, size: int) -> list[np.ndarray]:
+    return [np.array(tokenizer.encode_ordinary(part), np.uint32) for part in parts(text, size)]
+
+
 def encode(tokenizer: tiktoken.Encoding, text: str, size: int = PART_CHARS) -> np.ndarray:
     """The ids of a whole text as unsigned 32-bit integers."""
     if len(text) <= size:
-        return tokenizer.encode_to_numpy(text, disallowed_special=())
-    return np.concatenate([tokenizer.encode_to_numpy(part, disallowed_special=()) for part in parts(text, size)])
+        return np.array(tokenizer.encode_ordinary(text), np.uint32)
+    ids, start = [], 0
+    for run in _BLANKS.finditer(text):
+        ids += _encode_prose(tokenizer, text[start:run.start()], size)
+        # The last blank before a word belongs to the word's match.
+        start = run.end() - (run.end() < len(text))
+        ids.append(np.array(tokenizer._encode_single_piece(text[run.start():start]), np.uint32))
+    return np.concatenate(ids + _encode_prose(tokenizer, text[start:], size))
 
 
 def decode(tokenizer: tiktoken.Encoding, ids: np.ndarray) -> bytes:

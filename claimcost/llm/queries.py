@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcost.llm import (byte_pairs, embeddings, language, packing, perplexity, quality_rules, secrets, simhash,
+from claimcost.llm import (alignment, byte_pairs, embeddings, language, packing, perplexity, quality_rules, secrets, simhash,
                            substring_dedup, suffix_dedup)
 
 
@@ -40,6 +40,12 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
                                          vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of two tokenizers aligned in every document, and how usual their links are."""
+    return alignment.link_statistics(_table(spark, source_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"),
+                                     vocabulary("piece_bpe_32k.model"))
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     return quality_rules.judged_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))

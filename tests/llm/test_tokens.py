@@ -24,6 +24,14 @@ def test_parts_encode_like_the_whole(text, size):
     assert byte_pairs.decode(TOKENIZER, ids) == text.encode()
 
 
+def test_long_white_space():
+    for run in (" ", "\n", "\r\n", "\u3000 "):
+        for text in (f"a{run * 20_000}b c", run * 20_000, f"{run * 20_000}- x{run * 20_000}"):
+            assert byte_pairs.encode(TOKENIZER, text).tolist() == TOKENIZER.encode_ordinary(text)
+        text = "word " * 20_000 + run * 3_000_000 + "end"
+        assert byte_pairs.decode(TOKENIZER, byte_pairs.encode(TOKENIZER, text)) == text.encode()
+
+
 def test_digests(spark):
     rows = documents()
     found = {r[0]: r for r in byte_pairs.round_trip_digests(frame(spark, rows), RANKS).collect()}
