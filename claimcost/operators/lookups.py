@@ -66,6 +66,12 @@ def _group_tiers(groups: DataFrame, clusters: DataFrame, bounded: bool) -> DataF
                     cluster_tier(clusters["clinic_cluster_crm_title"]).alias("tier")))
 
 
+def known_tiers(groups: DataFrame, clusters: DataFrame, bounded: bool = False) -> DataFrame:
+    """The tiers that clusters give each clinic, without any default."""
+    return (_group_tiers(groups, clusters, bounded).where(F.col("tier").isNotNull())
+            .select("clinic_legal_id", "tier").distinct())
+
+
 def pricelist_price_tiers(groups: DataFrame, clusters: DataFrame, rules: Rules = DEFAULT_RULES,
                           bounded: bool = False) -> DataFrame:
     """Tier per (clinic, pricelist) for the chains priced per pricelist."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules
 from claimcost.functions.dates import age_band, first_of_month, lit_date, months_between_starts
+from claimcost.functions.tiers import PRICE_TIERS
 from claimcost.operators import lookups as L
 from claimcost.operators.joins import left_join_spread_nulls, lookup
 from claimcost.sources.tables import LOOKUP_KEYS, Sources
@@ -204,3 +205,74 @@ def age_band_changes(patients: DataFrame, before: dt.date, after: dt.date, rules
     b1 = age_band(F.col("birth_date"), after, rules.age_bounds)
     return patients.select(F.col("id").alias("patient_id"), b0.alias("band_before"), b1.alias("band_after")) \
         .where(F.col("band_before") != F.col("band_after"))
+
+
+def excluded_claims(src: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Claim rows outside the reports, each with every test it fails.
+
+    ``spelling_only`` marks rows that would pass if upper case and outer
+    blanks of the accounting and contract type were ignored.
+    """
+    registries = src.table("registry_batches").select(F.col("id").alias("registry_id"), F.lit(True).alias("_registry"))
+    holdings = L.eligible_holdings(src.table("holding_profiles")).select(
+        F.col("id").alias("holding_id"), F.lit(True).alias("_holding"))
+    claims = src.table("claim_records").select("registry_record_id", "registry_record_date", "registry_id", "holding_id",
+                                               "accounting_type", "contract_type", F.col(PRICE).alias("loss"))
+    rows = (claims.join(lookup(holdings, src.bounded("holding_profiles", limit=rules.max_broadcast_bytes)), "holding_id", "left")
+            .join(registries, "registry_id", "left"))
+
+    def passed(condition: F.Column) -> F.Column:
+        return F.coalesce(condition, F.lit(False))
+
+    def plain(column: str) -> F.Column:
+        return F.lower(F.trim(F.col(column)))
+
+    elsewhere = {"date": passed(F.col("registry_record_date") >= lit_date(rules.scope_start)),
+                 "registry": F.col("_registry").isNotNull(), "holding": F.col("_holding").isNotNull()}
+    tests = {"date": elsewhere["date"], "accounting": passed(F.col("accounting_type").isin(*rules.accounting_types)),
+             "contract": passed(F.col("contract_type").isin(*rules.contract_types)),
+             "registry": elsewhere["registry"], "holding": elsewhere["holding"]}
+    respelled = passed(plain("accounting_type").isin(*rules.accounting_types)) & passed(
+        plain("contract_type").isin(*rules.contract_types))
+    reasons = F.concat_ws(",", *[F.when(~test, F.lit(name)) for name, test in tests.items()])
+    return (rows.select("registry_record_id", "registry_record_date", "holding_id", "loss", reasons.alias("reasons"),
+                        reduce(lambda a, b: a & b, elsewhere.values(), respelled).alias("spelling_only"))
+            .where(F.col("reasons") != ""))
+
+
+def unmapped_clinic_tiers(scoped: DataFrame, groups: DataFrame, clusters: DataFrame, rules: Rules = DEFAULT_RULES,
+                          bounded: bool = False) -> DataFrame:
+    """Which tier's price level each clinic without a known price tier is nearest to.
+
+    Clinics of exactly one known tier set its mean price per service type.  A
+    clinic's cost is compared with what its rows would cost at each level.
+    Everything after the first grouping works on a row per clinic and service
+    type.
+    """
+    others = ~F.col("clinic_legal_id").isin(*rules.pricelist_priced_clinics)
+    known = (L.known_tiers(groups.where(others), clusters, bounded).groupBy("clinic_legal_id")
+             .agg(F.count(F.lit(1)).alias("tiers"), F.max("tier").alias("tier")))
+    sums = (scoped.where(others & F.col(PRICE).isNotNull()).groupBy("clinic_legal_id", "service_type_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(PRICE).alias("loss")).join(known, "clinic_legal_id", "left"))
+    names = [tier for tier, _ in PRICE_TIERS]
+
+    def level(tier: str) -> F.Column:
+        own = (F.col("tiers") == 1) & (F.col("tier") == tier)
+        return F.try_divide(F.sum(F.when(own, F.col("loss"))).cast("double"), F.sum(F.when(own, F.col("n"))))
+
+    levels = sums.groupBy(F.col("service_type_id").alias("_type")).agg(*[level(t).alias(f"level_{t}") for t in names]) \
+        .dropna(subset=[f"level_{t}" for t in names])
+    rows = sums.where(F.col("tiers").isNull()).join(levels, F.col("service_type_id").eqNullSafe(F.col("_type")))
+
+    def ratio_to(tier: str) -> F.Column:
+        at_level = F.sum(F.col(f"level_{tier}") * F.col("n"))
+        return F.try_divide(F.sum("loss").cast("double"), at_level)
+
+    out = rows.groupBy("clinic_legal_id").agg(
+        F.sum("n").cast("long").alias("claim_rows"), F.sum("loss").cast("decimal(38,2)").alias("loss"),
+        *[ratio_to(t).alias(f"ratio_{t}") for t in names])
+    # Of equally near tiers the first in order wins.
+    distances = F.array_compact(F.array(*[F.when(F.col(f"ratio_{t}") > 0, F.struct(
+        F.abs(F.log(f"ratio_{t}")).alias("distance"), F.lit(i).alias("order"), F.lit(t).alias("tier")))
+        for i, t in enumerate(names)]))
+    return out.withColumn("nearest_tier", F.array_min(distances)["tier"])

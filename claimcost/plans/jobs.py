@@ -19,6 +19,7 @@ from claimcost.operators import development as D
 from claimcost.operators import lookups as L
 from claimcost.operators import metrics as M
 from claimcost.operators import quality as Q
+from claimcost.operators import settlement as S
 from claimcost.operators.claims import enriched_claims, scoped_claims
 from claimcost.operators.cube import loss_cube as build_cube
 from claimcost.operators.forecast import base_totals, plan_base_rows, plan_name, plan_order, remaining_actuals
@@ -316,6 +317,17 @@ def plan_backtest(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, sto
     return D.plan_backtest(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
+def ultimate_loss_by_month(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Projected final cost of every service month, so that recent months compare with old ones."""
+    return S.ultimate_loss(S.registry_month_sums(Sources(spark, source_dir), rules), as_of, rules)
+
+
+def late_cost_to_come(spark: SparkSession, source_dir: str, cutoff="2023-01-15", rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cost waiting in open registries at ``cutoff``, the late part expected of it, and what became of it."""
+    return S.late_cost_to_come(S.registry_month_sums(Sources(spark, source_dir), rules), cutoff, rules)
+
+
 # -- data quality -----------------------------------------------------------------
 
 def lookup_coverage_report(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -362,6 +374,18 @@ def duplicate_claim_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.duplicate_claims(Sources(spark, source_dir).table("claim_records"))
 
 
+def excluded_claims(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every claim row that the reports leave out, with all reasons."""
+    return Q.excluded_claims(Sources(spark, source_dir), rules)
+
+
+def unmapped_clinic_tiers(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Price level of the clinics that count as economy only because their tier is unknown."""
+    src = Sources(spark, source_dir)
+    return Q.unmapped_clinic_tiers(scoped_claims(src, rules), src.table("pricelist_groups"), src.table("group_clusters"), rules,
+                                   src.bounded("pricelist_groups", "group_clusters", limit=rules.max_broadcast_bytes))
+
+
 # -- learned models ---------------------------------------------------------------
 
 def learned_avg_bill_forecast(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE,
