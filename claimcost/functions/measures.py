@@ -29,11 +29,3 @@ def current_month_key(patient: Column, clinic: Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as DOUBLE; NULL when either is NULL or ``den`` is 0."""
     return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))
-
-
-def exact_sum(c: Column, precision: int = 38, scale: int = 2) -> Column:
-    return F.sum(c).cast(f"decimal({precision},{scale})")
-
-
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))

@@ -9,10 +9,12 @@ Computed straight from the cube, without repeating rows twelve times:
 
 * loss: monthly sums (a small table) expanded over the twelve report months
   each month feeds;
-* pairs: one row per (slice, pair) holding the set of service months the
-  pair appears in (bounded by the calendar, not by the data), turned into
-  the set of report months whose window covers one of them; each covered
-  month counts the pair once.
+* pairs: one row per (slice, pair) with the service months it appears in as
+  bits of one number for each method; a pair counts for a report month if its
+  number shares a bit with that month's window.
+
+Slices by several dimensions are taken from rows that are already dealt out by
+pair, so the cube moves once, whatever the number of dimensions.
 
 Late claims are either included (method ``all``) or cut off (``timely``:
 finalized no later than the month after service).
@@ -20,11 +22,14 @@ finalized no later than the month after service).
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcost.config import DEFAULT_RULES, Rules, add_months
-from claimcost.functions.dates import lit_date, month_sequence
+from claimcost.functions.dates import lit_date, month_sequence, months_between_starts
 from claimcost.functions.measures import current_month_key, ratio
 from claimcost.operators.cube import is_timely
 from claimcost.operators.rolling import report_window
@@ -55,43 +60,71 @@ def dimension_slices(df: DataFrame, dims=DIMENSIONS) -> DataFrame:
         .drop("_slice")
 
 
-def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rules = DEFAULT_RULES,
-                     last: Column | None = None) -> DataFrame:
-    """Per method, ``by`` slice and report month: rolling loss and distinct pairs.
+# Months in one 64-bit number; a longer history takes several.
+MONTHS_PER_WORD = 60
+
+
+def _month_bits(first: dt.date, count: int) -> list[Column]:
+    """``registry_month`` as a bit in one of the numbers that hold ``count`` months from ``first`` on."""
+    place = months_between_starts(F.col("registry_month"), lit_date(first))
+    one = F.lit(1).cast("long")
+    return [F.when(place.between(start, start + MONTHS_PER_WORD - 1), F.call_function("shiftleft", one, place - start))
+            .otherwise(F.lit(0).cast("long")) for start in range(0, count, MONTHS_PER_WORD)]
 
-    ``last`` may be a column giving a per-row last report month (used for
-    vintages); by default it is the month before ``as_of``.
+
+def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rules = DEFAULT_RULES, dims=()) -> DataFrame:
+    """Per method, slice and report month: rolling loss and distinct pairs.
+
+    Slices are the values of the ``by`` columns or, with ``dims``, those of
+    each of these columns in turn, as ``dimension`` and ``dimension_value``.
     """
-    first, last_month = report_window(as_of, rules)
-    months = rules.window_months
-    last_col = lit_date(last_month) if last is None else last
-    lo = lit_date(add_months(first, -(months - 1)))
-    rows = cube.where((F.col("registry_month") >= lo) & (F.col("registry_month") <= last_col))
-    rows = _stack_methods(rows, methods, rules)
-    by = list(by)
-    extra = [] if last is None else ["_last"]
-    if last is not None:
-        rows = rows.withColumn("_last", last_col)
-        last_col = F.col("_last")
-
-    def covered(m: Column) -> Column:
-        return month_sequence(F.greatest(m, lit_date(first)), F.least(F.add_months(m, months - 1), last_col))
-
-    keys = ["method", *by, *extra, "report_month"]
+    first, last = report_window(as_of, rules)
+    n = rules.window_months
+    start = add_months(first, -(n - 1))
+    reports = [add_months(first, i) for i in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+    rows = cube.where((F.col("registry_month") >= lit_date(start)) & (F.col("registry_month") <= lit_date(last)))
+    own = {m: _timely_flag(rules) if m == "timely" else F.lit(True) for m in methods}
+    pair = ["patient_id", "clinic_legal_id"]
+    grain, by = list(dims or by), ["dimension", "dimension_value"] if dims else list(by)
+
+    # Pairs: which months each one has, then in which windows it counts.
+    bits = _month_bits(start, len(reports) + n - 1)
+    words = {(m, i): F.bit_or(F.when(own[m], bit).otherwise(F.lit(0).cast("long"))).alias(f"_{m}_{i}")
+             for m in methods for i, bit in enumerate(bits)}
+    placed = rows.select(*dict.fromkeys([*grain, *pair, "registry_month", "registry_finalized_date"]))
+    if dims:
+        placed = placed.repartition(*pair)
+    months = placed.groupBy(*dict.fromkeys([*grain, *pair])).agg(*words.values())
+    if dims:
+        months = dimension_slices(months, dims).groupBy(*by, *pair).agg(
+            *[F.bit_or(f"_{m}_{i}").alias(f"_{m}_{i}") for m, i in words])
+
+    def seen(method: str, report: int) -> Column:
+        window = ((1 << n) - 1) << report
+        parts = [window >> (i * MONTHS_PER_WORD) & ((1 << MONTHS_PER_WORD) - 1) for i in range(len(bits))]
+        return reduce(lambda a, b: a | b, [F.col(f"_{method}_{i}").bitwiseAND(F.lit(part).cast("long")) != 0
+                                           for i, part in enumerate(parts) if part])
+
+    counts = months.groupBy(*by).agg(*[F.count(F.when(seen(m, r), 1)).alias(f"_{m}_{r}") for m in methods for r in range(len(reports))])
+    pairs = counts.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("method"), lit_date(month).alias("report_month"), F.col(f"_{m}_{r}").alias("n"))
+        for m in methods for r, month in enumerate(reports)])).alias("_c")).select(
+        "_c.method", *by, "_c.report_month", F.lit(None).cast("decimal(38,2)").alias("loss"), "_c.n").where(F.col("n") > 0)
+
     # Loss: monthly sums spread over the report months each month feeds.
-    loss = (rows.groupBy("method", *by, *extra, "registry_month").agg(F.sum("loss").alias("loss"))
-            .select(*[c for c in keys if c != "report_month"],
-                    F.explode(covered(F.col("registry_month"))).alias("report_month"),
-                    F.col("loss").cast("decimal(38,2)").alias("loss"), F.lit(0).cast("long").alias("n")))
-    # Pairs: one row per pair and covered report month.
-    per_pair = rows.groupBy("method", *by, *extra, "patient_id", "clinic_legal_id").agg(
-        F.collect_set("registry_month").alias("_months"))
-    report_months = F.array_distinct(F.flatten(F.transform(F.col("_months"), covered)))
-    pairs = per_pair.select(*[c for c in keys if c != "report_month"],
-                            F.explode(report_months).alias("report_month"),
-                            F.lit(None).cast("decimal(38,2)").alias("loss"), F.lit(1).cast("long").alias("n"))
+    sums = rows.groupBy(*grain, "registry_month").agg(*[F.struct(
+        F.lit(m).alias("method"), F.sum(F.when(own[m], F.col("loss"))).alias("loss"), F.count(F.when(own[m], 1)).alias("rows"))
+        .alias(f"_{m}") for m in methods])
+    if dims:
+        sums = dimension_slices(sums, dims)
+    month = F.col("registry_month")
+    loss = (sums.select(*by, "registry_month", F.explode(F.array(*[f"_{m}" for m in methods])).alias("_m"))
+            .where(F.col("_m.rows") > 0)
+            .select("_m.method", *by, F.explode(month_sequence(F.greatest(month, lit_date(first)), F.least(
+                F.add_months(month, n - 1), lit_date(last)))).alias("report_month"),
+                F.col("_m.loss").cast("decimal(38,2)").alias("loss"), F.lit(0).cast("long").alias("n")))
     # One aggregation over both (no join): partial sums combine before the shuffle.
-    out = loss.unionByName(pairs).groupBy(*keys).agg(
+    out = loss.unionByName(pairs).groupBy("method", *by, "report_month").agg(
         F.sum("loss").cast("decimal(38,2)").alias("loss"), F.sum("n").cast("long").alias("pairs"))
     return out.withColumn("avg_bill", ratio(F.col("loss"), F.col("pairs")))
 
@@ -123,8 +156,7 @@ def avg_bill_monthly(cube: DataFrame, as_of, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def avg_bill_by_dimension(cube: DataFrame, as_of, dims=DIMENSIONS, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    sliced = dimension_slices(cube, dims)
-    return rolling_measures(sliced, as_of, ("dimension", "dimension_value"), METHODS, rules).select(
+    return rolling_measures(cube, as_of, (), METHODS, rules, dims).select(
         "method", "report_month", "dimension", "dimension_value", "loss", "pairs", "avg_bill")
 
 
@@ -199,3 +231,35 @@ def forecast_by_dimension(plans: DataFrame, dims=PLAN_DIMENSIONS) -> DataFrame:
     sliced = dimension_slices(plans, dims)
     return forecast_avg_bill(sliced, ("plan", "dimension", "dimension_value")).select(
         "plan", "report_month", "dimension", "dimension_value", "forecast_loss", "forecast_pairs", "avg_bill")
+
+
+def change_drivers(cube: DataFrame, as_of, dims=DIMENSIONS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The yearly change of the timely average bill, split by slice into a use and a price effect.
+
+    The use effect is a slice's change in share of pairs at its mean bill, the
+    price effect its change in bill at its mean share.  Over the slices of a
+    dimension they add up to the change in the average bill.
+    """
+    months = 12
+    whole = rolling_measures(cube, as_of, (), ("timely",), rules).select("report_month", F.col("pairs").alias("all"))
+    slices = rolling_measures(cube, as_of, (), ("timely",), rules, dims).join(whole, "report_month").select(
+        "report_month", "dimension", "dimension_value", "pairs", (F.col("pairs") / F.col("all")).alias("share"),
+        (F.coalesce(F.col("loss"), F.lit(0)).cast("double") / F.col("pairs")).alias("bill"))
+    figures = F.struct("pairs", "share", "bill")
+    # Every slice is "now" in its own month and "before" a year later; a grouping brings both together.
+    nothing = F.lit(None).cast("struct<pairs:bigint,share:double,bill:double>")
+    turns = slices.select("dimension", "dimension_value", F.explode(F.array(
+        F.struct("report_month", figures.alias("now"), nothing.alias("before")),
+        F.struct(F.add_months("report_month", months).alias("report_month"), nothing.alias("now"), figures.alias("before")))).alias("t"))
+    both = turns.groupBy("t.report_month", "dimension", "dimension_value").agg(F.max("t.now").alias("now"), F.max("t.before").alias("before"))
+    compared = whole.select("report_month").join(whole.select(F.add_months("report_month", months).alias("report_month")), "report_month")
+
+    def share(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}.share"), F.lit(0.0))
+
+    now, before = F.coalesce("now.bill", "before.bill"), F.coalesce("before.bill", "now.bill")
+    return both.join(F.broadcast(compared), "report_month").select(
+        "report_month", "dimension", "dimension_value", F.coalesce("before.pairs", F.lit(0)).cast("long").alias("pairs_before"),
+        F.coalesce("now.pairs", F.lit(0)).cast("long").alias("pairs_now"),
+        ((share("now") - share("before")) * (now + before) / 2).alias("use_effect"),
+        ((now - before) * (share("now") + share("before")) / 2).alias("price_effect"))

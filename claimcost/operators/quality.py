@@ -276,3 +276,25 @@ def unmapped_clinic_tiers(scoped: DataFrame, groups: DataFrame, clusters: DataFr
         F.abs(F.log(f"ratio_{t}")).alias("distance"), F.lit(i).alias("order"), F.lit(t).alias("tier")))
         for i, t in enumerate(names)]))
     return out.withColumn("nearest_tier", F.array_min(distances)["tier"])
+
+
+def partition_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per service month, rows and cost of a stored cube against a rebuilt one, and the rows that only one of them has.
+
+    Both are added up in one grouping over all columns, so a month whose
+    counts and sums agree still shows rows that differ.
+    """
+    both = (stored.withColumn("_stored", F.lit(1)).withColumn("_rebuilt", F.lit(0))
+            .unionByName(rebuilt.withColumn("_stored", F.lit(0)).withColumn("_rebuilt", F.lit(1))))
+    rows = both.groupBy(*stored.columns).agg(F.sum("_stored").alias("s"), F.sum("_rebuilt").alias("r"))
+
+    def total(column: F.Column) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    out = rows.groupBy("registry_month").agg(
+        total(F.col("s")).alias("stored_rows"), total(F.col("r")).alias("rebuilt_rows"),
+        total(F.col("loss") * F.col("s")).cast("decimal(38,2)").alias("stored_loss"),
+        total(F.col("loss") * F.col("r")).cast("decimal(38,2)").alias("rebuilt_loss"),
+        total(F.greatest(F.col("r") - F.col("s"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest(F.col("s") - F.col("r"), F.lit(0))).alias("extra_rows"))
+    return out.withColumn("drifted", (F.col("missing_rows") > 0) | (F.col("extra_rows") > 0))

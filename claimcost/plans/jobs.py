@@ -216,6 +216,12 @@ def clinic_top_loss(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, s
     return M.top_clinics(clinics, n, "timely")
 
 
+def avg_bill_change_drivers(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
+                            rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much of the yearly change of the average bill comes from other use, and how much from dearer bills."""
+    return M.change_drivers(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+
+
 def avg_bill_yoy(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     return M.avg_bill_yoy(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)

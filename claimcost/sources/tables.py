@@ -117,11 +117,15 @@ class Sources:
             self._frames[name] = read_table(self.spark, self.path(name), name)
         return self._frames[name]
 
+    def current(self, name: str) -> DataFrame:
+        """The table as it is now, files added or replaced since it was first read included."""
+        return self._frames[name] if name in self._given else read_table(self.spark, self.path(name), name)
+
     def with_frame(self, name: str, df: DataFrame) -> "Sources":
         """A copy whose ``name`` is the given DataFrame (e.g. a subset of claims)."""
-        frames = dict(self._frames)
-        frames[name] = df
-        other = Sources(self.spark, self.root, self.overrides, frames)
+        given = {key: frame for key, frame in self._frames.items() if key in self._given}
+        other = Sources(self.spark, self.root, self.overrides, given | {name: df})
+        other._frames = self._frames | other._frames
         other._sizes = {k: v for k, v in self._sizes.items() if k != name}
         return other
 
@@ -160,7 +164,3 @@ class Sources:
             if size is None or size > limit:
                 return False
         return True
-
-
-def load_sources(spark: SparkSession, root: str, **overrides) -> Sources:
-    return Sources(spark, root, overrides)

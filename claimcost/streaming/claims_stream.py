@@ -8,8 +8,8 @@ reports must keep.
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. the batch's rows are stored under the micro-batch id and the cube's
-   affected service months are recomputed (:class:`CubeStore`);
+1. the batch's rows are stored under the micro-batch id, and the service months
+   that they or newly finalized registries affect are recomputed (:class:`CubeStore`);
 2. each maintained report replaces only the months the batch can change:
    monthly totals and late-loss shares the affected service months, the
    rolling timely average bill the report months whose window covers one.
@@ -89,7 +89,7 @@ class ClaimStreamMaintainer:
             months = self.cubes.add(batch, batch_key)
         else:
             cube = self.cubes.merge(batch, batch_key)
-            months = self.cubes.affected_months(self.cubes.batch_rows(batch_key))
+            months = self.cubes.updated
         if "monthly_totals" in self.reports:
             scoped = scoped_claims(self.src, self.rules, claims=self.cubes.claims_in(months))
             store.write_table(monthly_claim_totals(scoped), self.path("monthly_totals"), ("registry_month",),

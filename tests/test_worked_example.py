@@ -59,11 +59,14 @@ def test_monthly_both_methods(cube):
     assert ("all", month(2022, 3)) not in got
 
 
-def test_rolling_measures_equal_brute_force_series(cube):
-    """Counting pairs from covered months equals counting them over the repeated rows."""
-    fast = {(r["method"], r["report_month"]): (r["loss"], r["pairs"])
-            for r in rolling_measures(cube, "2023-07-15").collect()}
-    for method, series in (("all", rolling_all(cube, "2023-07-15")), ("timely", rolling_timely(cube, "2023-07-15"))):
+@pytest.mark.parametrize("as_of", ["2023-07-15", "2030-02-03"])
+def test_rolling_measures_equal_brute_force_series(cube, as_of):
+    """Counting pairs from month bits equals counting them over the repeated rows."""
+    # Ten years of reports take more months than one number holds.
+    late = cube.unionByName(cube.withColumn("registry_month", F.add_months("registry_month", 46))
+                              .withColumn("registry_finalized_date", F.add_months("registry_finalized_date", 46)))
+    fast = {(r["method"], r["report_month"]): (r["loss"], r["pairs"]) for r in rolling_measures(late, as_of).collect()}
+    for method, series in (("all", rolling_all(late, as_of)), ("timely", rolling_timely(late, as_of))):
         slow = series.groupBy("report_month").agg(
             F.sum("loss").alias("loss"),
             F.count_distinct(F.struct("patient_id", "clinic_legal_id")).alias("pairs")).collect()
