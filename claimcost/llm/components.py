@@ -29,8 +29,7 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps, which hang every point below
     the smallest known point of its component; the number of rounds grows with
-    the logarithm of the longest path.  Every round is stored, and points with
-    many links are reduced to their smallest neighbour before any join.
+    the logarithm of the longest path.  Every round is stored.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .filter("a <> b").distinct(), "links")

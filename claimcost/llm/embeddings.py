@@ -12,9 +12,9 @@ and the boxes; no link depends on them.
 Equal vectors are one class from the start.  Blocks return counts of links and
 a spanning forest of them, never all pairs.
 
-Defined results: vectors that are NULL, zero, hold NULL or non-finite
-components, or whose number of components differs from that of most, link with
-nothing; repeated rows count as vectors of their own; no vectors, no rows.
+Defined results: vectors that are NULL, zero, or hold NULL or non-finite
+components link with nothing; vectors of different lengths are compared among
+their own; repeated rows count as vectors of their own; no vectors, no rows.
 """
 
 from __future__ import annotations
@@ -148,30 +148,32 @@ def _compare(least: float):
     return run
 
 
+def _links(classes: DataFrame, count: int, min_cosine: float) -> DataFrame:
+    """Numbers of links, and a spanning forest of them, among classes whose vectors have the same length."""
+    width = math.sqrt(2 - 2 * min_cosine)
+    blocks = stored(_blocks(classes, width, count).withColumn("made", F.monotonically_increasing_id()), "blocks")
+    order = blocks.select("made", "low", "high")
+    # Consecutive numbers for a few thousand vectors each.
+    numbered = stored(order.join(_numbers(order), "made"), "numbered")
+    near = _near_intervals(numbered, numbered.count(), width)
+    full = blocks.join(numbered.select("made", "block"), "made")
+    side = lambda name: full.select(F.col("block").alias(name), *[F.col(c).alias(f"{name}_{c}")
+                                                                  for c in ("ids", "copies", "units")])
+    return stored(near.join(side("a"), "a").join(side("b"), "b").mapInArrow(
+        _compare(min_cosine), "a long, b long, links long"), "found")
+
+
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the smallest vec_id linked with it) and ``kept``."""
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = vectors.filter(_usable(F.col("embedding")))
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    classes = stored(usable.filter(F.size("embedding") == common["n"]).groupBy("embedding").agg(
+    classes = stored(vectors.filter(_usable(F.col("embedding"))).groupBy("embedding").agg(
         F.min("vec_id").alias("first_vec"), F.count(F.lit(1)).alias("copies")).filter("first_vec is not null"), "classes")
-    count = classes.count()
-    named = classes.select("embedding", "first_vec", "copies")
-    if count > 1:
-        width = math.sqrt(2 - 2 * min_cosine)
-        blocks = stored(_blocks(classes, width, count).withColumn("made", F.monotonically_increasing_id()), "blocks")
-        order = blocks.select("made", "low", "high")
-        # Consecutive numbers for a few thousand vectors each.
-        numbered = stored(order.join(_numbers(order), "made"), "numbered")
-        near = _near_intervals(numbered, numbered.count(), width)
-        full = blocks.join(numbered.select("made", "block"), "made")
-        side = lambda name: full.select(F.col("block").alias(name), *[F.col(c).alias(f"{name}_{c}")
-                                                                      for c in ("ids", "copies", "units")])
-        found = stored(near.join(side("a"), "a").join(side("b"), "b").mapInArrow(
-            _compare(min_cosine), "a long, b long, links long"), "found")
+    lengths = classes.groupBy(F.size("embedding").alias("n")).count().filter("count > 1").orderBy("n").collect()
+    found = classes.sparkSession.createDataFrame([], "a long, b long, links long")
+    for row in lengths:
+        found = found.unionByName(_links(classes.filter(F.size("embedding") == row["n"]), row["count"], min_cosine))
+    named = classes
+    if lengths:
         counts = found.groupBy(F.col("a").alias("first_vec")).agg(F.sum("links").alias("links"))
         joined = components(found.select("a", "b")).withColumnRenamed("id", "first_vec")
         named = named.join(counts, "first_vec", "left").join(joined, "first_vec", "left")

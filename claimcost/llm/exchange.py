@@ -28,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcost.llm.scratch import reading_tasks
@@ -39,7 +39,8 @@ BLOCK_BYTES = 2_000_000
 CHARS_PER_SHARD = 32_000_000
 _PACKED = "question int, shard int, key binary, check binary, doc binary, start binary, width binary"
 _ANSWERS = "question int, home int, doc binary, start binary, width binary"
-MATCHES = "doc_id long, start array<int>, width array<int>, open array<boolean>"
+MATCHES = "doc_id long, start array<long>, width array<int>, open array<boolean>"
+_GAP = 1000  # longer than any string that is looked for
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _29, _16 = np.uint64(29), np.uint64(16)
@@ -296,11 +297,50 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.array(np.append(first, len(order)).astype(np.int32))
         yield pa.record_batch({
             "doc_id": pa.array(doc[order][first].view(np.int64)),
-            "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int32))),
+            "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int64))),
             "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int32))),
             "open": pa.ListArray.from_arrays(offsets, pa.array(undecided[order]))})
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Give rows that share a ``doc_id`` places of their own: ``base`` is what the places of a row are counted from.
+
+    An id on several rows stands for one document with all their texts, one
+    after the other; equal texts lie at the same places.  Without such ids the
+    documents stay as they are.
+    """
+    shared = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not shared.head(1):
+        return docs
+    text_hash = F.xxhash64("text").alias("_hash")
+    own = docs.join(shared, "doc_id").select("doc_id", text_hash, F.octet_length("text").alias("size")).distinct()
+    earlier = Window.partitionBy("doc_id").orderBy("_hash").rowsBetween(Window.unboundedPreceding, -1)
+    bases = own.select("doc_id", "_hash", F.coalesce(F.sum(F.col("size") + _GAP).over(earlier), F.lit(0)).alias("base"))
+    return docs.select("*", text_hash).join(bases, ["doc_id", "_hash"], "left").select(
+        docs["doc_id"], "text", F.coalesce("base", F.lit(0)).cast("long").alias("base"))
+
+
+def in_row(row: dict, start: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Those places of a document that lie in this row's text, counted from its beginning."""
+    start = np.asarray(start, np.int64) - row.get("base", 0)
+    inside = (start >= 0) & (start <= len(row["text"]))
+    return start[inside], *(np.asarray(column)[inside] for column in others)
+
+
+def placed_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch: texts as bytes, places as arrays or None."""
+    names = set(batch.schema.names)
+    for i in range(batch.num_rows):
+        row = {name: batch.column(name)[i] for name in ("start", "width") if name in names}
+        row = {name: value.values.to_numpy() if value.is_valid else None for name, value in row.items()}
+        base = batch.column("base")[i].as_py() if "base" in names else 0
+        yield row | {"doc_id": batch.column("doc_id")[i].as_py(), "text": batch.column("text")[i].as_py().encode(), "base": base or 0}
+
+
+def bases(rows: list[dict]) -> np.ndarray:
+    return np.array([row.get("base", 0) for row in rows], np.int64)
+
+
 def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], shards: int,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Run ``ask`` on blocks of documents and return the matching places of each document."""

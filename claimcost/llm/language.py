@@ -17,7 +17,6 @@ language that sorts first; repeated rows are labelled alike.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +39,6 @@ SCRIPTS = ("Latin", *sorted({name for *_, name in SCRIPT_BYTES} - {"Latin"}))
 _SCRIPT_OF = np.zeros(256, np.uint8)
 for _first, _last, _name in SCRIPT_BYTES:
     _SCRIPT_OF[_first:_last + 1] = SCRIPTS.index(_name)
-_LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,13 +84,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def trained(docs: DataFrame, max_training_documents: int = 20_000) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, their log-likelihoods per feature, and whether they are written in each script.
 
-    docs: text and lang.  Of more documents than ``max_training_documents``
-    a sample of about that many is read, chosen by a hash of the id.
+    docs: text and lang.  Of a language with more documents than
+    ``max_training_documents`` a sample of about that many is read, chosen by
+    a hash of the id.
     """
     docs = texts(docs.filter("lang is not null and text is not null"), F.col("lang").cast("string").alias("lang"))
-    share = max_training_documents / max(1, docs.count())
-    if share < 1:
-        docs = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
+    large = {row["lang"]: max_training_documents / row["count"]
+             for row in docs.groupBy("lang").count().filter(F.col("count") > max_training_documents).collect()}
+    if large:
+        share = F.coalesce(F.create_map(*[F.lit(x) for pair in large.items() for x in pair])[F.col("lang")], F.lit(1.0))
+        docs = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
     counts = (docs.mapInArrow(_counted, "lang string, feature int, n long").groupBy("lang", "feature")
               .agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
@@ -117,7 +118,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, count: np.ndarray, penalt
     steps = int(count[0]) if len(count) else 0
     active = np.searchsorted(-count, -np.arange(steps), side="left")  # texts longer than t
     labels = np.zeros(scores.shape[1], np.int64)
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.min_scalar_type(len(scores)))
     value = np.zeros((scores.shape[0], len(count)))
     for t in range(steps):
         n = active[t]
@@ -154,7 +155,7 @@ def labelled(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], p
                 scores[~possible & possible.any(axis=0)] -= 1000
                 labels = best_labels(scores, words.first, words.count, penalty)
                 for i, (row, first, count) in enumerate(zip(rows, words.first.tolist(), words.count.tolist())):
-                    if count and _LETTER.search(row["text"].decode()):
+                    if count and any(map(str.isalpha, row["text"].decode())):
                         own = labels[first:first + count]
                         letters = np.bincount(own, words.length[first:first + count], len(languages))
                         best = int(letters.argmax())

@@ -46,13 +46,13 @@ def measured(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("stratum"),
         F.filter(F.split(text, SPACE + "+"), lambda word: word != "").alias("words"), lines.alias("lines"),
         _count_of(text, r"[#*$%&|<>]+").cast("long").alias("n_symbols"),
-        _count_of(text, r"\p{Lu}+").alias("n_capitals"), _count_of(text, "!+").alias("n_exclamations"))
+        F.xxhash64(text).alias("text_hash"), _count_of(text, r"\p{Lu}+").alias("n_capitals"), _count_of(text, "!+").alias("n_exclamations"))
     # Hashes of all windows of five words; NULL where the text is shorter.
     n = F.size("words")
     windows = F.when(n >= WINDOW_WORDS, F.transform(
         F.sequence(F.lit(1), n - (WINDOW_WORDS - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW_WORDS))))
     hashed = split.select(
-        "doc_id", "stratum", "n_symbols", "n_capitals", "n_exclamations", n.cast("long").alias("n_words"),
+        "doc_id", "stratum", "text_hash", "n_symbols", "n_capitals", "n_exclamations", n.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -76,7 +76,7 @@ def measured(docs: DataFrame) -> DataFrame:
         return F.when(F.col(whole) > 0, F.floor(1000 * F.col(part) / F.col(whole))).otherwise(0).cast("int")
 
     return counted.select(
-        "doc_id", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", "stratum", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
          ).alias("base_failed"),
         rate("n_symbols", "word_chars").alias("symbol_rate"), rate("n_capitals", "word_chars").alias("capital_rate"),
@@ -162,11 +162,12 @@ def judged_documents(docs: DataFrame, labels: DataFrame, max_false_rejection: fl
     for name in RATES:
         fails = fails | F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False))
     return verdict.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          "base_failed", (~F.col("base_failed") & ~fails).alias("kept"))
+                          "base_failed", (~F.col("base_failed") & ~fails).alias("kept"), "stratum", "text_hash")
 
 
 def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that :func:`judged_documents` keeps, with all their columns; NULL ids are judged as one."""
-    rejected = (judged_documents(docs, labels).groupBy(F.col("doc_id").alias("_id"))
-                .agg(F.max("kept").alias("_kept")).filter("not _kept"))
-    return docs.join(rejected.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti").select(docs.columns)
+    """The rows that :func:`judged_documents` keeps, with all their columns; rows that share an id are judged one by one."""
+    rejected = judged_documents(docs, labels).filter("not kept").select(
+        F.col("doc_id").alias("_id"), F.col("stratum").alias("_lang"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(rejected.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("lang").eqNullSafe(F.col("_lang"))
+                     & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")), "left_anti").select(docs.columns)

@@ -114,9 +114,12 @@ def updated_ledger(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES)
 
 
 def findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``doc_id``, ``text`` and ``found``: the sorted spans of all current rules, for every document."""
+    """``doc_id``, ``text`` and ``found``: the sorted spans of all current rules, for every document.
+
+    Two runs at once may have entered the same scan twice; its spans count once.
+    """
     current = ledger.filter(F.col("rule").isin([rule.key for rule in rules]) & (F.size("spans") > 0))
-    by_blob = current.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("found"))
+    by_blob = current.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("found"))
     return (addressed(docs).join(by_blob, "blob", "left")
             .withColumn("found", F.coalesce("found", F.array().cast(f"array<{SPAN}>"))).drop("blob"))
 
@@ -143,7 +146,7 @@ def redacted(docs: DataFrame, ledger_path: str | None = None, rules: tuple[Rule,
     ledger = updated_ledger(docs, ledger_path, rules) if ledger_path else stored(scan_unseen(docs, None, rules), "ledger")
     current = ledger.filter(F.col("rule").isin([rule.key for rule in rules]) & (F.size("spans") > 0))
     by_blob = current.groupBy(F.col("blob").alias("_blob")).agg(
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("_found"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_found"))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 

@@ -53,15 +53,16 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
+    """``doc_id``, ``bits``, the fingerprint as a signed 64-bit integer, and ``text_hash``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")]
             yield pa.record_batch({"doc_id": batch.column("doc_id"),
-                                   "bits": pa.array(np.array(own, np.uint64).view(np.int64))})
+                                   "bits": pa.array(np.array(own, np.uint64).view(np.int64)), "text_hash": batch.column("text_hash")})
 
-    return texts(docs).mapInArrow(run, "doc_id long, bits long")
+    return texts(docs, F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")).mapInArrow(
+        run, "doc_id long, bits long, text_hash long")
 
 
 def _planes(values: np.ndarray) -> np.ndarray:
@@ -165,11 +166,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     named = (classes.join(joined, F.col("first_doc") == F.col("id"), "left")
              .select("bits", F.coalesce("component", "first_doc").alias("component_id")))
     return (marked.join(named, "bits", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_hash"))
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without those that are near copies of one with a smaller id; NULL ids stay."""
+    """The documents without those that are near copies of one with a smaller id.
+
+    Rows that share an id are judged one by one, by their texts; NULL ids stay.
+    """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(copies, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")),
+                     "left_anti").select(docs.columns)

@@ -12,8 +12,8 @@ Words are runs of anything but ASCII white space, compared as they are.
 
 Defined results: a NULL, blank or short text keeps everything; of a repeat
 within one document nothing goes; a NULL doc_id keeps its text and removes
-nobody's; rows that repeat a doc_id are one document, judged by the repeats of
-all of them; other columns pass through.
+nobody's; rows that share a doc_id remove nothing from each other, and each is
+judged by its own text; other columns pass through.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcost.llm.exchange import Block, Places, covered, joined_ids, matched_places, shards_for, spread, with_places
+from claimcost.llm.exchange import (Block, Places, bases, covered, in_row, joined_ids, matched_places, placed_rows, shards_for, spread,
+                                    told_apart, with_places)
 from claimcost.llm.scratch import texts
 
 WINDOW, BLOCK = 13, 7
@@ -84,7 +85,7 @@ def probe_blocks(block: Block, rows: list[dict]) -> None:
     docs = np.array([row["doc_id"] for row in rows], np.int64)
     own = at[reference]
     key = ids[reference]
-    block.shared(Places(key, key, docs[words.owner[own]], words.place[own], np.full(len(own), BLOCK)), ids[~reference])
+    block.shared(Places(key, key, docs[words.owner[own]], words.place[own] + bases(rows)[words.owner[own]], np.full(len(own), BLOCK)), ids[~reference])
 
 
 def extend_hits(block: Block, rows: list[dict]) -> None:
@@ -94,13 +95,13 @@ def extend_hits(block: Block, rows: list[dict]) -> None:
     checks = again.windows(WINDOW)[1] >> np.uint64(32)  # 96 bits in all
     near = np.zeros(len(words.place) + WINDOW, np.int64)
     for first, row in zip(words.first, rows, strict=True):
-        hits = np.asarray(row["near"], np.int64)
+        hits, = in_row(row, row["near"])
         np.add.at(near, first + np.maximum(hits + BLOCK - WINDOW, 0), 1)
         np.add.at(near, first + hits + 1, -1)
     chosen = np.cumsum(near)[at] > 0
     docs = np.array([row["doc_id"] for row in rows], np.int64)
     at = at[chosen]
-    block.later(Places(ids[chosen], checks[chosen], docs[words.owner[at]], words.place[at], np.full(len(at), WINDOW)))
+    block.later(Places(ids[chosen], checks[chosen], docs[words.owner[at]], words.place[at] + bases(rows)[words.owner[at]], np.full(len(at), WINDOW)))
 
 
 def digest(words: list[bytes]) -> str:
@@ -120,20 +121,20 @@ def _repeats(docs: DataFrame, shards: int) -> DataFrame:
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document the number of words, how many of them go, and the SHA-256 of those that stay."""
     docs = texts(docs)
-    known = docs.filter(F.col("doc_id").isNotNull())
+    known = told_apart(docs.filter(F.col("doc_id").isNotNull()))
     repeats = _repeats(known, shards_for(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, start in zip(*(batch.column(c) for c in ("doc_id", "text", "start")), strict=True):
-                words, removed = text.as_py().encode().split(), 0
+            for row in placed_rows(batch):
+                words, removed = row["text"].split(), 0
                 total = len(words)
-                if start.is_valid:
-                    gone = covered(start.values.to_numpy(), WINDOW, total)
+                if row["start"] is not None:
+                    gone = covered(in_row(row, row["start"])[0], WINDOW, total)
                     removed = int(gone.sum())
                     words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-                rows.append((doc_id.as_py(), total, removed, digest(words)))
+                rows.append((row["doc_id"], total, removed, digest(words)))
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
@@ -145,8 +146,15 @@ def removal_digests(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of their texts; all other text stays as it is."""
     plain = texts(docs)
-    repeats = _repeats(plain.filter(F.col("doc_id").isNotNull()), shards_for(plain))
-    cut = repeats.select(F.col("doc_id").alias("_id"), F.col("start").alias("_start"))
+    known = told_apart(plain.filter(F.col("doc_id").isNotNull()))
+    repeats = _repeats(known, shards_for(plain))
+    cut, same = repeats.select(F.col("doc_id").alias("_id"), F.col("start").alias("_start")), F.col("doc_id") == F.col("_id")
+    if "base" in known.columns:
+        end = F.col("base") + F.octet_length("text")
+        cut = known.join(repeats, "doc_id").select(
+            F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.transform(F.filter(
+                "start", lambda x: x.between(F.col("base"), end)), lambda x: x - F.col("base")).alias("_start")).distinct()
+        same &= F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")
 
     @F.pandas_udf("string")
     def shortened(text, start):
@@ -163,7 +171,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(own)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(cut.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.join(cut.hint("shuffle_hash"), same, "left")
     text = F.when(F.col("_start").isNull(), F.col("text")).otherwise(shortened("text", "_start"))
     out = joined.withColumn("text", text).select(docs.columns)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out

@@ -11,12 +11,15 @@ Neighbouring 50-byte strings are handled in runs: each string belongs to the
 smallest 24-byte bucket inside it, so equal strings belong to equal buckets
 wherever they stand.  A run is refined as a whole by the bucket identifiers of
 its first and last string.  That settles every run that an earlier document
-has as well; of the others, those whose bucket still holds unequal runs are
-refined string by string.
+has as well.  Those whose bucket still holds unequal runs are cut into parts,
+always at the same distance from their bucket, and a part's next bucket is the
+44 bytes that all its strings share.  Parts alone in theirs are done; only
+what then still lies beside unequal parts is refined string by string.
 
 Defined results: a NULL or empty text has no bytes; repeats within one
 document stay; a NULL doc_id keeps its text and removes nobody's; rows that
-repeat a doc_id are one document, judged by the repeats of all of them.
+share a doc_id remove nothing from each other, and each is judged by its own
+text; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -29,13 +32,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcost.llm.exchange import Block, Places, covered, joined_ids, matched_places, shards_for, spread, with_places
+from claimcost.llm.exchange import (Block, Places, bases, covered, in_row, joined_ids, matched_places, placed_rows, shards_for,
+                                    spread, told_apart, with_places)
 from claimcost.llm.scratch import texts
 
 STRING, BUCKET = 50, 24
 CHARS_PER_SHARD = 8_000_000
 BLOCK_BYTES = 500_000  # a task needs some 200 times as much memory at most, with every string open
 RUN = STRING - BUCKET + 1  # a run has at most so many strings, so its ends overlap
+PART = 7  # strings in a part of a run at most
 
 
 def refined(ids: np.ndarray, later: np.ndarray, offset: int) -> np.ndarray:
@@ -54,11 +59,11 @@ def first_buckets(text: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarr
     return ids, refined(ids, ids, 8)
 
 
-def string_ids(text: np.ndarray, salt: int) -> np.ndarray:
-    """Identifiers of the 50-byte string that every suffix starts with."""
+def string_ids(text: np.ndarray, salt: int, size: int = STRING) -> np.ndarray:
+    """Identifiers of the string of 32 to 64 bytes that every suffix starts with."""
     sixteen = first_buckets(text, salt)[1]
     longer = refined(sixteen, sixteen, 16)
-    return refined(longer, longer, STRING - 32)
+    return refined(longer, longer, size - 32)
 
 
 class Suffixes:
@@ -101,43 +106,76 @@ def _ids(rows: list[dict]) -> np.ndarray:
 def fill_buckets(block: Block, rows: list[dict]) -> None:
     """Put every run into the bucket of its smallest suffix; runs alone in theirs are done."""
     s = Suffixes(rows)
-    block.shared(Places(s.bucket, s.bucket, _ids(rows)[s.owner], s.start, s.size + STRING - 1), s.bucket[:0])
+    block.shared(Places(s.bucket, s.bucket, _ids(rows)[s.owner], s.start + bases(rows)[s.owner], s.size + STRING - 1), s.bucket[:0])
 
 
 def refine_runs(block: Block, rows: list[dict]) -> None:
     """Refine the buckets by whole runs: equal runs are settled, unequal ones in one bucket stay open."""
     s = Suffixes(rows)
-    near = np.concatenate([s.first[i] + np.asarray(row["near"], np.int64) for i, row in enumerate(rows)])
+    near = np.concatenate([s.first[i] + in_row(row, row["near"])[0] for i, row in enumerate(rows)])
     chosen = np.isin(s.at, near)
     at, last = s.at[chosen], (s.at + s.size - 1)[chosen]
     ids = string_ids(s.text, _SALTS[0])
     runs = spread(joined_ids(joined_ids(ids[at], ids[last]), s.size[chosen].astype(np.uint64)))
-    block.open(Places(s.bucket[chosen], runs, _ids(rows)[s.owner[chosen]], s.start[chosen], s.size[chosen] + STRING - 1))
+    owner = s.owner[chosen]
+    block.open(Places(s.bucket[chosen], runs, _ids(rows)[owner], s.start[chosen] + bases(rows)[owner], s.size[chosen] + STRING - 1))
+
+
+class OpenStrings:
+    """The single strings of a block that are still open; settled places are passed on."""
+
+    def __init__(self, block: Block, rows: list[dict]):
+        self.text = np.frombuffer(b"".join(row["text"] for row in rows), np.uint8)
+        lengths = np.array([len(row["text"]) for row in rows])
+        first = np.cumsum(lengths) - lengths
+        starts, owners, done = [], [], []
+        for i, row in enumerate(rows):
+            begin, width, undecided = in_row(row, row["start"], row["width"], row["open"])
+            width, settled = width.astype(np.int64), ~undecided.astype(bool)
+            done.append((np.full(settled.sum(), row["doc_id"], np.int64), begin[settled] + row.get("base", 0), width[settled]))
+            begin, count = begin[~settled], width[~settled] - STRING + 1
+            inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            own = np.repeat(begin, count) + inside
+            own = own[own + STRING <= lengths[i]]
+            starts.append(own)
+            owners.append(np.full(len(own), i))
+        doc, begin, width = map(np.concatenate, zip(*done, strict=True))
+        block.settled(Places(begin, begin, doc, begin, width))
+        start, owner = np.concatenate(starts), np.concatenate(owners)
+        self.at = first[owner] + start
+        self.doc, self.start = _ids(rows)[owner], start + bases(rows)[owner]
+
+
+def refine_parts(block: Block, rows: list[dict]) -> None:
+    """Refine open runs by parts: what the strings of a part share is its next bucket."""
+    s = OpenStrings(block, rows)
+    eight, sixteen = first_buckets(s.text)
+    buckets = spread(refined(sixteen, eight, 16))
+    # How far into each string its smallest bucket lies; of equal ones the first counts.
+    smallest, distance = buckets[s.at], np.zeros(len(s.at), np.int64)
+    for step in range(1, RUN):
+        other = buckets[s.at + step]
+        smaller = other < smallest
+        smallest[smaller], distance[smaller] = other[smaller], step
+    group = distance // PART
+    shared = s.at + distance - PART * group
+    # A part is a row of neighbouring strings with the same shared bytes.
+    new = np.ones(len(s.at), bool)
+    new[1:] = (np.diff(s.at) != 1) | (np.diff(shared) != 0) | (s.doc[1:] != s.doc[:-1])
+    head = np.flatnonzero(new)
+    size = np.diff(head, append=len(s.at))
+    ids = string_ids(s.text, _SALTS[0])
+    strings = spread(joined_ids(joined_ids(ids[s.at[head]], ids[s.at[head] + size - 1]), size.astype(np.uint64)))
+    core = string_ids(s.text, _SALTS[0], STRING - PART + 1)[shared[head]]
+    bucket = spread(joined_ids(core, group[head].astype(np.uint64)))
+    block.open(Places(bucket, strings, s.doc[head], s.start[head], size + STRING - 1))
 
 
 def refine_strings(block: Block, rows: list[dict]) -> None:
     """Refine what is still open by single strings."""
-    text = np.frombuffer(b"".join(row["text"] for row in rows), np.uint8)
-    lengths = np.array([len(row["text"]) for row in rows])
-    first = np.cumsum(lengths) - lengths
-    starts, owners, done = [], [], []
-    for i, row in enumerate(rows):
-        begin, width = np.asarray(row["start"], np.int64), np.asarray(row["width"], np.int64)
-        undecided = np.asarray(row["open"], bool)
-        done.append((np.full((~undecided).sum(), row["doc_id"], np.int64), begin[~undecided], width[~undecided]))
-        begin, width = begin[undecided], width[undecided]
-        count = width - STRING + 1
-        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        own = np.repeat(begin, count) + inside
-        own = own[own + STRING <= lengths[i]]
-        starts.append(own)
-        owners.append(np.full(len(own), i))
-    doc, begin, width = map(np.concatenate, zip(*done, strict=True))
-    block.settled(Places(begin, begin, doc, begin, width))
-    start, owner = np.concatenate(starts), np.concatenate(owners)
-    at = first[owner] + start
-    key, check = (spread(string_ids(text, salt)[at]) for salt in _SALTS)
-    block.later(Places(key, check >> np.uint64(32), _ids(rows)[owner], start, np.full(len(at), STRING)))
+    s = OpenStrings(block, rows)
+    key, check = (spread(string_ids(s.text, salt)[s.at]) for salt in _SALTS)
+    block.later(Places(key, check >> np.uint64(32), s.doc, s.start, np.full(len(s.at), STRING)))
 
 
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -146,27 +184,28 @@ _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256
 def _repeats(docs: DataFrame, shards: int) -> DataFrame:
     """The repeated places of each document."""
     near = matched_places(docs, fill_buckets, shards, BLOCK_BYTES).select("doc_id", F.col("start").alias("near"))
-    runs = matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)
-    return matched_places(docs.join(runs.hint("shuffle_hash"), "doc_id"), refine_strings, shards, BLOCK_BYTES).drop("open")
+    places = matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)
+    for refine in (refine_parts, refine_strings):
+        places = matched_places(docs.join(places.hint("shuffle_hash"), "doc_id"), refine, shards, BLOCK_BYTES)
+    return places.drop("open")
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document its bytes, how many of them go and in how many runs, and the SHA-256 of the rest."""
     docs = texts(docs)
-    known = docs.filter(F.col("doc_id").isNotNull())
+    known = told_apart(docs.filter(F.col("doc_id").isNotNull()))
     repeats = _repeats(known, shards_for(docs, CHARS_PER_SHARD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, start, width in zip(*(batch.column(c) for c in ("doc_id", "text", "start", "width")),
-                                                  strict=True):
-                raw = np.frombuffer(text.as_py().encode(), np.uint8)
+            for row in placed_rows(batch):
+                raw = np.frombuffer(row["text"], np.uint8)
                 gone = np.zeros(len(raw), bool)
-                if start.is_valid:
-                    gone = covered(start.values.to_numpy(), width.values.to_numpy(), len(raw))
+                if row["start"] is not None:
+                    gone = covered(*in_row(row, row["start"], row["width"]), len(raw))
                 spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
-                rows.append((doc_id.as_py(), len(raw), int(gone.sum()), spans,
+                rows.append((row["doc_id"], len(raw), int(gone.sum()), spans,
                              hashlib.sha256(raw[~gone].tobytes()).hexdigest()))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()]

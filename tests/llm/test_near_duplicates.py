@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from claimcost.llm import embeddings, simhash
 from tests.llm.texts import documents, frame, groups
@@ -25,6 +26,11 @@ def test_simhash_groups(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == {i: (f"{m:016x}", root[i]) for i, m in marks.items()}
     assert {r["doc_id"] for r in simhash.one_of_each(docs).collect()} == set(root.values())
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    # A made-up row under the id of a copy, but with a text of its own, stays.
+    copy = next(i for i in marks if root[i] != i)
+    other = docs.filter(F.col("doc_id") == copy).withColumn("text", F.lit("a text that no other document has at all"))
+    kept = simhash.one_of_each(docs.unionByName(other)).filter(F.col("doc_id") == copy).collect()
+    assert [row["text"] for row in kept] == ["a text that no other document has at all"]
 
 
 def test_bit_sliced_pairs_are_all_pairs():
@@ -44,12 +50,13 @@ def test_vector_links(spark, monkeypatch):
     centres = draw.normal(size=(6, 12))
     vectors = [(centres[i % 6] + draw.normal(size=12) * 0.25).tolist() for i in range(150)]
     vectors += [vectors[3]] * 4 + [[2.0 * x for x in vectors[5]], [0.0] * 12, None, [math.nan] * 12, [None] + [1.0] * 11,
-                                   [1.0, 2.0], [1e200] * 12, []]
+                                   [1.0, 2.0], [1.01, 2.0], [2.0, -1.0], [1e200] * 12, []]
     table = spark.createDataFrame([(1000 - i, v, "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, links string")
     unit = {1000 - i: np.array(v) / max(map(abs, v)) for i, v in enumerate(vectors)
-            if v and len(v) == 12 and None not in v and all(map(math.isfinite, v)) and any(v)}
+            if v and None not in v and all(map(math.isfinite, v)) and any(v)}
     unit = {i: v / np.linalg.norm(v) for i, v in unit.items()}
-    links = [(a, b) for a in unit for b in unit if a < b and unit[a] @ unit[b] >= 0.9]
+    links = [(a, b) for a in unit for b in unit
+             if a < b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.9]
     ids = [1000 - i for i in range(len(vectors))]
     root = groups(ids, links)
     expected = {i: (sum(i in pair for pair in links), root[i], root[i] == i) for i in ids}

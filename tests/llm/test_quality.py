@@ -73,6 +73,29 @@ def test_perplexity_keeps_clean_documents_of_a_rare_language(spark):
     assert judged.filter("lang = 'cc' and kept").count() == 30
 
 
+def test_rows_with_one_id_are_kept_or_rejected_by_their_own_text(spark):
+    docs = frame(spark, documents()).filter("length(text) > 300").limit(1)
+    bad = docs.withColumn("text", F.lit("too short"))
+    kept = quality_rules.kept_documents(docs.unionByName(bad), made(spark, 10).limit(0)).collect()
+    assert kept == docs.collect()
+
+
+def test_many_languages_and_signs_that_are_no_letters(spark):
+    draw = random.Random(6)
+    names = [f"l{i:03}" for i in range(200)]
+    rows = [(i * 200 + k, " ".join(f"{name}{draw.choice('xyz')}" for _ in range(20)), name) for i in range(3) for k, name in enumerate(names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.trained(docs)
+    assert language.labelled(docs, model).join(docs, "doc_id").filter("lang_pred = lang").count() > 590
+    signs = spark.createDataFrame([(1, "½ ² ③"), (2, "½ l007x")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.labelled(signs, model).collect()} == {1: "und", 2: "l007"}
+
+
+def test_training_limit_holds_for_each_language(spark):
+    docs = made(spark, 400).filter("lang = 'aa' or doc_id < 20")
+    assert language.trained(docs, max_training_documents=30)[0] == ["aa", "bb"]
+
+
 def test_language_labels(spark):
     docs = made(spark)
     out = language.predictions(docs).join(docs, "doc_id").filter("held_out").toPandas()

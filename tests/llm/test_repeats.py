@@ -1,6 +1,7 @@
 """Repeated passages and strings against plain scans of all windows."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -35,6 +36,36 @@ def test_equals_plain_scan(spark, module, tokens, window, glue):
     assert {r[0]: (r[1], r[2], r["kept_sha256"]) for r in found} == expected(rows, tokens, window, glue)
 
 
+def test_slightly_changed_copies(spark):
+    """Made-up prose with single letters changed, moved and repeated, so that runs agree in part only."""
+    draw = random.Random(8)
+    base = "".join(draw.choice("abcde fgh ijk") for _ in range(1500)) + "xyz " * 60
+    rows = documents()
+    texts = []
+    for _ in range(len(rows)):
+        own = list(base)
+        for _ in range(draw.randrange(25)):
+            own[draw.randrange(len(own))] = draw.choice(["", "q", "ab", " "])
+        texts.append("".join(own)[draw.randrange(200):])
+    rows["text"] = texts
+    found = suffix_dedup.removal_digests(frame(spark, rows)).collect()
+    assert {r[0]: (r[1], r[2], r["kept_sha256"]) for r in found} == expected(
+        rows, lambda text: [bytes([b]) for b in text.encode()], 50, b"")
+
+
+@pytest.mark.parametrize("module, count", [(substring_dedup, "n_words"), (suffix_dedup, "n_bytes")])
+def test_rows_with_one_id_are_judged_by_their_own_text(spark, module, count):
+    copied, unique = (" ".join(f"{letter}{i}" for i in range(90)) for letter in "ab")
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique), (2, unique + " end"), (3, unique), (2, None)],
+                                 "doc_id long, text string")
+    removed = sorted((r["doc_id"], r[count], r["n_removed"]) for r in module.removal_digests(docs).collect())
+    size = {1: 90, 2: 91} if count == "n_words" else {1: len(copied), 2: len(copied) + 4}
+    assert removed == [(1, size[1], 0), (2, 0, 0), (2, size[1], 0), (2, size[1], size[1]), (2, size[2], 0), (3, size[1], size[1])]
+    if module is substring_dedup:
+        left = sorted((r["doc_id"], r["text"] or "") for r in module.without_repeats(docs).collect())
+        assert left == sorted([(1, copied), (2, ""), (2, unique), (2, unique + " end"), (2, ""), (3, "")])
+
+
 @pytest.mark.parametrize("module", [substring_dedup, suffix_dedup])
 def test_empty_table_and_null_ids(spark, module):
     docs = frame(spark, documents())
