@@ -28,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ BLOCK_BYTES = 2_000_000
 CHARS_PER_SHARD = 32_000_000
 _PACKED = "question int, shard int, key binary, check binary, doc binary, start binary, width binary"
 _ANSWERS = "question int, home int, doc binary, start binary, width binary"
-MATCHES = "doc_id long, start array<long>, width array<int>, open array<boolean>"
+MATCHES = "doc_id long, start array<{start}>, width array<short>, open array<boolean>"
 _GAP = 1000  # longer than any string that is looked for
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -169,10 +170,6 @@ class Block:
         self._settle(LATER, places.take(~first))
         self._send(LATER, places.take(first))
 
-    def settled(self, places: Places) -> None:
-        """Pass on places that earlier questions found in a document with a smaller id."""
-        self._settle(LATER, places)
-
     def open(self, places: Places) -> None:
         """Ask ``OPEN`` for places; the key is the bucket, the check the string.
 
@@ -200,13 +197,30 @@ class Block:
                                names=["question", "shard", "key", "check", "doc", "start", "width"])
 
 
+def squeezed(docs: DataFrame) -> DataFrame:
+    """The documents with every text compressed: for texts that are moved between tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            small = pa.array([pack(text.as_py().encode()) for text in batch.column("text")], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", small)
+
+    return docs.mapInArrow(run, ", ".join(f"{name} {'binary' if name == 'text' else kind}" for name, kind in docs.dtypes))
+
+
+def plain(text: str | bytes) -> bytes:
+    """A text's UTF-8 bytes, whether it is compressed or not."""
+    return text.encode() if isinstance(text, str) else zstandard.ZstdDecompressor().decompress(text)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[list[dict]]:
     """Rows in groups of about ``size`` bytes of text, so that a task's arrays stay small."""
     rows, held = [], 0
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-            row["text"] = row["text"].encode()
+            row["text"] = plain(row["text"])
             rows.append(row)
             held += len(row["text"])
             if held >= size:
@@ -284,7 +298,7 @@ def _matched(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
                           names=["question", "home", "doc", "start", "width"])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch], start_type: type) -> Iterator[pa.RecordBatch]:
     """One row per document."""
     parts = []
     for batch in batches:
@@ -297,8 +311,8 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.array(np.append(first, len(order)).astype(np.int32))
         yield pa.record_batch({
             "doc_id": pa.array(doc[order][first].view(np.int64)),
-            "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(np.int64))),
-            "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int32))),
+            "start": pa.ListArray.from_arrays(offsets, pa.array(start[order].astype(start_type))),
+            "width": pa.ListArray.from_arrays(offsets, pa.array(width[order].astype(np.int16))),
             "open": pa.ListArray.from_arrays(offsets, pa.array(undecided[order]))})
 
 
@@ -331,10 +345,10 @@ def placed_rows(batch: pa.RecordBatch) -> Iterator[dict]:
     """The rows of a batch: texts as bytes, places as arrays or None."""
     names = set(batch.schema.names)
     for i in range(batch.num_rows):
-        row = {name: batch.column(name)[i] for name in ("start", "width") if name in names}
-        row = {name: value.values.to_numpy() if value.is_valid else None for name, value in row.items()}
+        row = {name: batch.column(name)[i] for name in names if name.startswith(("start", "width", "open"))}
+        row = {name: value.values.to_numpy(zero_copy_only=False) if value.is_valid else None for name, value in row.items()}
         base = batch.column("base")[i].as_py() if "base" in names else 0
-        yield row | {"doc_id": batch.column("doc_id")[i].as_py(), "text": batch.column("text")[i].as_py().encode(), "base": base or 0}
+        yield row | {"doc_id": batch.column("doc_id")[i].as_py(), "text": plain(batch.column("text")[i].as_py()), "base": base or 0}
 
 
 def bases(rows: list[dict]) -> np.ndarray:
@@ -351,9 +365,11 @@ def matched_places(docs: DataFrame, ask: Callable[[Block, list[dict]], None], sh
             ask(block, rows)
             yield block.batch()
 
+    long_ids = "base" in docs.columns  # several texts under one id
+    start_type = np.int64 if long_ids else np.int32
     return (docs.mapInArrow(pack, _PACKED).repartitionById(shards, F.col("shard"))
             .mapInArrow(lambda batches: _matched(batches, shards), _ANSWERS).repartitionById(shards, F.col("home"))
-            .mapInArrow(_gathered, MATCHES))
+            .mapInArrow(lambda batches: _gathered(batches, start_type), MATCHES.format(start="long" if long_ids else "int")))
 
 
 def with_places(docs: DataFrame, known: DataFrame, places: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcost.llm.exchange import (Block, Places, bases, covered, in_row, joined_ids, matched_places, placed_rows, shards_for,
-                                    spread, told_apart, with_places)
+                                    spread, squeezed, told_apart)
 from claimcost.llm.scratch import texts
 
 STRING, BUCKET = 50, 24
@@ -122,33 +122,32 @@ def refine_runs(block: Block, rows: list[dict]) -> None:
 
 
 class OpenStrings:
-    """The single strings of a block that are still open; settled places are passed on."""
+    """The single strings of a block that are still open, and only the text that they cover."""
 
-    def __init__(self, block: Block, rows: list[dict]):
-        self.text = np.frombuffer(b"".join(row["text"] for row in rows), np.uint8)
-        lengths = np.array([len(row["text"]) for row in rows])
-        first = np.cumsum(lengths) - lengths
-        starts, owners, done = [], [], []
+    def __init__(self, rows: list[dict]):
+        texts_, at, starts, owners, length = [], [], [], [], 0
         for i, row in enumerate(rows):
+            text = np.frombuffer(row["text"], np.uint8)
             begin, width, undecided = in_row(row, row["start"], row["width"], row["open"])
-            width, settled = width.astype(np.int64), ~undecided.astype(bool)
-            done.append((np.full(settled.sum(), row["doc_id"], np.int64), begin[settled] + row.get("base", 0), width[settled]))
-            begin, count = begin[~settled], width[~settled] - STRING + 1
+            begin, width = begin[undecided.astype(bool)], width[undecided.astype(bool)].astype(np.int64)
+            count = width - STRING + 1
             inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             own = np.repeat(begin, count) + inside
-            own = own[own + STRING <= lengths[i]]
+            used = covered(begin, width, len(text))
+            place = np.cumsum(used) - 1
+            texts_.append(text[used])
+            at.append(length + place[own])
+            length += len(texts_[-1])
             starts.append(own)
             owners.append(np.full(len(own), i))
-        doc, begin, width = map(np.concatenate, zip(*done, strict=True))
-        block.settled(Places(begin, begin, doc, begin, width))
-        start, owner = np.concatenate(starts), np.concatenate(owners)
-        self.at = first[owner] + start
-        self.doc, self.start = _ids(rows)[owner], start + bases(rows)[owner]
+        self.text, self.at = np.concatenate(texts_), np.concatenate(at)
+        owner = np.concatenate(owners)
+        self.doc, self.start = _ids(rows)[owner], np.concatenate(starts) + bases(rows)[owner]
 
 
 def refine_parts(block: Block, rows: list[dict]) -> None:
     """Refine open runs by parts: what the strings of a part share is its next bucket."""
-    s = OpenStrings(block, rows)
+    s = OpenStrings(rows)
     eight, sixteen = first_buckets(s.text)
     buckets = spread(refined(sixteen, eight, 16))
     # How far into each string its smallest bucket lies; of equal ones the first counts.
@@ -161,7 +160,7 @@ def refine_parts(block: Block, rows: list[dict]) -> None:
     shared = s.at + distance - PART * group
     # A part is a row of neighbouring strings with the same shared bytes.
     new = np.ones(len(s.at), bool)
-    new[1:] = (np.diff(s.at) != 1) | (np.diff(shared) != 0) | (s.doc[1:] != s.doc[:-1])
+    new[1:] = (np.diff(s.start) != 1) | (np.diff(shared) != 0) | (s.doc[1:] != s.doc[:-1])
     head = np.flatnonzero(new)
     size = np.diff(head, append=len(s.at))
     ids = string_ids(s.text, _SALTS[0])
@@ -173,7 +172,7 @@ def refine_parts(block: Block, rows: list[dict]) -> None:
 
 def refine_strings(block: Block, rows: list[dict]) -> None:
     """Refine what is still open by single strings."""
-    s = OpenStrings(block, rows)
+    s = OpenStrings(rows)
     key, check = (spread(string_ids(s.text, salt)[s.at]) for salt in _SALTS)
     block.later(Places(key, check >> np.uint64(32), s.doc, s.start, np.full(len(s.at), STRING)))
 
@@ -181,20 +180,27 @@ def refine_strings(block: Block, rows: list[dict]) -> None:
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _repeats(docs: DataFrame, shards: int) -> DataFrame:
-    """The repeated places of each document."""
+def _repeats(docs: DataFrame, moved: DataFrame, shards: int) -> list[DataFrame]:
+    """The repeated places of each document, as every refinement settled them; places marked open are not."""
     near = matched_places(docs, fill_buckets, shards, BLOCK_BYTES).select("doc_id", F.col("start").alias("near"))
-    places = matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)
+    found = [matched_places(moved.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)]
     for refine in (refine_parts, refine_strings):
-        places = matched_places(docs.join(places.hint("shuffle_hash"), "doc_id"), refine, shards, BLOCK_BYTES)
-    return places.drop("open")
+        found.append(matched_places(moved.join(found[-1].hint("shuffle_hash"), "doc_id"), refine, shards, BLOCK_BYTES))
+    return found
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document its bytes, how many of them go and in how many runs, and the SHA-256 of the rest."""
     docs = texts(docs)
     known = told_apart(docs.filter(F.col("doc_id").isNotNull()))
-    repeats = _repeats(known, shards_for(docs, CHARS_PER_SHARD))
+    moved = squeezed(known).filter(F.col("doc_id").isNotNull())  # as joins filter it, so that all share one exchange
+    joined, found = moved, []
+    for i, places in enumerate(_repeats(known, moved, shards_for(docs, CHARS_PER_SHARD))):
+        # New names come after the join: the places were dealt out by document before and are not moved again.
+        joined = joined.join(places.hint("shuffle_hash"), "doc_id", "left").select(
+            *moved.columns, *found, *[places[name].alias(f"{name}_{i}") for name in ("start", "width", "open")])
+        found += [f"{name}_{i}" for name in ("start", "width", "open")]
+    nameless = squeezed(docs.filter(F.col("doc_id").isNull()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,8 +208,10 @@ def removal_digests(docs: DataFrame) -> DataFrame:
             for row in placed_rows(batch):
                 raw = np.frombuffer(row["text"], np.uint8)
                 gone = np.zeros(len(raw), bool)
-                if row["start"] is not None:
-                    gone = covered(*in_row(row, row["start"], row["width"]), len(raw))
+                for i in range(len(found) // 3):
+                    if row[f"start_{i}"] is not None:
+                        begin, width, undecided = in_row(row, *(row[f"{name}_{i}"] for name in ("start", "width", "open")))
+                        gone |= covered(begin[~undecided], width[~undecided], len(raw))
                 spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
                 rows.append((row["doc_id"], len(raw), int(gone.sum()), spans,
                              hashlib.sha256(raw[~gone].tobytes()).hexdigest()))
@@ -212,4 +220,4 @@ def removal_digests(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return with_places(docs, known, repeats).mapInArrow(run, _RESULT)
+    return joined.unionByName(nameless, allowMissingColumns=True).mapInArrow(run, _RESULT)
