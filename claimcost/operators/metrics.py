@@ -28,10 +28,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcost.config import DEFAULT_RULES, Rules, add_months
+from claimcost.config import DEFAULT_RULES, Rules, add_months, to_date
 from claimcost.functions.dates import lit_date, month_sequence, months_between_starts
 from claimcost.functions.measures import current_month_key, ratio
 from claimcost.operators.cube import is_timely
+from claimcost.operators.lookups import registry_finalization_months
 from claimcost.operators.rolling import report_window
 
 METHODS = ("all", "timely")
@@ -77,13 +78,16 @@ def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rule
 
     Slices are the values of the ``by`` columns or, with ``dims``, those of
     each of these columns in turn, as ``dimension`` and ``dimension_value``.
+    ``methods`` may also map names of its own to conditions on the rows.
     """
     first, last = report_window(as_of, rules)
     n = rules.window_months
     start = add_months(first, -(n - 1))
     reports = [add_months(first, i) for i in range((last.year - first.year) * 12 + last.month - first.month + 1)]
-    rows = cube.where((F.col("registry_month") >= lit_date(start)) & (F.col("registry_month") <= lit_date(last)))
-    own = {m: _timely_flag(rules) if m == "timely" else F.lit(True) for m in methods}
+    conditions = methods if isinstance(methods, dict) else {m: _timely_flag(rules) if m == "timely" else F.lit(True) for m in methods}
+    rows = cube.where((F.col("registry_month") >= lit_date(start)) & (F.col("registry_month") <= lit_date(last))) \
+        .withColumns({f"_own_{m}": condition for m, condition in conditions.items()})
+    own = {m: F.col(f"_own_{m}") for m in methods}
     pair = ["patient_id", "clinic_legal_id"]
     grain, by = list(dims or by), ["dimension", "dimension_value"] if dims else list(by)
 
@@ -91,7 +95,7 @@ def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rule
     bits = _month_bits(start, len(reports) + n - 1)
     words = {(m, i): F.bit_or(F.when(own[m], bit).otherwise(F.lit(0).cast("long"))).alias(f"_{m}_{i}")
              for m in methods for i, bit in enumerate(bits)}
-    placed = rows.select(*dict.fromkeys([*grain, *pair, "registry_month", "registry_finalized_date"]))
+    placed = rows.select(*dict.fromkeys([*grain, *pair, "registry_month", *(f"_own_{m}" for m in methods)]))
     if dims:
         placed = placed.repartition(*pair)
     months = placed.groupBy(*dict.fromkeys([*grain, *pair])).agg(*words.values())
@@ -263,3 +267,34 @@ def change_drivers(cube: DataFrame, as_of, dims=DIMENSIONS, rules: Rules = DEFAU
         F.coalesce("now.pairs", F.lit(0)).cast("long").alias("pairs_now"),
         ((share("now") - share("before")) * (now + before) / 2).alias("use_effect"),
         ((now - before) * (share("now") + share("before")) / 2).alias("price_effect"))
+
+
+def restatements(enriched: DataFrame, registries: DataFrame, day, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Timely average bills as they were on ``day`` and as they are now, and the cost that arrived or dropped out since.
+
+    A claim that was in time on that day drops out if its registry was
+    finished late afterwards.  Both states come from one pass over the claims.
+    """
+    end = F.lit(to_date(day)).cast("timestamp_ntz")
+    finished = F.when(F.col("is_finished_at") < end, F.col("is_finished_at"))
+    known = registries.where(F.col("created_at") < end).withColumn("is_finished_at", finished)
+    then = registry_finalization_months(known).select("registry_id", F.col("registry_finalized_date").alias("_then"), F.lit(True).alias("_known"))
+    cells = enriched.groupBy("registry_id", "registry_month", "registry_finalized_date", "patient_id", "clinic_legal_id").agg(
+        F.sum(F.col("registry_record_total_price") * F.col("copies")).alias("loss")).join(then, "registry_id", "left")
+    deadline = F.add_months("registry_month", rules.grace_months)
+    before = F.coalesce(F.col("_then") <= deadline, F.lit(False))
+    now = F.coalesce(F.col("registry_finalized_date") <= deadline, F.lit(False))
+    sums = rolling_measures(cells, day, (), {"before": before, "now": now, "arrived": now & F.col("_known").isNull(),
+                                             "dropped": before & ~now}, rules)
+
+    def of(method: str, column: str, kind: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("method") == method, F.col(column))), F.lit(0)).cast(kind)
+
+    money = "decimal(38,2)"
+    out = sums.groupBy("report_month").agg(
+        of("before", "loss", money).alias("loss_before"), of("now", "loss", money).alias("loss_now"),
+        of("before", "pairs", "long").alias("pairs_before"), of("now", "pairs", "long").alias("pairs_now"),
+        of("arrived", "loss", money).alias("arrived_loss"), of("dropped", "loss", money).alias("dropped_loss"))
+    return out.select("report_month", "loss_before", "loss_now", "pairs_before", "pairs_now",
+                      ratio(F.col("loss_before"), F.col("pairs_before")).alias("avg_bill_before"),
+                      ratio(F.col("loss_now"), F.col("pairs_now")).alias("avg_bill_now"), "arrived_loss", "dropped_loss")

@@ -23,6 +23,7 @@ from claimcost.operators import settlement as S
 from claimcost.operators.claims import enriched_claims, scoped_claims
 from claimcost.operators.cube import loss_cube as build_cube
 from claimcost.operators.forecast import base_totals, plan_base_rows, plan_name, plan_order, remaining_actuals
+from claimcost.operators.prices import clinic_price_inflation as clinic_inflation
 from claimcost.plans.pipeline import CALENDAR_PLAN_START, MIDYEAR_PLAN_START, Pipeline
 from claimcost.sources.tables import LOOKUP_TABLES, Sources
 
@@ -222,6 +223,19 @@ def avg_bill_change_drivers(spark: SparkSession, source_dir: str, as_of=SNAPSHOT
     return M.change_drivers(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
+def report_restatements(spark: SparkSession, source_dir: str, day="2023-06-01", as_of=SNAPSHOT_DATE,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Why average bills reported by ``day`` have changed since."""
+    src = Sources(spark, source_dir)
+    return M.restatements(enriched_claims(src, as_of, rules), src.table("registry_batches"), day, rules)
+
+
+def clinic_price_inflation(spark: SparkSession, source_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much dearer each clinic made the same services within a year."""
+    src = Sources(spark, source_dir)
+    return clinic_inflation(scoped_claims(src, rules), src.table("service_links"))
+
+
 def avg_bill_yoy(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     return M.avg_bill_yoy(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
