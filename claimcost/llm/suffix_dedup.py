@@ -38,7 +38,7 @@ from claimcost.llm.scratch import texts
 
 STRING, BUCKET = 50, 24
 CHARS_PER_SHARD = 8_000_000
-BLOCK_BYTES = 500_000  # a task needs some 200 times as much memory at most, with every string open
+BLOCK_BYTES = 250_000  # a task needs some 200 times as much memory at most, with every string open
 RUN = STRING - BUCKET + 1  # a run has at most so many strings, so its ends overlap
 PART = 7  # strings in a part of a run at most
 
