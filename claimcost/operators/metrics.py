@@ -298,3 +298,45 @@ def restatements(enriched: DataFrame, registries: DataFrame, day, rules: Rules =
     return out.select("report_month", "loss_before", "loss_now", "pairs_before", "pairs_now",
                       ratio(F.col("loss_before"), F.col("pairs_before")).alias("avg_bill_before"),
                       ratio(F.col("loss_now"), F.col("pairs_now")).alias("avg_bill_now"), "arrived_loss", "dropped_loss")
+
+
+def change_significance(cube: DataFrame, as_of, dims=DIMENSIONS, rules: Rules = DEFAULT_RULES, least_units: int = 30,
+                        deviations: float = 1.96) -> DataFrame:
+    """Yearly changes of the timely average bill per slice, with the standard error that single patients cause.
+
+    A patient is a unit of its own, and so are a clinic's rows without a
+    patient.  The error follows from sums of squares and products over the
+    units, so one grouping per unit and one per slice are enough; the cube is
+    dealt out by unit once, for all dimensions.
+    """
+    first, last = report_window(as_of, rules)
+    n, month = rules.window_months, F.col("registry_month")
+    rows = cube.where((month >= lit_date(add_months(first, -(n - 1)))) & (month <= lit_date(last)) & _timely_flag(rules)).select(
+        *dims, "patient_id", "clinic_legal_id", "registry_month", F.coalesce("loss", F.lit(0)).cast("double").alias("loss"),
+        F.when(F.col("patient_id").isNull(), F.col("clinic_legal_id")).alias("_clinic")).repartition("patient_id", "_clinic")
+    unit = ["dimension", "dimension_value", "patient_id", "_clinic"]
+    monthly = dimension_slices(rows, dims).groupBy(*unit, "clinic_legal_id", "registry_month").agg(F.sum("loss").alias("loss"))
+    covered = month_sequence(F.greatest(month, lit_date(first)), F.least(F.add_months(month, n - 1), lit_date(last)))
+    units = (monthly.select(*unit, "clinic_legal_id", "loss", F.explode(covered).alias("report_month"))
+             .groupBy(*unit, "clinic_legal_id", "report_month").agg(F.sum("loss").alias("loss"))
+             .groupBy(*unit, "report_month").agg(F.sum("loss").alias("loss"), F.count(F.lit(1)).cast("double").alias("pairs")))
+    # Every unit is "now" in its own month and "before" a year later.
+    zero = F.lit(0.0)
+    turns = units.select(*unit, F.explode(F.array(
+        F.struct("report_month", F.col("loss").alias("a"), F.col("pairs").alias("p"), zero.alias("b"), zero.alias("q")),
+        F.struct(F.add_months("report_month", 12).alias("report_month"), zero.alias("a"), zero.alias("p"), F.col("loss").alias("b"),
+                 F.col("pairs").alias("q")))).alias("t")).groupBy(*unit, "t.report_month").agg(
+        *[F.sum(f"t.{x}").alias(x) for x in "apbq"])
+    products = {x + y: F.sum(F.col(x) * F.col(y)).alias(x + y) for x, y in ("aa", "ap", "pp", "bb", "bq", "qq", "ab", "aq", "pb", "pq")}
+    sums = turns.groupBy("dimension", "dimension_value", "report_month").agg(
+        *[F.sum(x).alias(x) for x in "apbq"], *products.values(), F.count(F.when(F.col("p") > 0, 1)).alias("units_now"),
+        F.count(F.when(F.col("q") > 0, 1)).alias("units_before")).where((F.col("p") > 0) & (F.col("q") > 0))
+    c, now, before = F.col, F.col("a") / F.col("p"), F.col("b") / F.col("q")
+    variance = ((c("aa") - 2 * now * c("ap") + now * now * c("pp")) / (c("p") * c("p"))
+                + (c("bb") - 2 * before * c("bq") + before * before * c("qq")) / (c("q") * c("q"))
+                - 2 * (c("ab") - before * c("aq") - now * c("pb") + now * before * c("pq")) / (c("p") * c("q")))
+    enough = (c("units_now") >= least_units) & (c("units_before") >= least_units)
+    error = F.when(enough, F.sqrt(F.greatest(variance, F.lit(0.0))))
+    return sums.select("report_month", "dimension", "dimension_value", c("q").cast("long").alias("pairs_before"),
+                       c("p").cast("long").alias("pairs_now"), before.alias("bill_before"), now.alias("bill_now"),
+                       error.alias("standard_error"), (F.abs(now - before) > deviations * error).alias("significant"))

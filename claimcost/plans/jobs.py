@@ -223,6 +223,12 @@ def avg_bill_change_drivers(spark: SparkSession, source_dir: str, as_of=SNAPSHOT
     return M.change_drivers(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
 
 
+def avg_bill_change_significance(spark: SparkSession, source_dir: str, as_of=SNAPSHOT_DATE, store_dir: str | None = None,
+                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Which yearly changes of the average bill are more than chance."""
+    return M.change_significance(stored_cube(spark, source_dir, as_of, store_dir, rules), as_of, rules=rules)
+
+
 def report_restatements(spark: SparkSession, source_dir: str, day="2023-06-01", as_of=SNAPSHOT_DATE,
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Why average bills reported by ``day`` have changed since."""
