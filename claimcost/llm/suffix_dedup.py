@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcost.llm.exchange import (Block, Places, bases, covered, in_row, joined_ids, matched_places, placed_rows, shards_for,
-                                    spread, squeezed, told_apart)
+                                    spread, told_apart)
 from claimcost.llm.scratch import texts
 
 STRING, BUCKET = 50, 24
@@ -180,12 +180,12 @@ def refine_strings(block: Block, rows: list[dict]) -> None:
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _repeats(docs: DataFrame, moved: DataFrame, shards: int) -> list[DataFrame]:
+def _repeats(docs: DataFrame, shards: int) -> list[DataFrame]:
     """The repeated places of each document, as every refinement settled them; places marked open are not."""
     near = matched_places(docs, fill_buckets, shards, BLOCK_BYTES).select("doc_id", F.col("start").alias("near"))
-    found = [matched_places(moved.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)]
+    found = [matched_places(docs.join(near.hint("shuffle_hash"), "doc_id"), refine_runs, shards, BLOCK_BYTES)]
     for refine in (refine_parts, refine_strings):
-        found.append(matched_places(moved.join(found[-1].hint("shuffle_hash"), "doc_id"), refine, shards, BLOCK_BYTES))
+        found.append(matched_places(docs.join(found[-1].hint("shuffle_hash"), "doc_id"), refine, shards, BLOCK_BYTES))
     return found
 
 
@@ -193,14 +193,13 @@ def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document its bytes, how many of them go and in how many runs, and the SHA-256 of the rest."""
     docs = texts(docs)
     known = told_apart(docs.filter(F.col("doc_id").isNotNull()))
-    moved = squeezed(known).filter(F.col("doc_id").isNotNull())  # as joins filter it, so that all share one exchange
-    joined, found = moved, []
-    for i, places in enumerate(_repeats(known, moved, shards_for(docs, CHARS_PER_SHARD))):
+    joined, found = known, []
+    for i, places in enumerate(_repeats(known, shards_for(docs, CHARS_PER_SHARD))):
         # New names come after the join: the places were dealt out by document before and are not moved again.
         joined = joined.join(places.hint("shuffle_hash"), "doc_id", "left").select(
-            *moved.columns, *found, *[places[name].alias(f"{name}_{i}") for name in ("start", "width", "open")])
+            *known.columns, *found, *[places[name].alias(f"{name}_{i}") for name in ("start", "width", "open")])
         found += [f"{name}_{i}" for name in ("start", "width", "open")]
-    nameless = squeezed(docs.filter(F.col("doc_id").isNull()))
+    nameless = docs.filter(F.col("doc_id").isNull())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
