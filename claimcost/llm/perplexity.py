@@ -1,122 +1,230 @@
 """Quality of documents by the perplexity of a language model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model of sequences of four
-symbols: letters, and classes of the other characters.  Its counts cover all
-trusted text; counts of sequences, of their contexts and of what continues
-them are grouped and joined as tables, sharded by sequence.  The alphabet is
-fixed, so the finished model is a table of fixed size (48**4 numbers), which
-every task looks sequences up in.  A document is rejected if its perplexity
-lies outside the quantiles that trusted documents of its language have.  A
-language with too few of them for such quantiles gets wider limits: the spread
-usual in all languages, on either side of its own median.  With fewer than 30
-nothing but empty texts is rejected: the model has learned from these few
-documents themselves, so they look more usual than others of their language.
-
-Defined results: a NULL or empty text has no perplexity and is rejected; a
-language (or NULL) without trusted documents is compared with those of all
-languages; with hardly any trusted text nothing is rejected but empty texts;
-repeated rows are judged alike.
+The model is an interpolated modified Kneser-Ney model of sequences of up to
+five bytes, so no letter of any script is foreign to it.  Its counts cover all
+trusted text and grow with it: they are tables, sharded by sequence, that are
+never gathered anywhere.  Documents are dealt into blocks of bounded size.  A
+block sends each different sequence once, with its count in the block's
+trusted documents; the sums are the model's counts, and the finished numbers
+are joined with the same rows and go back to the blocks that sent them.  The
+texts themselves are moved once.
+
+There are two models, each trained on one half of the documents and applied to
+the other.  So no document is judged by a model that has seen it, and trusted
+documents look as surprising as others of their kind.
+
+A document is rejected if its perplexity lies outside the quantiles of trusted
+documents of its language.  The fewer of them a language has, the more its
+limits follow the spread that is usual in all languages, and the wider they
+are (see ``limits``); this changes gradually, not at some number of documents.
+
+Defined results: a NULL or empty text has no perplexity and is rejected; in a
+language without trusted documents (a NULL language counts as one) nothing else
+is rejected; a NULL ``doc_id`` is never trusted; repeated rows are judged alike.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcost.llm.exchange import blocks
+from claimcost.llm.exchange import shards_for
 from claimcost.llm.scratch import stored, texts
 
-ORDER, ALPHABET = 4, 48
-MIN_TRUSTED = 30  # with fewer trusted documents, nothing is known about what is usual in a language
-
-
-def _symbols() -> np.ndarray:
-    """A symbol for every UTF-8 byte."""
-    out = np.full(256, 34, np.int32)  # rare signs
-    for i, letter in enumerate(string.ascii_lowercase):
-        out[ord(letter)] = i
-    out[[ord(c) for c in string.ascii_uppercase]] = 26
-    out[[ord(c) for c in string.digits]] = 27
-    for i, sign in enumerate(" \n.,-'"):
-        out[ord(sign)] = 28 + i
-    out[0xC0:] = 35  # the first byte of a character beyond ASCII
-    out[0x80:0xC0] = 36 + np.arange(64) % 12  # its other bytes
-    return out
+ORDER = 5  # bytes in a sequence; seven fit a number
+BLOCK_CHARS, CHUNK_BYTES = 32 << 20, 4 << 20
+USUAL_CUTS = 0.5, 1.0, 1.5  # discounts of an order in which too few sequences are rare to work them out
+UNSURE = 5.0  # how much wider, as a logarithm, the limits are with a single trusted document
+
+# A sequence is a number: a one, then its bytes. Without the last byte it is the context, one order shorter.
 
 
-SYMBOLS = _symbols()
+def _ending(sequence, order: int):
+    """The last ``order`` bytes of sequences, given as an array or a column."""
+    low = (1 << 8 * order) - 1
+    if isinstance(sequence, np.ndarray):
+        return sequence & low | 1 << 8 * order
+    return sequence.bitwiseAND(F.lit(low).cast("long")).bitwiseOR(F.lit(1 << 8 * order).cast("long"))
 
 
 def sequences(text: bytes) -> np.ndarray:
-    """The numbers of all sequences of four symbols of a text that starts after three blanks."""
-    symbols = np.concatenate([np.full(ORDER - 1, SYMBOLS[32]), SYMBOLS[np.frombuffer(text, np.uint8)]]).astype(np.int32)
-    out = symbols[:len(text)]
-    for i in range(1, ORDER):
-        out = out * ALPHABET + symbols[i:i + len(text)]
+    """For each byte of a text, the sequence that ends there; blanks precede the text."""
+    symbols = np.frombuffer(b" " * (ORDER - 1) + text, np.uint8).astype(np.int64)
+    out = np.ones(len(text), np.int64)
+    for i in range(ORDER):
+        out = out << 8 | symbols[i:i + len(text)]
     return out
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(ALPHABET**ORDER, np.int64)
-    for rows in blocks(batches):
-        total += np.bincount(np.concatenate([sequences(row["text"]) for row in rows]), minlength=len(total))
-    used = np.flatnonzero(total)
-    yield pa.record_batch({"gram": pa.array(used.astype(np.int32)), "n": pa.array(total[used])})
-
-
-def _discounted(counts: DataFrame, last: bool = False) -> DataFrame:
-    """Join sequence counts with those of their contexts: ``gram``, ``part``, ``context``, ``rest``.
-
-    part is the discounted share of the sequence in its context, rest the
-    weight that the context leaves to shorter sequences.
-    """
-    ones = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(str(i)) for i in range(1, 5)]).first()
-    share = ones[0] / max(1, ones[0] + 2 * ones[1])
-    cuts = [min(i, max(0.0, i - (i + 1) * share * ones[i] / ones[i - 1])) if ones[i - 1] else 0.0 for i in (1, 2, 3)]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    own = counts.select("gram", "n", F.floor(F.col("gram") / ALPHABET).cast("int").alias("context"), cut.alias("cut"))
-    contexts = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("left_over"))
-    return own.join(contexts, "context").select(
-        "gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("part"), "context",
-        (F.col("left_over") / F.col("total")).alias("rest"))
-
-
-def trained(trusted: DataFrame) -> np.ndarray:
-    """Bits of surprise of every sequence of four symbols, after training on all texts of ``trusted``."""
-    counts = stored(texts(trusted).mapInArrow(_counted, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")), "counts")
-    tables = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        # Shorter sequences count the different symbols seen before them.
-        counts = counts.groupBy(F.pmod("gram", F.lit(ALPHABET**order)).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-        tables.append(counts)
-    chance = np.full(1, 1 / ALPHABET)
-    for order, table in enumerate(reversed(tables), 1):
-        rows = _discounted(table).toPandas()  # at most 48**order rows
-        part, rest = np.zeros(ALPHABET**order), np.ones(ALPHABET**(order - 1))
-        part[rows["gram"]] = rows["part"]
-        rest[rows["context"]] = rows["rest"]
-        shorter = np.full(ALPHABET, chance[0]) if order == 1 else np.tile(chance, ALPHABET)
-        chance = part + np.repeat(rest, ALPHABET) * shorter
-    return -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity``: per symbol, of the whole text."""
-    model = docs.sparkSession.sparkContext.broadcast(surprise)
+def _dealt(docs: DataFrame, count: int) -> DataFrame:
+    """``block``, ``doc_id``, ``lang`` and the compressed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in blocks(batches):
-            own = [float(2 ** model.value[sequences(row["text"])].mean()) if row["text"] else None for row in rows]
-            yield pa.record_batch({"doc_id": pa.array([row["doc_id"] for row in rows], pa.int64()),
-                                   "lang": pa.array([row["lang"] for row in rows], pa.string()),
-                                   "perplexity": pa.array(own, pa.float64())})
-
-    return texts(docs, F.col("lang").cast("string").alias("lang")).mapInArrow(run, "doc_id long, lang string, perplexity double")
+        pack = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = [pack.compress(text.as_py().encode()) for text in batch["text"]]
+            yield pa.record_batch([batch["block"], batch["doc_id"], batch["lang"], pa.array(packed, pa.binary())],
+                                  ["block", "doc_id", "lang", "packed"])
+
+    own = texts(docs, F.col("lang").cast("string").alias("lang"))
+    block = _block(F.coalesce("doc_id", F.xxhash64("text")), count)
+    return (own.select(block, "doc_id", "lang", "text").mapInArrow(run, "block int, doc_id long, lang string, packed binary")
+            .repartition(count, "block"))
+
+
+def _block(doc_id, count: int):
+    return F.pmod(F.xxhash64(doc_id), F.lit(count)).cast("int").alias("block")
+
+
+def _opened(docs: pa.Table) -> Iterator[list[dict]]:
+    """The documents of a block, a few megabytes of text at a time."""
+    unpack = zstandard.ZstdDecompressor()
+    rows, held = [], 0
+    for doc_id, lang, packed in zip(docs["doc_id"], docs["lang"], docs["packed"]):
+        rows.append({"doc_id": doc_id.as_py(), "lang": lang.as_py(), "text": unpack.decompress(packed.as_py())})
+        held += len(rows[-1]["text"])
+        if held >= CHUNK_BYTES:
+            yield rows
+            rows, held = [], 0
+    if rows:
+        yield rows
+
+
+def _sent(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+    """Every different sequence of a block, of all orders, with the count of the longest in trusted documents."""
+    good = set(trusted["doc_id"].to_pylist())
+    seen, counted, counts = [np.ones(1, np.int64)], [], []
+    for rows in _opened(docs):
+        for wanted in (True, False):
+            found = [sequences(row["text"]) for row in rows if (row["doc_id"] in good) == wanted]
+            if found:
+                own, n = np.unique(np.concatenate(found), return_counts=True)
+                seen.append(own)
+                if wanted:
+                    counted.append(own)
+                    counts.append(n)
+    longest = np.unique(np.concatenate(seen[1:] or [np.zeros(0, np.int64)]))
+    total = np.zeros(len(longest), np.int64)
+    for own, n in zip(counted, counts):
+        total[np.searchsorted(longest, own)] += n
+    # Contexts are shorter sequences that the block has too, but for those at the beginning of a text.
+    shorter = np.unique(np.concatenate([seen[0]] + [np.unique(part) for order in range(1, ORDER) for part in
+                                                    (_ending(longest, order), _ending(longest >> 8, order))]))
+    block = (docs if len(docs) else trusted)["block"][0].as_py()
+    out = np.concatenate([longest, shorter])
+    return pa.table({"block": pa.array(np.full(len(out), block, np.int32)), "sequence": out,
+                     "n": np.concatenate([total, np.zeros(len(shorter), np.int64)])})
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """Turn counts of the longest sequences (``half``, ``sequence``, ``n``) into a model for each half.
+
+    ``part`` is the discounted share of a sequence in its context; ``rest`` is
+    the weight that a sequence, as a context, leaves to shorter ones.  Shorter
+    sequences count the different bytes seen before them.
+    """
+    sequence = F.col("sequence")
+    pairs = F.explode(F.array(*[F.struct(F.lit(order).alias("order"), _ending(sequence, order).alias("sequence"),
+                                         _ending(sequence, order + 1).alias("longer")) for order in range(1, ORDER)]))
+    shorter = (counts.select("half", pairs.alias("pair")).select("half", "pair.*").distinct()
+               .groupBy("half", "order", "sequence").agg(F.count(F.lit(1)).alias("n")))
+    every = counts.select("half", F.lit(ORDER).alias("order"), "sequence", "n").unionByName(shorter)
+
+    ones = every.groupBy("half", "order").agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)])
+    ones = ones.select("half", "order", *[F.nullif(F.col(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in range(1, 5)])  # NULL: unusable
+    share = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    cut = [i - (i + 1) * share * F.col(f"n{i + 1}") / F.col(f"n{i}") for i in (1, 2, 3)]
+    usable = (cut[0] > 0) & (cut[1] > 0) & (cut[2] > 0)
+    cuts = ones.select("half", "order", *[F.when(F.coalesce(usable, F.lit(False)), own).otherwise(usual).alias(f"cut{i}")
+                                          for i, (own, usual) in enumerate(zip(cut, USUAL_CUTS), 1)])
+
+    context = Window.partitionBy("half", "context")  # at most 256 sequences
+    discounted = (every.join(F.broadcast(cuts), ["half", "order"])  # two rows for each order
+                  .select("half", "sequence", "n", F.shiftright("sequence", 8).alias("context"),
+                          F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3")).alias("cut"))
+                  .withColumn("total", F.sum("n").over(context)).withColumn("left_over", F.sum("cut").over(context)))
+    nothing = F.lit(None).cast("double")
+    numbers = F.explode(F.array(
+        F.struct(F.col("sequence"), ((F.col("n") - F.col("cut")) / F.col("total")).alias("part"), nothing.alias("rest")),
+        F.struct(F.col("context").alias("sequence"), nothing.alias("part"), (F.col("left_over") / F.col("total")).alias("rest"))))
+    return (discounted.select("half", numbers.alias("of")).select("half", "of.*")
+            .groupBy("half", "sequence").agg(F.max("part").alias("part"), F.max("rest").alias("rest")))
+
+
+def chances(longest: np.ndarray, known: np.ndarray, part: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The chance of the last byte of each sequence after the others; ``known`` sequences are in order."""
+
+    def looked_up(wanted: np.ndarray, values: np.ndarray, otherwise: float) -> np.ndarray:
+        if not len(known):
+            return np.full(len(wanted), otherwise)
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        return np.where((known[at] == wanted) & ~np.isnan(values[at]), values[at], otherwise)
+
+    chance = np.full(len(longest), 1 / 256)
+    for order in range(1, ORDER + 1):
+        own = _ending(longest, order)
+        chance = looked_up(own, part, 0.0) + looked_up(own >> 8, rest, 1.0) * chance
+    return np.maximum(chance, 1e-12)
+
+
+def _scored(docs: pa.Table, numbers: pa.Table) -> pa.Table:
+    """The perplexity per byte of each document of a block."""
+    numbers = numbers.sort_by("sequence")
+    known, part, rest = (numbers[name].to_numpy() for name in ("sequence", "part", "rest"))
+    ids, languages, found = [], [], []
+    for rows in _opened(docs):
+        lengths = np.array([len(row["text"]) for row in rows])
+        longest, place = np.unique(np.concatenate([sequences(row["text"]) for row in rows]), return_inverse=True)
+        bits = np.bincount(np.repeat(np.arange(len(rows)), lengths), -np.log2(chances(longest, known, part, rest))[place], len(rows))
+        found += [float(2 ** (b / n)) if n else None for b, n in zip(bits, lengths)]
+        ids += [row["doc_id"] for row in rows]
+        languages += [row["lang"] for row in rows]
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "lang": pa.array(languages, pa.string()),
+                     "perplexity": pa.array(found, pa.float64())})
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``perplexity`` of every document; ``trusted`` holds the ids to learn from."""
+    count = shards_for(docs, BLOCK_CHARS)
+    count += count % 2  # blocks of even and of odd number are the two halves
+    dealt = _dealt(docs, count)
+    good = trusted.select(_block(F.col("doc_id"), count), "doc_id")
+    # One plan from here on, in which the dealt texts are moved once and read twice.
+    sent = (dealt.groupBy("block").cogroup(good.groupBy("block")).applyInArrow(_sent, "block int, sequence long, n long")
+            .withColumn("half", F.col("block") % 2).repartition(count, "sequence"))
+    # What one half has counted serves the other.
+    counts = sent.filter("n > 0").groupBy("sequence", (1 - F.col("half")).alias("half")).agg(F.sum("n").alias("n"))
+    numbers = (sent.select("block", "half", "sequence").join(kneser_ney(counts).hint("shuffle_hash"), ["sequence", "half"])
+               .select("block", "sequence", F.col("part").cast("float"), F.col("rest").cast("float")))
+    return (dealt.groupBy("block").cogroup(numbers.groupBy("block"))
+            .applyInArrow(_scored, "doc_id long, lang string, perplexity double"))
+
+
+def limits(known: DataFrame, tail: float) -> DataFrame:
+    """``of`` (a language), ``low`` and ``high``, from the perplexities of trusted documents.
+
+    With n documents, a limit is the language's own quantile with weight
+    n / (n + 1 / tail), and else the quantile of all languages' documents
+    relative to the middle of their language.  It lies further out by a factor
+    of exp(UNSURE / n), which vanishes as n grows.
+    """
+    known = known.select(F.col("lang").alias("of"), F.log("perplexity").alias("x"))
+    quantiles = lambda column: [F.percentile_approx(column, share, 10_000).alias(name) for name, share in
+                                (("own_low", tail), ("middle", 0.5), ("own_high", 1 - tail))]
+    own = known.groupBy("of").agg(*quantiles("x"), F.count(F.lit(1)).alias("n"))
+    relative = known.join(F.broadcast(own.select(F.col("of").alias("_of"), "middle")), F.col("of").eqNullSafe(F.col("_of")))
+    usual = relative.select((F.col("x") - F.col("middle")).alias("x")).agg(
+        F.percentile_approx("x", tail, 10_000).alias("below"), F.percentile_approx("x", 1 - tail, 10_000).alias("above"))
+    weight = F.col("n") / (F.col("n") + 1 / tail)
+    mixed = lambda own, usual: weight * F.col(own) + (1 - weight) * (F.col("middle") + F.col(usual))
+    return own.join(F.broadcast(usual), F.lit(True)).select(  # one row
+        "of", F.exp(mixed("own_low", "below") - UNSURE / F.col("n")).alias("low"),
+        F.exp(mixed("own_high", "above") + UNSURE / F.col("n")).alias("high"))
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame, tail: float = 0.002) -> DataFrame:
@@ -125,25 +233,10 @@ def judged_documents(docs: DataFrame, labels: DataFrame, tail: float = 0.002) ->
     Trusted are the documents labelled as good and not toxic.  ``tail`` is the
     share of them that lies outside the limits, on either side.
     """
-    good = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct())
-    trusted = docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id")
-    scores = stored(perplexities(docs, trained(trusted)), "perplexities")
+    good = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
+            .select(F.col("doc_id").cast("long").alias("doc_id")).distinct())
+    scores = stored(perplexities(docs, good), "perplexities")
     known = scores.join(good, "doc_id").filter("perplexity is not null")
-    limits = lambda: (F.percentile_approx("perplexity", tail, 10_000).alias("low"),
-                      F.percentile_approx("perplexity", 1 - tail, 10_000).alias("high"), F.count(F.lit(1)).alias("n"))
-    by_language = known.groupBy(F.col("lang").alias("of")).agg(*limits(), F.percentile_approx("perplexity", 0.5).alias("middle"))
-    # How far documents lie apart within a language, learned from all languages together.
-    relative = known.join(by_language.filter(F.col("n") >= MIN_TRUSTED), F.col("lang").eqNullSafe(F.col("of"))).select(
-        (F.col("perplexity") / F.col("middle")).alias("perplexity"))
-    spread = relative.agg(*limits()).select((F.col("high") / F.col("low")).alias("spread"))
-    of_all = known.agg(*[x.alias(f"any_{name}") for name, x in zip(("low", "high", "n"), limits())])
-    judged = (scores.join(F.broadcast(of_all.join(spread, F.lit(True))), F.lit(True), "left")  # one row
-              .join(by_language, F.col("lang").eqNullSafe(F.col("of")), "left"))
-    few = lambda n: F.col(n) * tail < 1  # the wanted share of them is less than one document
-    any_low = F.when(few("any_n"), F.col("any_low") / F.col("spread")).otherwise(F.col("any_low"))
-    any_high = F.when(few("any_n"), F.col("any_high") * F.col("spread")).otherwise(F.col("any_high"))
-    low = F.when(few("n"), F.col("middle") / F.col("spread")).otherwise(F.coalesce("low", any_low))
-    high = F.when(few("n"), F.col("middle") * F.col("spread")).otherwise(F.coalesce("high", any_high))
-    inside = F.when(F.coalesce("n", F.lit(MIN_TRUSTED)) >= MIN_TRUSTED, F.col("perplexity").between(low, high))
-    return judged.select("doc_id", "lang", "perplexity",
-                         (F.col("perplexity").isNotNull() & F.coalesce(inside, F.lit(True))).alias("kept"))
+    judged = scores.join(limits(known, tail), F.col("lang").eqNullSafe(F.col("of")), "left")
+    inside = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
+    return judged.select("doc_id", "lang", "perplexity", (F.col("perplexity").isNotNull() & inside).alias("kept"))

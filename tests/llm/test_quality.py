@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from claimcost.llm import language, perplexity, quality_rules
@@ -73,6 +75,50 @@ def test_perplexity_keeps_clean_documents_of_a_rare_language(spark):
     assert judged.filter("lang = 'cc' and kept").count() == 30
 
 
+def test_language_model_matches_plain_calculation(spark):
+    learned, order = [b"the cat sat on the mat that the cat had", b"that hat", "кот и дом".encode(), b"aaaa aaaa"], perplexity.ORDER
+    counts = {order: Counter(bytes(padded[i:i + order]) for text in learned for padded in [b" " * (order - 1) + text]
+                             for i in range(len(text)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(longer[1:] for longer in counts[n + 1])
+
+    def chance(sequence):
+        if not sequence:
+            return 1 / 256
+        own = counts[len(sequence)]
+        ones = [sum(n == i for n in own.values()) for i in range(1, 5)]
+        cut = [0.5, 1, 1.5]
+        if all(ones):
+            share = ones[0] / (ones[0] + 2 * ones[1])
+            estimated = [i - (i + 1) * share * ones[i] / ones[i - 1] for i in (1, 2, 3)]
+            cut = estimated if min(estimated) > 0 else cut
+        after = {s: n for s, n in own.items() if s[:-1] == sequence[:-1]}
+        if not after:
+            return chance(sequence[1:])
+        left = sum(cut[min(n, 3) - 1] for n in after.values())
+        seen = after.get(sequence, 0)
+        return (seen - (cut[min(seen, 3) - 1] if seen else 0) + left * chance(sequence[1:])) / sum(after.values())
+
+    number = lambda sequence: int.from_bytes(b"\1" + sequence)
+    frame = spark.createDataFrame([(0, number(s), n) for s, n in counts[order].items()], "half int, sequence long, n long")
+    model = perplexity.kneser_ney(frame).toPandas().sort_values("sequence")
+    wanted = sorted(set(perplexity.sequences("the hat of кит aaaaa zebra".encode()).tolist()))
+    got = perplexity.chances(np.array(wanted), *(model[name].to_numpy() for name in ("sequence", "part", "rest")))
+    assert np.allclose(got, [max(chance(s.to_bytes(order + 1)[1:]), 1e-12) for s in wanted])
+
+
+def test_documents_are_judged_without_their_own_counts(spark):
+    docs = spark.createDataFrame([(1, "alone " * 50, "en")], "doc_id long, text string, lang string")
+    assert abs(perplexity.perplexities(docs, docs.select("doc_id")).first()["perplexity"] - 256) < 1e-6
+
+
+def test_limits_tighten_gradually(spark):
+    draw = random.Random(3)
+    rows = [(lang, math.exp(draw.gauss(2, 0.1))) for lang, n in (("a", 3000), ("b", 40), ("c", 1)) for _ in range(n)]
+    found = {r["of"]: r["high"] / r["low"] for r in perplexity.limits(spark.createDataFrame(rows, "lang string, perplexity double"), 0.002).collect()}
+    assert 1.5 < found["a"] < found["b"] < 3 < math.exp(8) < found["c"]
+
+
 def test_rows_with_one_id_are_kept_or_rejected_by_their_own_text(spark):
     docs = frame(spark, documents()).filter("length(text) > 300").limit(1)
     bad = docs.withColumn("text", F.lit("too short"))
