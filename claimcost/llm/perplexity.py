@@ -25,6 +25,7 @@ is rejected; a NULL ``doc_id`` is never trusted; repeated rows are judged alike.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcost.llm.exchange import shards_for
-from claimcost.llm.scratch import stored, texts
+from claimcost.llm.scratch import reading_tasks, stored, texts
 
 ORDER = 5  # bytes in a sequence; seven fit a number
 BLOCK_CHARS, CHUNK_BYTES = 32 << 20, 4 << 20
@@ -73,8 +73,7 @@ def _dealt(docs: DataFrame, count: int) -> DataFrame:
 
     own = texts(docs, F.col("lang").cast("string").alias("lang"))
     block = _block(F.coalesce("doc_id", F.xxhash64("text")), count)
-    return (own.select(block, "doc_id", "lang", "text").mapInArrow(run, "block int, doc_id long, lang string, packed binary")
-            .repartition(count, "block"))
+    return own.select(block, "doc_id", "lang", "text").mapInArrow(run, "block int, doc_id long, lang string, packed binary")
 
 
 def _block(doc_id, count: int):
@@ -129,11 +128,11 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     sequences count the different bytes seen before them.
     """
     sequence = F.col("sequence")
-    pairs = F.explode(F.array(*[F.struct(F.lit(order).alias("order"), _ending(sequence, order).alias("sequence"),
-                                         _ending(sequence, order + 1).alias("longer")) for order in range(1, ORDER)]))
-    shorter = (counts.select("half", pairs.alias("pair")).select("half", "pair.*").distinct()
-               .groupBy("half", "order", "sequence").agg(F.count(F.lit(1)).alias("n")))
-    every = counts.select("half", F.lit(ORDER).alias("order"), "sequence", "n").unionByName(shorter)
+    endings = F.explode(F.array(*[F.struct(
+        F.lit(order).alias("order"), _ending(sequence, order).alias("sequence"), _ending(sequence, min(order + 1, ORDER)).alias("longer"),
+        (F.col("n") if order == ORDER else F.lit(1).cast("long")).alias("n")) for order in range(1, ORDER + 1)]))
+    every = (counts.select("half", endings.alias("of")).groupBy("half", "of.order", "of.sequence", "of.longer")
+             .agg(F.max("of.n").alias("n")).groupBy("half", "order", "sequence").agg(F.sum("n").alias("n")))
 
     ones = every.groupBy("half", "order").agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)])
     ones = ones.select("half", "order", *[F.nullif(F.col(f"n{i}"), F.lit(0)).alias(f"n{i}") for i in range(1, 5)])  # NULL: unusable
@@ -190,13 +189,14 @@ def _scored(docs: pa.Table, numbers: pa.Table) -> pa.Table:
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` of every document; ``trusted`` holds the ids to learn from."""
-    count = shards_for(docs, BLOCK_CHARS)
-    count += count % 2  # blocks of even and of odd number are the two halves
-    dealt = _dealt(docs, count)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    count = 2 * max(1, math.ceil(chars / BLOCK_CHARS / 2))  # blocks of even and of odd number are the two halves
+    tasks = max(count, reading_tasks(docs))
+    dealt = _dealt(docs, count).repartition(tasks, "block")
     good = trusted.select(_block(F.col("doc_id"), count), "doc_id")
     # One plan from here on, in which the dealt texts are moved once and read twice.
     sent = (dealt.groupBy("block").cogroup(good.groupBy("block")).applyInArrow(_sent, "block int, sequence long, n long")
-            .withColumn("half", F.col("block") % 2).repartition(count, "sequence"))
+            .withColumn("half", F.col("block") % 2).repartition(tasks, "sequence"))
     # What one half has counted serves the other.
     counts = sent.filter("n > 0").groupBy("sequence", (1 - F.col("half")).alias("half")).agg(F.sum("n").alias("n"))
     numbers = (sent.select("block", "half", "sequence").join(kneser_ney(counts).hint("shuffle_hash"), ["sequence", "half"])
