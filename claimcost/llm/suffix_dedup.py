@@ -158,9 +158,9 @@ def refine_parts(block: Block, rows: list[dict]) -> None:
         smallest[smaller], distance[smaller] = other[smaller], step
     group = distance // PART
     shared = s.at + distance - PART * group
-    # A part is a row of neighbouring strings with the same shared bytes.
+    # A part is a row of neighbouring strings with the same shared bytes at the same distance from their bucket.
     new = np.ones(len(s.at), bool)
-    new[1:] = (np.diff(s.start) != 1) | (np.diff(shared) != 0) | (s.doc[1:] != s.doc[:-1])
+    new[1:] = (np.diff(s.start) != 1) | (np.diff(shared) != 0) | (np.diff(group) != 0) | (s.doc[1:] != s.doc[:-1])
     head = np.flatnonzero(new)
     size = np.diff(head, append=len(s.at))
     ids = string_ids(s.text, _SALTS[0])

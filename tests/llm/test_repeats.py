@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from claimcost.llm import substring_dedup, suffix_dedup
@@ -86,3 +88,21 @@ def test_only_repeats_are_cut_from_texts(spark):
             assert len(row["text"].split()) == len(was.split()) - removed[row["doc_id"]]
         else:
             assert row["text"] == was
+
+
+def test_an_open_string_has_one_bucket_wherever_its_open_place_begins():
+    """Made-up prose; equal strings of two documents must meet in one bucket, however much around them is open."""
+    draw = random.Random(3)
+    text = "".join(draw.choice("abcde fgh ijk") for _ in range(3000)).encode()
+
+    def buckets(begin):
+        caught = []
+        block = SimpleNamespace(open=caught.append)
+        suffix_dedup.refine_parts(block, [{"doc_id": 1, "text": text, "start": np.array([begin]), "width": np.array([len(text) - begin]),
+                                           "open": np.array([True])}])
+        places = caught[0]
+        return {start + i: key for key, start, width in zip(places.key, places.start, places.width) for i in range(width - 49)}
+
+    whole = buckets(0)
+    for begin in range(1, 400):
+        assert all(whole[place] == key for place, key in buckets(begin).items())
