@@ -12,6 +12,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import json
 import pkgutil
@@ -20,6 +21,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that one task writes to at a time, and the rows it holds back for each.
+OPEN_FILES, OPEN_FILE_BYTES = 64, 16 << 20
+
 
 def store_root(spark: SparkSession, explicit: str | None = None) -> str:
     """The folder that holds stored tables.
@@ -82,7 +86,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
     partitions together and splits a hot one, so each folder gets a few
     well-sized files instead of one file per task.  Pass ``rebalance=False``
     when the rows already arrive grouped by partition (e.g. generated from a
-    table stored with the same partitioning), to spare the extra shuffle.
+    table stored with the same partitioning), to spare the extra shuffle; each
+    task then keeps a file open per folder instead of sorting its rows first.
     """
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
@@ -91,7 +96,28 @@ def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by and not rebalance:
+        # Small row groups: every open file holds one in memory.
+        writer = writer.option("parquet.block.size", OPEN_FILE_BYTES)
+    settings = {} if rebalance else {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    with _settings(df.sparkSession, settings):
+        writer.parquet(path)
+
+
+@contextlib.contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the time of one write."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def new_build(path: str) -> str:
