@@ -61,6 +61,15 @@ def dimension_slices(df: DataFrame, dims=DIMENSIONS) -> DataFrame:
         .drop("_slice")
 
 
+# Cube rows that a task slices by all dimensions at a time.
+ROWS_PER_TASK = 100_000
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with the same keys together, in as many parts as it takes for each to be sliced in memory."""
+    return rows.repartition(max(8, -(-rows.count() // ROWS_PER_TASK)), *keys)
+
+
 # Months in one 64-bit number; a longer history takes several.
 MONTHS_PER_WORD = 60
 
@@ -73,6 +82,14 @@ def _month_bits(first: dt.date, count: int) -> list[Column]:
             .otherwise(F.lit(0).cast("long")) for start in range(0, count, MONTHS_PER_WORD)]
 
 
+def _in_window(words: list[Column], report: int, months: int) -> Column:
+    """Whether the month bits have one in the window of ``months`` that ends with the given report month."""
+    window = ((1 << months) - 1) << report
+    parts = [window >> (i * MONTHS_PER_WORD) & ((1 << MONTHS_PER_WORD) - 1) for i in range(len(words))]
+    return reduce(lambda a, b: a | b, [word.bitwiseAND(F.lit(part).cast("long")) != 0
+                                       for word, part in zip(words, parts, strict=True) if part])
+
+
 def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rules = DEFAULT_RULES, dims=()) -> DataFrame:
     """Per method, slice and report month: rolling loss and distinct pairs.
 
@@ -97,17 +114,14 @@ def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rule
              for m in methods for i, bit in enumerate(bits)}
     placed = rows.select(*dict.fromkeys([*grain, *pair, "registry_month", *(f"_own_{m}" for m in methods)]))
     if dims:
-        placed = placed.repartition(*pair)
+        placed = dealt_out(placed, *pair)
     months = placed.groupBy(*dict.fromkeys([*grain, *pair])).agg(*words.values())
     if dims:
         months = dimension_slices(months, dims).groupBy(*by, *pair).agg(
             *[F.bit_or(f"_{m}_{i}").alias(f"_{m}_{i}") for m, i in words])
 
     def seen(method: str, report: int) -> Column:
-        window = ((1 << n) - 1) << report
-        parts = [window >> (i * MONTHS_PER_WORD) & ((1 << MONTHS_PER_WORD) - 1) for i in range(len(bits))]
-        return reduce(lambda a, b: a | b, [F.col(f"_{method}_{i}").bitwiseAND(F.lit(part).cast("long")) != 0
-                                           for i, part in enumerate(parts) if part])
+        return _in_window([F.col(f"_{method}_{i}") for i in range(len(bits))], report, n)
 
     counts = months.groupBy(*by).agg(*[F.count(F.when(seen(m, r), 1)).alias(f"_{m}_{r}") for m in methods for r in range(len(reports))])
     pairs = counts.select(*by, F.explode(F.array(*[

@@ -2,6 +2,7 @@
 
 from unittest.mock import MagicMock
 
+from claimcost.operators import metrics
 from claimcost.sources import store
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -16,3 +17,8 @@ def test_rows_that_arrive_by_partition_are_written_unsorted(spark):
     store.write_table(df, "nowhere", ("month",), rebalance=False)
     assert seen[0] >= 40  # a task's rows go to the report months of several years
     assert spark.conf.get(WRITERS, None) == before
+
+
+def test_parts_to_slice_grow_with_the_rows(spark):
+    rows = spark.range(10 * metrics.ROWS_PER_TASK)
+    assert metrics.dealt_out(rows, "id").rdd.getNumPartitions() == 10
