@@ -325,22 +325,29 @@ def change_significance(cube: DataFrame, as_of, dims=DIMENSIONS, rules: Rules =
     """
     first, last = report_window(as_of, rules)
     n, month = rules.window_months, F.col("registry_month")
-    rows = cube.where((month >= lit_date(add_months(first, -(n - 1)))) & (month <= lit_date(last)) & _timely_flag(rules)).select(
+    start = add_months(first, -(n - 1))
+    reports = [add_months(first, i) for i in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+    rows = dealt_out(cube.where((month >= lit_date(start)) & (month <= lit_date(last)) & _timely_flag(rules)).select(
         *dims, "patient_id", "clinic_legal_id", "registry_month", F.coalesce("loss", F.lit(0)).cast("double").alias("loss"),
-        F.when(F.col("patient_id").isNull(), F.col("clinic_legal_id")).alias("_clinic")).repartition("patient_id", "_clinic")
+        F.when(F.col("patient_id").isNull(), F.col("clinic_legal_id")).alias("_clinic")), "patient_id", "_clinic")
     unit = ["dimension", "dimension_value", "patient_id", "_clinic"]
-    monthly = dimension_slices(rows, dims).groupBy(*unit, "clinic_legal_id", "registry_month").agg(F.sum("loss").alias("loss"))
-    covered = month_sequence(F.greatest(month, lit_date(first)), F.least(F.add_months(month, n - 1), lit_date(last)))
-    units = (monthly.select(*unit, "clinic_legal_id", "loss", F.explode(covered).alias("report_month"))
-             .groupBy(*unit, "clinic_legal_id", "report_month").agg(F.sum("loss").alias("loss"))
-             .groupBy(*unit, "report_month").agg(F.sum("loss").alias("loss"), F.count(F.lit(1)).cast("double").alias("pairs")))
-    # Every unit is "now" in its own month and "before" a year later.
-    zero = F.lit(0.0)
-    turns = units.select(*unit, F.explode(F.array(
-        F.struct("report_month", F.col("loss").alias("a"), F.col("pairs").alias("p"), zero.alias("b"), zero.alias("q")),
-        F.struct(F.add_months("report_month", 12).alias("report_month"), zero.alias("a"), zero.alias("p"), F.col("loss").alias("b"),
-                 F.col("pairs").alias("q")))).alias("t")).groupBy(*unit, "t.report_month").agg(
-        *[F.sum(f"t.{x}").alias(x) for x in "apbq"])
+    # One row per pair, then per unit, with a column for every report month.
+    bits = _month_bits(start, len(reports) + n - 1)
+    pairs = dimension_slices(rows, dims).groupBy(*unit, "clinic_legal_id").agg(
+        *[F.bit_or(bit).alias(f"_w{i}") for i, bit in enumerate(bits)],
+        *[F.sum(F.when(month.between(lit_date(add_months(report, -(n - 1))), lit_date(report)), F.col("loss")).otherwise(0.0)).alias(f"_l{r}")
+          for r, report in enumerate(reports)])
+    words = [F.col(f"_w{i}") for i in range(len(bits))]
+    units = pairs.groupBy(*unit).agg(
+        *[F.sum(f"_l{r}").alias(f"_l{r}") for r in range(len(reports))],
+        *[F.count(F.when(_in_window(words, r, n), 1)).cast("double").alias(f"_p{r}") for r in range(len(reports))])
+    # Every report month beside that of a year before.
+    years = [F.struct(lit_date(reports[r]).alias("report_month"), *[F.col(f"_{column}{at}").alias(name) for name, column, at in (
+        ("a", "l", r), ("p", "p", r), ("b", "l", r - 12), ("q", "p", r - 12))]) for r in range(12, len(reports))]
+    if not years:
+        years = [F.struct(lit_date(last).alias("report_month"), *[F.lit(0.0).alias(x) for x in "apbq"])]
+    turns = units.select("dimension", "dimension_value", F.explode(F.filter(
+        F.array(*years), lambda t: (t["p"] > 0) | (t["q"] > 0))).alias("t")).select("dimension", "dimension_value", "t.*")
     products = {x + y: F.sum(F.col(x) * F.col(y)).alias(x + y) for x, y in ("aa", "ap", "pp", "bb", "bq", "qq", "ab", "aq", "pb", "pq")}
     sums = turns.groupBy("dimension", "dimension_value", "report_month").agg(
         *[F.sum(x).alias(x) for x in "apbq"], *products.values(), F.count(F.when(F.col("p") > 0, 1)).alias("units_now"),

@@ -1,13 +1,24 @@
 """What must not grow faster than the claims: sorted rows, and copies of rows that are moved."""
 
+import contextlib
+import io
+import re
 from unittest.mock import MagicMock
 
 from claimcost.operators import metrics
+from claimcost.plans.pipeline import cube_schema
 from claimcost.sources import store
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
+def plan_of(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("extended")
+    return out.getvalue()
+
+
 def test_rows_that_arrive_by_partition_are_written_unsorted(spark):
     before = spark.conf.get(WRITERS, None)
     seen, df = [], MagicMock(sparkSession=spark)
@@ -19,6 +30,11 @@ def test_rows_that_arrive_by_partition_are_written_unsorted(spark):
     assert spark.conf.get(WRITERS, None) == before
 
 
+def test_significance_does_not_repeat_rows_per_report_month(spark):
+    cube = spark.createDataFrame([], cube_schema())
+    assert "sequence(" not in plan_of(metrics.change_significance(cube, "2023-12-01"))
+
+
 def test_parts_to_slice_grow_with_the_rows(spark):
     rows = spark.range(10 * metrics.ROWS_PER_TASK)
     assert metrics.dealt_out(rows, "id").rdd.getNumPartitions() == 10
