@@ -147,17 +147,20 @@ def rolling_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rule
     return out.withColumn("avg_bill", ratio(F.col("loss"), F.col("pairs")))
 
 
-def monthly_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def monthly_measures(cube: DataFrame, as_of, by=(), methods=METHODS, rules: Rules = DEFAULT_RULES, dims=()) -> DataFrame:
     """Per method, slice and report month: loss and pairs of that single month.
 
-    Pairs are the distinct ``<patient or 0>-<clinic>`` keys, so a NULL
-    patient and patient 0 at one clinic are one pair.
+    Slices are chosen as in ``rolling_measures``.  Pairs are the distinct
+    ``<patient or 0>-<clinic>`` keys, so a NULL patient and patient 0 at one
+    clinic are one pair.
     """
     first, last = report_window(as_of, rules)
     rows = cube.where((F.col("registry_month") >= lit_date(first)) & (F.col("registry_month") <= lit_date(last)))
-    rows = _stack_methods(rows, methods, rules).withColumn(
-        "_key", current_month_key(F.col("patient_id"), F.col("clinic_legal_id"))).where(F.col("_key").isNotNull())
-    out = rows.groupBy("method", *by, F.col("registry_month").alias("report_month")).agg(
+    rows = rows.withColumn("_key", current_month_key(F.col("patient_id"), F.col("clinic_legal_id"))).where(F.col("_key").isNotNull())
+    if dims:
+        rows = dimension_slices(dealt_out(rows.select(*dims, "registry_month", "registry_finalized_date", "loss", "_key"), "_key"), dims)
+        by = ("dimension", "dimension_value")
+    out = _stack_methods(rows, methods, rules).groupBy("method", *by, F.col("registry_month").alias("report_month")).agg(
         F.sum("loss").cast("decimal(38,2)").alias("loss"),
         F.count_distinct("_key").alias("pairs"))
     return out.withColumn("avg_bill", ratio(F.col("loss"), F.col("pairs")))
@@ -180,8 +183,7 @@ def avg_bill_by_dimension(cube: DataFrame, as_of, dims=DIMENSIONS, rules: Rules
 
 def avg_bill_monthly_by_dimension(cube: DataFrame, as_of, dims=DIMENSIONS,
                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
-    sliced = dimension_slices(cube, dims)
-    return monthly_measures(sliced, as_of, ("dimension", "dimension_value"), METHODS, rules).select(
+    return monthly_measures(cube, as_of, (), METHODS, rules, dims).select(
         "method", "report_month", "dimension", "dimension_value", "loss", "pairs", "avg_bill")
 
 

@@ -35,6 +35,14 @@ def test_significance_does_not_repeat_rows_per_report_month(spark):
     assert "sequence(" not in plan_of(metrics.change_significance(cube, "2023-12-01"))
 
 
+def test_sliced_months_are_counted_where_their_pairs_are(spark):
+    cube = spark.range(3).selectExpr(*[f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in cube_schema()
+                                       if f.name not in ("clinic_legal_id", "registry_month")],
+                                     "id as clinic_legal_id", "date'2022-05-01' as registry_month")
+    moved = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan_of(metrics.avg_bill_monthly_by_dimension(cube, "2023-12-01")))
+    assert moved and not [keys for keys in moved if "_key" in keys and "dimension" in keys]
+
+
 def test_parts_to_slice_grow_with_the_rows(spark):
     rows = spark.range(10 * metrics.ROWS_PER_TASK)
     assert metrics.dealt_out(rows, "id").rdd.getNumPartitions() == 10
