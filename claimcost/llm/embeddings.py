@@ -9,6 +9,11 @@ everything below it, others are split, down to blocks whose vectors are
 compared by matrix products.  The principal directions only decide the order
 and the boxes; no link depends on them.
 
+Where few boxes lie apart, most pairs of blocks have to be compared.  They are
+gathered by pairs of tiles, long stretches of the sequence: a task gets every
+block of its two tiles once, so a vector moves as often as there are tiles, not
+as often as there are blocks.
+
 Equal vectors are one class from the start.  Blocks return counts of links and
 a spanning forest of them, never all pairs.
 
@@ -35,6 +40,8 @@ from claimcost.llm.scratch import reading_tasks, stored
 BLOCK_VECTORS = 2048
 FAN_OUT = 16
 LEADING = 8
+TILE_BYTES = 16 << 20  # vectors that a task holds while others pass by
+LEAST_TILES = 6  # so that small tables are compared by several tasks, too
 
 
 def _usable(vector: Column) -> Column:
@@ -123,28 +130,52 @@ def _near_intervals(boxes: DataFrame, count: int, width: float) -> DataFrame:
     return pairs
 
 
+def _tile_pairs(near: DataFrame, tile: int) -> DataFrame:
+    """The blocks that each pair of tiles needs, and which earlier ``others`` each is compared with there."""
+    first, second = (F.floor(F.col(name) / tile).cast("long") for name in ("a", "b"))
+    pair = (second * (second + 1) / 2 + first).cast("int").alias("pair")
+    return (near.select(pair, F.explode(F.array(F.struct(F.col("a").alias("block"), F.lit(None).cast("long").alias("other")),
+                                                F.struct(F.col("b").alias("block"), F.col("a").alias("other")))).alias("use"))
+            .groupBy("pair", "use.block").agg(F.collect_set("use.other").alias("others"),
+                                              F.max(F.col("use.other").isNull()).alias("held")))
+
+
+def _linked(a: tuple, b: tuple, same: bool, least: float) -> pa.RecordBatch:
+    """Numbers of links between two blocks, and a spanning forest of them."""
+    # Single precision finds the candidates, double precision decides.
+    left, right = np.nonzero(a[3] @ b[3].T >= least - 1e-4)
+    if same:
+        left, right = left[left < right], right[left < right]
+    linked = np.concatenate([np.einsum("ij,ij->i", a[2][left[i:i + 65536]], b[2][right[i:i + 65536]]) >= least
+                             for i in range(0, len(left) + 1, 65536)])
+    left, right = left[linked], right[linked]
+    n = len(a[0])
+    both = np.concatenate([a[0], b[0]])
+    links = np.concatenate([np.bincount(left, b[1][right], n), np.bincount(right, a[1][left], len(b[0]))])
+    root = forest(len(both), left, right + n)
+    used = np.flatnonzero(links > 0)
+    return pa.record_batch({"a": pa.array(both[used]), "b": pa.array(both[root[used]]),
+                            "links": pa.array(links[used].astype(np.int64))})
+
+
 def _compare(least: float):
+    """Compare the blocks of each pair of tiles, which arrive in order: those to hold come first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, held = None, {}
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = [np.frombuffer(row[f"{side}_ids"], np.int64) for side in "ab"]
-                copies = [np.frombuffer(row[f"{side}_copies"], np.int64) for side in "ab"]
-                units = [np.frombuffer(row[f"{side}_units"], np.float64).reshape(len(own), -1)
-                         for side, own in zip("ab", ids, strict=True)]
-                # Single precision finds the candidates, double precision decides.
-                left, right = np.nonzero(units[0].astype(np.float32) @ units[1].astype(np.float32).T >= least - 1e-4)
-                if row["a"] == row["b"]:
-                    left, right = left[left < right], right[left < right]
-                linked = np.concatenate([np.einsum("ij,ij->i", units[0][left[i:i + 65536]], units[1][right[i:i + 65536]])
-                                         >= least for i in range(0, len(left) + 1, 65536)])
-                left, right = left[linked], right[linked]
-                n = len(ids[0])
-                both = np.concatenate(ids)
-                links = np.concatenate([np.bincount(left, copies[1][right], n), np.bincount(right, copies[0][left], len(ids[1]))])
-                root = forest(len(both), left, right + n)
-                used = np.flatnonzero(links > 0)
-                yield pa.record_batch({"a": pa.array(both[used]), "b": pa.array(both[root[used]]),
-                                       "links": pa.array(links[used].astype(np.int64))})
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                if row["pair"].as_py() != pair:
+                    pair, held = row["pair"].as_py(), {}
+                ids, copies = (np.frombuffer(row[name].as_buffer(), np.int64) for name in ("ids", "copies"))
+                units = np.frombuffer(row["units"].as_buffer(), np.float64).reshape(len(ids), -1)
+                number, own = row["block"].as_py(), (ids, copies, units, units.astype(np.float32))
+                if row["held"].as_py():
+                    held[number] = own
+                for other in row["others"].as_py():
+                    found = _linked(held[other], own, other == number, least)
+                    if found.num_rows:
+                        yield found
     return run
 
 
@@ -155,12 +186,15 @@ def _links(classes: DataFrame, count: int, min_cosine: float) -> DataFrame:
     order = blocks.select("made", "low", "high")
     # Consecutive numbers for a few thousand vectors each.
     numbered = stored(order.join(_numbers(order), "made"), "numbered")
-    near = _near_intervals(numbered, numbered.count(), width)
-    full = blocks.join(numbered.select("made", "block"), "made")
-    side = lambda name: full.select(F.col("block").alias(name), *[F.col(c).alias(f"{name}_{c}")
-                                                                  for c in ("ids", "copies", "units")])
-    return stored(near.join(side("a"), "a").join(side("b"), "b").mapInArrow(
-        _compare(min_cosine), "a long, b long, links long"), "found")
+    n_blocks = numbered.count()
+    near = _near_intervals(numbered, n_blocks, width)
+    block_bytes = 8 * BLOCK_VECTORS * len(classes.select("embedding").first()[0])
+    tile = max(1, min(TILE_BYTES // block_bytes, math.ceil(n_blocks / LEAST_TILES)))
+    tiles = math.ceil(n_blocks / tile)
+    needed = _tile_pairs(near, tile).join(numbered.select("made", "block"), "block")
+    dealt = (blocks.select("made", "ids", "copies", "units").join(needed, "made").drop("made")
+             .repartitionById(tiles * (tiles + 1) // 2, F.col("pair")).sortWithinPartitions("pair", "block"))
+    return stored(dealt.mapInArrow(_compare(min_cosine), "a long, b long, links long"), "found")
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:

@@ -63,3 +63,14 @@ def test_vector_links(spark, monkeypatch):
     assert len(links) > 500
     assert {r[0]: tuple(r[1:]) for r in embeddings.near_duplicates(table).collect()} == expected
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_blocks_move_once_per_tile(spark):
+    blocks, tile = 24, 6
+    near = spark.range(blocks).selectExpr("id as a").join(spark.range(blocks).selectExpr("id as b")).filter("a <= b")
+    needed = embeddings._tile_pairs(near, tile).collect()
+    assert len(needed) == blocks * blocks // tile
+    compared = [(other, row["block"]) for row in needed for other in row["others"]]
+    assert sorted(compared) == [(a, b) for a in range(blocks) for b in range(a, blocks)]
+    held = {(row["pair"], row["block"]) for row in needed if row["held"]}
+    assert all((row["pair"], other) in held for row in needed for other in row["others"])
