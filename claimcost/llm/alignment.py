@@ -251,12 +251,17 @@ def aligned_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataF
         run, "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
 
 
-# One row per block: its documents, its id pairs with the number of documents that link them, and by document
-# which pairs it links how often.
+# One row per document: which of its block's id pairs it links how often.  The block's id pairs themselves, with the
+# number of documents that link them, are dealt out over the rows, so that no row holds a whole block.
 _DOCUMENT = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
-_BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-          "groups_sha256 array<string>, pair array<long>, documents array<int>, "
-          "linked array<int>, link array<int>, times array<long>")
+_ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+            "link array<int>, times array<long>, pair array<long>, documents array<int>")
+_ROW_GROUP = 16 << 20  # Spark reads thousands of rows at once, but never more than a row group
+
+
+def _lists(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """One list per row; ``first`` has each row's first place in ``values``, and the end."""
+    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values, kind))
 
 
 def link_statistics(docs: DataFrame, rank_file: str, piece_file: str) -> DataFrame:
@@ -275,43 +280,39 @@ def link_statistics(docs: DataFrame, rank_file: str, piece_file: str) -> DataFra
             digests = [hashlib.sha256(x).hexdigest() if x else "" for x in own.notation()]
             owner, pair, times = own.linked_pairs()
             known, place, documents = np.unique(pair, return_inverse=True, return_counts=True)
-            row = [(TaskContext.get().partitionId() << 32) + n, ids, own.n_a, own.n_b, own.n_groups, own.n_links, digests,
-                   known, documents, np.bincount(owner, minlength=len(ids)), place, times]
-            yield pa.record_batch([pa.array([value], kind) for value, kind in zip(row, _BLOCK_TYPES, strict=True)],
-                                  names=_BLOCK_NAMES)
-
-    blocks = stored(texts(docs).mapInArrow(align, _BLOCK), "aligned")
-    pairs = blocks.select("block", F.explode(F.arrays_zip("pair", "documents")).alias("p")).select("block", "p.*")
+            block = np.full(len(ids), (TaskContext.get().partitionId() << 32) + n)
+            linked = np.cumsum(np.append(0, np.bincount(owner, minlength=len(ids))))
+            dealt = np.arange(len(ids) + 1) * len(known) // len(ids)
+            yield pa.record_batch({
+                "block": pa.array(block, pa.int64()), "doc_id": pa.array(ids, pa.int64()), "n_a": pa.array(own.n_a),
+                "n_b": pa.array(own.n_b), "n_groups": pa.array(own.n_groups, pa.int64()),
+                "n_links": pa.array(own.n_links, pa.int64()), "groups_sha256": pa.array(digests, pa.string()),
+                "link": _lists(place, linked, pa.int32()), "times": _lists(times, linked, pa.int64()),
+                "pair": _lists(known, dealt, pa.int64()), "documents": _lists(documents, dealt, pa.int32())})
+
+    aligned = stored(texts(docs).mapInArrow(align, _ALIGNED), "aligned", **{"parquet.block.size": _ROW_GROUP})
+    pairs = aligned.select("block", F.explode(F.arrays_zip("pair", "documents")).alias("p")).select("block", "p.*")
     totals = pairs.groupBy("pair").agg(F.sum("documents").alias("count"))
     a_id = F.floor(F.col("pair") / b_size)
     highest = totals.groupBy(a_id.alias("a_id")).agg(F.max("count").alias("highest"))
     judged = totals.withColumn("a_id", a_id).join(highest, "a_id").select(
         "pair", "count", (F.col("count") == F.col("highest")).alias("best"))
     # A block has each pair once, so no pair is frequent here.
-    answers = pairs.select("block", "pair").join(judged, "pair").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("pair", "count", "best"))).alias("known"))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"
-                       and batch.column(name)[i].is_valid}
-                n = len(row["doc_id"])
-                best, count_sum = np.zeros(n, np.int64), np.zeros(n, np.int64)
-                if "count" in row:
-                    link, times = row["link"].to_numpy(), row["times"].to_numpy()
-                    owner = np.repeat(np.arange(n), row["linked"].to_numpy())
-                    np.add.at(best, owner, times * row["best"].to_numpy(zero_copy_only=False)[link])
-                    np.add.at(count_sum, owner, times * row["count"].to_numpy()[link])
-                yield pa.record_batch([row[name] for name in _DOCUMENT] + [pa.array(best), pa.array(count_sum)],
-                                      names=[*_DOCUMENT, "n_best", "count_sum"])
-
-    return (blocks.drop("pair", "documents").join(answers, "block", "left")
-            .select("*", F.col("known.count").alias("count"), F.col("known.best").alias("best")).drop("known")
-            .mapInArrow(add_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-                                "n_best long, count_sum long"))
-
-
-_BLOCK_NAMES = [column.split()[0] for column in _BLOCK.split(", ")]
-_BLOCK_TYPES = [pa.int64(), *[pa.list_(pa.int64())] * 5, pa.list_(pa.string()), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3,
-                pa.list_(pa.int64())]
+    answers = pairs.select(F.col("block").alias("asked_by"), "pair").join(judged, "pair")
+
+    def add_up(rows: pa.Table, known: pa.Table) -> pa.Table:
+        """The documents of one block, with the totals of its id pairs."""
+        known = known.sort_by("pair")
+        link, times = (rows.column(name).combine_chunks() for name in ("link", "times"))
+        owner = np.repeat(np.arange(len(rows)), link.value_lengths().to_numpy())
+        link, times = link.flatten().to_numpy(), times.flatten().to_numpy()
+        sums = {}
+        for name, column in (("n_best", "best"), ("count_sum", "count")):
+            total = np.zeros(len(rows), np.int64)
+            np.add.at(total, owner, times * known.column(column).to_numpy()[link].astype(np.int64))
+            sums[name] = pa.array(total)
+        return pa.table({name: rows.column(name) for name in _DOCUMENT} | sums)
+
+    return (aligned.drop("pair", "documents").groupBy("block").cogroup(answers.groupBy("asked_by"))
+            .applyInArrow(add_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+                                  "n_best long, count_sum long"))

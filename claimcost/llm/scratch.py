@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from claimcost.sources.store import store_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` to a new folder of the shared store and read it back.
 
     This cuts the lineage: what follows survives lost executors without
-    repeating the steps before it.
+    repeating the steps before it.  ``options`` are those of the Parquet writer.
     """
     spark = df.sparkSession
     path = f"{store_root(spark)}/text-{uuid.uuid4().hex}/{name}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

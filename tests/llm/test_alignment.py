@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimcost.llm import alignment
+from claimcost.llm import alignment, scratch
 from tests.llm.texts import documents, frame
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -79,3 +79,18 @@ def test_no_documents_and_null_ids(spark):
     docs = frame(spark, documents())
     assert alignment.link_statistics(docs.limit(0), RANKS, PIECES).count() == 0
     assert alignment.link_statistics(docs.selectExpr("cast(null as long) as doc_id", "text"), RANKS, PIECES).count() == docs.count()
+
+
+def test_no_stored_row_holds_a_whole_block(spark, monkeypatch):
+    kept = []
+
+    def stored(df, name, **options):
+        kept.append(scratch.stored(df, name, **options))
+        return kept[-1]
+
+    monkeypatch.setattr(alignment, "stored", stored)
+    docs = frame(spark, documents()).coalesce(1)
+    assert alignment.link_statistics(docs, RANKS, PIECES).count() == docs.count()
+    rows = [(len(row["link"]), len(row["pair"])) for row in kept[0].collect()]
+    assert len(rows) == docs.count()
+    assert max(pairs for _, pairs in rows) <= sum(pairs for _, pairs in rows) / len(rows) + 1
