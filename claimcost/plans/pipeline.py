@@ -89,15 +89,13 @@ class Pipeline:
                           partition_by=("registry_month",), schema=cube_schema())
 
     def rolling_timely(self) -> DataFrame:
-        # Series rows are generated from the month-partitioned cube, so each
-        # task already writes only the twelve report months of its cube
-        # month: no rebalancing shuffle of the twelve-fold rows.
-        return self.stage("rolling_timely", lambda: rolling_timely(self.cube(), self.as_of, self.rules),
-                          partition_by=("report_month",), schema=series_schema(), rebalance=False)
+        # Not partitioned by report month: a cube row's up to twelve series rows
+        # then lie side by side in one file, where Parquet stores their equal
+        # values once, and a task keeps one file open instead of one per month.
+        return self.stage("rolling_timely", lambda: rolling_timely(self.cube(), self.as_of, self.rules), schema=series_schema())
 
     def rolling_all(self) -> DataFrame:
-        return self.stage("rolling_all", lambda: rolling_all(self.cube(), self.as_of, self.rules),
-                          partition_by=("report_month",), schema=series_schema(), rebalance=False)
+        return self.stage("rolling_all", lambda: rolling_all(self.cube(), self.as_of, self.rules), schema=series_schema())
 
     def plan(self, start, mode: str = "month_of_year") -> DataFrame:
         name = plan_name(start) + ("" if mode == "month_of_year" else f"_{mode}")
@@ -107,9 +105,9 @@ class Pipeline:
         def build():
             plans = {plan_name(s): self.plan(s) for s in (CALENDAR_PLAN_START, MIDYEAR_PLAN_START)}
             return monitor_dataset(self.rolling_timely(), self.rolling_all(), plans)
-        # Partitioned like the series it is made of, so a dashboard reading one
-        # series or one month reads only that folder; no rebalancing shuffle.
-        return self.stage("report_dataset", build, partition_by=("series_type", "report_month"),
+        # A dashboard reading one series reads only its folder.  Rows keep the
+        # order of the series, which stores repeated values once.
+        return self.stage("report_dataset", build, partition_by=("series_type",),
                           schema=dataset_schema(), rebalance=False)
 
     def refresh(self) -> DataFrame:
