@@ -27,6 +27,7 @@ from claimcost.functions.regions import OTHER_REGION_GROUP, address_region_group
 from claimcost.functions.tiers import ECONOMY, STANDARD
 from claimcost.functions.measures import PRICES
 from claimcost.operators import lookups as L
+from claimcost.operators.cube import CUBE_PART
 from claimcost.operators.joins import left_join_spread_nulls, lookup
 from claimcost.sources.tables import Sources
 
@@ -36,6 +37,9 @@ CLAIM_COLUMNS = (
     "service_type_id", "service_type", "program_region",
 ) + PRICES
 
+# Claims, out of scope ones included, whose cube rows one task groups in memory.
+CLAIMS_PER_TASK = 200_000
+
 
 def in_scope(claims: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Claims from the scope start on, of the risk accounting and contract types (exact text)."""
@@ -96,17 +100,20 @@ def enriched_claims(src: Sources, as_of, rules: Rules = DEFAULT_RULES, dedupe_la
     labs = L.lab_link_counts(src.table("service_links"), src.table("service_nodes"), rules,
                              small("service_nodes"), once=dedupe_lab)
 
-    df = left_join_spread_nulls(scoped, patients, "patient_id", "_patient_key",
-                                spread_by=["registry_record_id", "registry_id"])
-    df = (df.join(lookup(companies, small("employer_companies")), "company_id", "left")
+    df = (scoped.join(lookup(companies, small("employer_companies")), "company_id", "left")
           .join(lookup(geography, small("clinic_sites", "geo_cities", "geo_regions")),
                 "clinic_legal_id", "left")
           .join(lookup(programs, small("geo_regions")), "program_region", "left")
           .join(lookup(pl_tiers, tiers_ok), ["clinic_legal_id", "pricelist_id"], "left")
           .join(lookup(cl_tiers, tiers_ok), "clinic_legal_id", "left"))
-    # Lookup keys and texts are resolved before the claims are shuffled once more for their laboratory links.
-    return (df.select(*resolved_columns(as_of, rules)).join(labs, "registry_record_id", "left")
-            .select(*enriched_columns(rules)))
+    # Lookup keys and texts are resolved before the claims are shuffled for their laboratory links and patients.
+    df = df.select(*resolved_columns(rules)).join(labs, "registry_record_id", "left")
+    # Patients come last, and claims without one are dealt out by keys of the cube: it is then grouped without a shuffle,
+    # in parts that grow in number with the claims, not in size.
+    parts = max(8, -(-(src.table("claim_records") if claims is None else claims).count() // CLAIMS_PER_TASK))
+    df = left_join_spread_nulls(df, patients, "patient_id", "_patient_key", key_as=CUBE_PART, parts=parts,
+                                spread_by=["holding_id", "clinic_legal_id", "registry_month", "registry_finalized_date"])
+    return df.select(*enriched_columns(as_of, rules))
 
 
 def address_code(column: str) -> Column:
@@ -114,12 +121,10 @@ def address_code(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), region_code(address_region_group(F.col(column))))
 
 
-def resolved_columns(as_of: dt.date, rules: Rules) -> list:
-    """Claims with region, price tier and age band in place of what these are looked up by."""
+def resolved_columns(rules: Rules) -> list:
+    """Claims with region and price tier in place of what these are looked up by; addresses of patients come later."""
     clinic_group = F.when(F.col("region_groups_count") == 1, F.col("region_groups"))
     group = F.coalesce(F.col("program_group"), clinic_group)
-    region = F.when(group.isNotNull(), region_code(group)).otherwise(F.coalesce(
-        F.col("_patient_region"), F.col("_company_region"), F.lit(OTHER_REGION_GROUP[1])))
     source = (F.when(F.col("program_group").isNotNull(), F.lit("program"))
               .when(F.col("region_groups_count") == 1, F.lit("clinic"))
               .otherwise(F.lit("address")))
@@ -129,29 +134,32 @@ def resolved_columns(as_of: dt.date, rules: Rules) -> list:
                       .otherwise(F.coalesce(tier, F.lit(ECONOMY))))
     return [
         "registry_record_id", "registry_id", "holding_id", "holding_name", "gwp_holding_size_cluster",
-        region.cast("int").alias("region"), price_category.alias("price_category"), "service_type_id", "service_type",
+        F.when(group.isNotNull(), region_code(group)).alias("_region"), "_company_region",
+        price_category.alias("price_category"), "service_type_id", "service_type",
         "patient_id", "clinic_legal_id", "clinic_legal_title", "pricelist_id", "registry_month",
-        "registry_finalized_date", "priority",
-        age_band(F.col("birth_date"), as_of, rules.age_bounds).alias("patient_age"),
-        *PRICES, source.alias("region_source"), F.coalesce(F.col("region_matches"), F.lit(1)).alias("region_matches"),
+        "registry_finalized_date", *PRICES, source.alias("region_source"),
+        F.coalesce(F.col("region_matches"), F.lit(1)).alias("region_matches"),
     ]
 
 
-def enriched_columns(rules: Rules) -> list:
+def enriched_columns(as_of: dt.date, rules: Rules) -> list:
     is_lab = (F.col("service_type_id") == rules.outpatient_type) & F.col("lab_links").isNotNull()
+    region = F.coalesce("_region", "_patient_region", "_company_region", F.lit(OTHER_REGION_GROUP[1]))
     copies = F.col("region_matches") * F.coalesce(F.col("lab_links"), F.lit(1))
     return [
         "registry_record_id", "registry_id", "holding_id", "holding_name",
-        "gwp_holding_size_cluster", "region", "price_category",
+        "gwp_holding_size_cluster", region.cast("int").alias("region"), "price_category",
         F.when(is_lab, F.lit(rules.lab_type)).otherwise(F.col("service_type_id")).cast("int")
         .alias("service_type_id"),
         F.when(is_lab, F.lit(rules.lab_type_title)).otherwise(F.col("service_type")).alias("service_type"),
         "patient_id", "clinic_legal_id", "clinic_legal_title", "pricelist_id",
-        "registry_month", "registry_finalized_date", "priority", "patient_age",
+        "registry_month", "registry_finalized_date", "priority",
+        age_band(F.col("birth_date"), as_of, rules.age_bounds).alias("patient_age"),
         *PRICES,
         F.col("service_type_id").alias("claim_service_type_id"),
         "region_source",
         F.coalesce(F.col("lab_links"), F.lit(0)).cast("long").alias("lab_links"),
         copies.cast("long").alias("copies"),
+        CUBE_PART,
     ]
 

@@ -13,6 +13,8 @@ CUBE_KEYS = (
     "service_type_id", "service_type", "patient_id", "clinic_legal_id", "clinic_legal_title",
     "registry_month", "registry_finalized_date", "priority", "patient_age",
 )
+# The part that enriched claims are dealt to: the same for all rows of one cube cell.
+CUBE_PART = "cube_part"
 CUBE_COLUMNS = CUBE_KEYS + ("services", "loss", "loss_fr", "loss_exp", "loss_fr_exp")
 
 
@@ -20,11 +22,13 @@ def loss_cube(enriched: DataFrame) -> DataFrame:
     """Group enriched claims by the fourteen keys (NULL is a value of its own).
 
     ``services`` counts distinct claim records; the four losses add every
-    row, each as many times as it has ``copies``, in exact decimals.
+    row, each as many times as it has ``copies``, in exact decimals.  Claims
+    that come dealt out by ``CUBE_PART`` are grouped where they are.
     """
+    part = [CUBE_PART] if CUBE_PART in enriched.columns else []
     sums = [F.sum(F.col(price) * F.col("copies")).cast("decimal(28,2)").alias(loss)
             for price, loss in PRICE_TO_LOSS]
-    return (enriched.groupBy(*CUBE_KEYS)
+    return (enriched.groupBy(*part, *CUBE_KEYS)
             .agg(F.count_distinct("registry_record_id").alias("services"), *sums)
             .select(*CUBE_COLUMNS))
 

@@ -20,7 +20,8 @@ def lookup(df: DataFrame, bounded: bool) -> DataFrame:
 
 
 def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                           spread_by: list[str], buckets: int = NULL_KEY_SPREAD) -> DataFrame:
+                           spread_by: list[str], buckets: int = NULL_KEY_SPREAD,
+                           key_as: str | None = None, parts: int | None = None) -> DataFrame:
     """Left join against a large table on a nullable key, without a NULL hot spot.
 
     A NULL key never matches, but hash partitioning would still send every
@@ -30,11 +31,18 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, rig
     ``buckets`` partitions and still match nothing.  Hot non-NULL keys are
     split by adaptive execution's skew-join handling.  ``right_key`` must not
     be NULL on the right side (such rows are dropped: they could not match).
+    ``key_as`` keeps the pair as a column of that name, so that a grouping by it
+    and other columns needs no further shuffle; ``parts`` is then the number of
+    partitions.
     """
     salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(*spread_by), F.lit(buckets))) \
         .otherwise(F.lit(0)).cast("int")
     lk = F.struct(F.col(left_key).alias("k"), salt.alias("s"))
     rk = F.struct(F.col(right_key).alias("k"), F.lit(0).alias("s"))
-    l = left.withColumn("_join_key", lk)
+    key = key_as or "_join_key"
+    l = left.withColumn(key, lk)
+    if parts:
+        l = l.repartition(parts, key)
     r = right.where(F.col(right_key).isNotNull()).withColumn("_join_key_r", rk).drop(right_key)
-    return l.join(r, l["_join_key"] == r["_join_key_r"], "left").drop("_join_key", "_join_key_r")
+    joined = l.join(r, l[key] == r["_join_key_r"], "left").drop("_join_key_r")
+    return joined if key_as else joined.drop(key)

@@ -2,12 +2,17 @@
 
 import contextlib
 import io
+import os
 import re
+from pathlib import Path
 from unittest.mock import MagicMock
 
 from claimcost.operators import metrics
-from claimcost.plans.pipeline import cube_schema
+from claimcost.operators.claims import enriched_claims
+from claimcost.operators.cube import loss_cube
+from claimcost.plans.pipeline import Pipeline, cube_schema
 from claimcost.sources import store
+from claimcost.sources.tables import Sources
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -46,3 +51,27 @@ def test_sliced_months_are_counted_where_their_pairs_are(spark):
 def test_parts_to_slice_grow_with_the_rows(spark):
     rows = spark.range(10 * metrics.ROWS_PER_TASK)
     assert metrics.dealt_out(rows, "id").rdd.getNumPartitions() == 10
+
+
+def test_series_store_repeated_rows_once(spark, tmp_path):
+    run = Pipeline(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "2023-07-15", str(tmp_path))
+    assert run.rolling_all().count() > 8 * run.cube().count()
+    run.dataset()
+
+    def stored(stage):
+        return sum(file.stat().st_size for file in Path(run.path(stage)).rglob("*.parquet"))
+
+    assert stored("rolling_all") < 3 * stored("loss_cube")
+    assert stored("report_dataset") < 6 * stored("loss_cube")
+
+
+def test_claims_are_not_moved_again_to_be_grouped(spark):
+    src = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(loss_cube(enriched_claims(src, "2023-07-15")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan)
+    assert moved and not [keys for keys in moved if "holding_name" in keys]
