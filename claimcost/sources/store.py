@@ -91,7 +91,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple | list = (),
     """
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
