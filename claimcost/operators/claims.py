@@ -144,7 +144,9 @@ def resolved_columns(rules: Rules) -> list:
 
 def enriched_columns(as_of: dt.date, rules: Rules) -> list:
     is_lab = (F.col("service_type_id") == rules.outpatient_type) & F.col("lab_links").isNotNull()
-    region = F.coalesce("_region", "_patient_region", "_company_region", F.lit(OTHER_REGION_GROUP[1]))
+    # A known group without a code keeps its NULL; addresses stand in for an unknown group only.
+    region = F.when(F.col("region_source") != "address", F.col("_region")).otherwise(
+        F.coalesce("_patient_region", "_company_region", F.lit(OTHER_REGION_GROUP[1])))
     copies = F.col("region_matches") * F.coalesce(F.col("lab_links"), F.lit(1))
     return [
         "registry_record_id", "registry_id", "holding_id", "holding_name",

@@ -7,6 +7,8 @@ import re
 from pathlib import Path
 from unittest.mock import MagicMock
 
+from pyspark.sql import functions as F
+
 from claimcost.operators import metrics
 from claimcost.operators.claims import enriched_claims
 from claimcost.operators.cube import loss_cube
@@ -75,3 +77,10 @@ def test_claims_are_not_moved_again_to_be_grouped(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     moved = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan)
     assert moved and not [keys for keys in moved if "holding_name" in keys]
+
+
+def test_region_group_without_a_code_is_not_replaced_by_an_address(spark):
+    src = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    regions = src.table("geo_regions").withColumn("group_title", F.lit("made up for this test"))
+    rows = enriched_claims(src.with_frame("geo_regions", regions), "2023-07-15").where("region_source <> 'address'")
+    assert {row["region"] for row in rows.select("region").distinct().collect()} == {None}
