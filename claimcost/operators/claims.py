@@ -27,7 +27,7 @@ from claimcost.functions.regions import OTHER_REGION_GROUP, address_region_group
 from claimcost.functions.tiers import ECONOMY, STANDARD
 from claimcost.functions.measures import PRICES
 from claimcost.operators import lookups as L
-from claimcost.operators.cube import CUBE_PART
+from claimcost.operators.cube import CUBE_COLUMNS, CUBE_PART, loss_cube
 from claimcost.operators.joins import left_join_spread_nulls, lookup
 from claimcost.sources.tables import Sources
 
@@ -40,6 +40,11 @@ CLAIM_COLUMNS = (
 # Claims, out of scope ones included, whose cube rows one task groups in memory.
 CLAIMS_PER_TASK = 200_000
 
+# Long texts that no step before the finished cube looks at, and what each is the name of.
+NAMES = {"holding_name": "holding_id", "clinic_legal_title": "clinic_legal_id"}
+# Names that are broadcast at most.
+MOST_NAMES = 200_000
+
 
 def in_scope(claims: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Claims from the scope start on, of the risk accounting and contract types (exact text)."""
@@ -116,6 +121,35 @@ def enriched_claims(src: Sources, as_of, rules: Rules = DEFAULT_RULES, dedupe_la
     return df.select(*enriched_columns(as_of, rules))
 
 
+def cube_by_month(src: Sources, as_of, rules: Rules = DEFAULT_RULES, claims: DataFrame | None = None) -> DataFrame:
+    """The cube of stored claims, its rows dealt out by service month, as they are written.
+
+    Claims move once for each large table they are matched with, and cube rows
+    once more.  Names weigh much of a row, so they stay behind until all moves
+    are done; only a name that differs from the usual one of its id is carried along.
+    """
+    # Names are looked up in several passes: cheap for a stored table only.
+    stored = claims is not None or src.stored_bytes("claim_records") is not None
+    claims = src.table("claim_records") if claims is None else claims
+    left_behind = {}
+    if stored and sum(claims.agg(*[F.approx_count_distinct(owner) for owner in NAMES.values()]).first()) <= MOST_NAMES:
+        left_behind = NAMES
+    usual = {name: claims.where(F.col(owner).isNotNull()).groupBy(F.col(owner).alias("_owner")).agg(F.max(name).alias("_usual"))
+             for name, owner in left_behind.items()}
+    rows = claims
+    for name, owner in left_behind.items():
+        # NULL stands for the usual name, "" for none, and any other name follows a sign.
+        other = F.when(F.col(name).isNull(), F.lit("")).otherwise(F.concat(F.lit("="), name))
+        rows = rows.join(F.broadcast(usual[name]), F.col(owner) == F.col("_owner"), "left") \
+            .withColumn(name, F.when(~F.col(name).eqNullSafe(F.col("_usual")), other)).drop("_owner", "_usual")
+    cube = loss_cube(enriched_claims(src, as_of, rules, claims=rows)).hint("rebalance", "registry_month")
+    for name, owner in left_behind.items():
+        cube = cube.join(F.broadcast(usual[name]), F.col(owner) == F.col("_owner"), "left") \
+            .withColumn(name, F.when(F.col(name).isNull(), F.col("_usual")).when(F.col(name) != "", F.expr(f"substring({name}, 2)"))) \
+            .drop("_owner", "_usual")
+    return cube.select(*CUBE_COLUMNS)
+
+
 def address_code(column: str) -> Column:
     """Region code of an address; NULL where there is none."""
     return F.when(F.col(column).isNotNull(), region_code(address_region_group(F.col(column))))

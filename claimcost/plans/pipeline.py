@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimcost.config import DEFAULT_RULES, Rules, to_date
-from claimcost.operators.claims import enriched_claims
-from claimcost.operators.cube import loss_cube
+from claimcost.operators.claims import cube_by_month
 from claimcost.operators.dataset import monitor_dataset
 from claimcost.operators.forecast import plan, plan_name
 from claimcost.operators.rolling import rolling_all, rolling_timely
@@ -85,8 +84,8 @@ class Pipeline:
 
     # -- stages ---------------------------------------------------------------
     def cube(self) -> DataFrame:
-        return self.stage("loss_cube", lambda: loss_cube(enriched_claims(self.src, self.as_of, self.rules)),
-                          partition_by=("registry_month",), schema=cube_schema())
+        return self.stage("loss_cube", lambda: cube_by_month(self.src, self.as_of, self.rules),
+                          partition_by=("registry_month",), schema=cube_schema(), rebalance=False)
 
     def rolling_timely(self) -> DataFrame:
         # Not partitioned by report month: a cube row's up to twelve series rows

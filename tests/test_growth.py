@@ -10,7 +10,7 @@ from unittest.mock import MagicMock
 from pyspark.sql import functions as F
 
 from claimcost.operators import metrics
-from claimcost.operators.claims import enriched_claims
+from claimcost.operators.claims import cube_by_month, enriched_claims
 from claimcost.operators.cube import loss_cube
 from claimcost.plans.pipeline import Pipeline, cube_schema
 from claimcost.sources import store
@@ -84,3 +84,17 @@ def test_region_group_without_a_code_is_not_replaced_by_an_address(spark):
     regions = src.table("geo_regions").withColumn("group_title", F.lit("made up for this test"))
     rows = enriched_claims(src.with_frame("geo_regions", regions), "2023-07-15").where("region_source <> 'address'")
     assert {row["region"] for row in rows.select("region").distinct().collect()} == {None}
+
+
+def test_cube_rows_move_without_their_names(spark):
+    src = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    # Made-up names: other ones than usual, none, and an empty one.
+    title = F.expr("case registry_record_id % 5 when 0 then 'Other' when 1 then null when 2 then '' else clinic_legal_title end")
+    claims = src.table("claim_records").withColumn("clinic_legal_title", title)
+    cube = cube_by_month(src, "2023-07-15", claims=claims)
+    whole = loss_cube(enriched_claims(src, "2023-07-15", claims=claims))
+    assert cube.count() == whole.count() and cube.exceptAll(whole).isEmpty()
+    assert {"Other", None, ""} < {row[0] for row in cube.select("clinic_legal_title").distinct().collect()}
+    # The names are joined after the last move of the cube's rows.
+    assert plan_of(cube).split("== Optimized Logical Plan ==")[1].index("substring(clinic_legal_title") < plan_of(cube).split(
+        "== Optimized Logical Plan ==")[1].index("RebalancePartitions")
