@@ -31,7 +31,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from claimcost.config import DEFAULT_RULES, Rules, to_date
 from claimcost.functions.dates import first_of_month
-from claimcost.operators.claims import enriched_claims, scoped_claims
+from claimcost.operators.claims import cube_by_month, enriched_claims, scoped_claims
 from claimcost.operators.cube import CUBE_COLUMNS, loss_cube
 from claimcost.operators.lookups import registry_finalization_months
 from claimcost.operators.quality import partition_drift
@@ -92,18 +92,20 @@ class CubeStore:
         tagged = rows.select(*schema_of("claim_records").fieldNames(),
                              first_of_month(F.col("registry_record_date")).alias("registry_month"),
                              F.lit(str(batch_id)).alias("batch"))
+        # Whole claim rows are too heavy to be moved for the sake of fewer files.
         store.write_table(tagged, self.claims_path, ("registry_month", "batch"),
-                          dynamic_partitions=not replace_all)
+                          dynamic_partitions=not replace_all, rebalance=False)
 
-    def _build(self, claims: DataFrame) -> DataFrame:
-        return loss_cube(enriched_claims(self.src, self.as_of, self.rules, claims=claims))
+    def _write_cube(self, claims: DataFrame, dynamic_partitions: bool = True) -> None:
+        store.write_table(cube_by_month(self.src, self.as_of, self.rules, claims), self.cube_path, ("registry_month",),
+                          dynamic_partitions=dynamic_partitions, rebalance=False)
 
     def initialize(self, claims: DataFrame, batch_id: str = "initial") -> DataFrame:
         """Store ``claims`` as the only batch and the full cube built from them."""
         self._write_batch(claims, batch_id, replace_all=True)
         self._store_date(None)
         state = self._new_registry_state()
-        store.write_table(self._build(self.claims()), self.cube_path, ("registry_month",))
+        self._write_cube(self.claims(), dynamic_partitions=False)
         self._accept_registry_state(state)
         self._store_date(self.as_of)
         return self.cube()
@@ -142,11 +144,10 @@ class CubeStore:
             # The calendar bounds their number.
             self.updated = self.spark.createDataFrame(months.collect(), "registry_month date")
             if self.updated.head(1):
-                store.write_table(self._build(self.claims_in(self.updated)), self.cube_path, ("registry_month",),
-                                  dynamic_partitions=True)
+                self._write_cube(self.claims_in(self.updated))
         else:
             self._store_date(None)  # an interrupted rebuild is made good by the next merge, whatever its date
-            store.write_table(self._build(self.claims()), self.cube_path, ("registry_month",), dynamic_partitions=True)
+            self._write_cube(self.claims())
             self._store_date(self.as_of)
             self.updated = self.cube().select("registry_month").distinct()
         self._accept_registry_state(state)

@@ -5,7 +5,7 @@ import io
 import os
 import re
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from claimcost.operators import metrics
 from claimcost.operators.claims import cube_by_month, enriched_claims
 from claimcost.operators.cube import loss_cube
 from claimcost.plans.pipeline import Pipeline, cube_schema
+from claimcost.plans.upsert import CubeStore
 from claimcost.sources import store
 from claimcost.sources.tables import Sources
 
@@ -98,3 +99,11 @@ def test_cube_rows_move_without_their_names(spark):
     # The names are joined after the last move of the cube's rows.
     assert plan_of(cube).split("== Optimized Logical Plan ==")[1].index("substring(clinic_legal_title") < plan_of(cube).split(
         "== Optimized Logical Plan ==")[1].index("RebalancePartitions")
+
+
+def test_claims_are_stored_without_being_moved(spark, tmp_path):
+    src = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    written = []
+    with patch.object(store, "write_table", lambda df, path, *args, **options: written.append(options)):
+        CubeStore(spark, src, str(tmp_path), "2023-07-15")._write_batch(src.table("claim_records"), "1", replace_all=True)
+    assert written[0]["rebalance"] is False
