@@ -38,6 +38,7 @@ from claimcost.config import DEFAULT_RULES, Rules, add_months, month_start
 from claimcost.functions.dates import lit_date, month_index, month_sequence, months_between_starts
 from claimcost.functions.measures import LOSSES
 from claimcost.operators.cube import timely
+from claimcost.operators.metrics import dealt_out
 
 # Keys of the base-year totals, and the segment of the remaining actuals.
 BASE_KEYS = ("service_type_id", "region", "gwp_holding_size_cluster", "clinic_legal_id", "price_category")
@@ -77,7 +78,13 @@ def plan_base_rows(cube: DataFrame, starts, rules: Rules = DEFAULT_RULES) -> Dat
     rows = timely(cube, rules.grace_months).where(
         (F.col("registry_month") >= lit_date(lo)) & (F.col("registry_month") <= lit_date(hi)))
     keys = sorted(set(BASE_KEYS) | set(SEGMENT_KEYS) | {"patient_id", "registry_month"})
-    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in LOSSES])
+    return rows.select(*keys, *LOSSES)
+
+
+def _months_per_pair(rows: DataFrame, keys) -> DataFrame:
+    """Per slice and pair the set of its months; only keys move, once, in parts that grow in number with the rows."""
+    return dealt_out(rows.select(*keys, "patient_id", "registry_month"), "patient_id", "clinic_legal_id") \
+        .groupBy(*keys, "patient_id").agg(F.collect_set("registry_month").alias("_ms"))
 
 
 def _starts(starts) -> list:
@@ -113,7 +120,7 @@ def base_totals(rows: DataFrame, starts) -> DataFrame:
     """
     starts = _starts(starts)
     candidates = F.array(*[lit_date(s) for s in starts])
-    per_pair = rows.groupBy(*BASE_KEYS, "patient_id").agg(F.collect_set("registry_month").alias("_ms"))
+    per_pair = _months_per_pair(rows, BASE_KEYS)
     pairs = per_pair.select(
         F.explode(F.filter(candidates, lambda s: F.exists("_ms", lambda m: _in_base(s, m)))).alias("plan_start"),
         *BASE_KEYS, F.lit(1).cast("long").alias("n"), *_no_losses())
@@ -144,7 +151,7 @@ def remaining_actuals(rows: DataFrame, starts, mode: str = "month_of_year") -> D
 
     # Pairs: per (segment, pair) its set of months; per start the largest key
     # of those inside the base year decides the report months it counts in.
-    per_pair = rows.groupBy(*SEGMENT_KEYS, "patient_id").agg(F.collect_set("registry_month").alias("_ms"))
+    per_pair = _months_per_pair(rows, SEGMENT_KEYS)
     largest = F.transform(candidates, lambda s: F.struct(
         s.alias("plan_start"),
         F.array_max(F.transform(F.filter("_ms", lambda m: _in_base(s, m)), lambda m: _row_key(mode, m)))

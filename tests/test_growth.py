@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimcost.operators import metrics
 from claimcost.operators.claims import cube_by_month, enriched_claims
 from claimcost.operators.cube import loss_cube
+from claimcost.operators.forecast import plan
 from claimcost.plans.pipeline import Pipeline, cube_schema
 from claimcost.plans.upsert import CubeStore
 from claimcost.sources import store
@@ -107,3 +108,11 @@ def test_claims_are_stored_without_being_moved(spark, tmp_path):
     with patch.object(store, "write_table", lambda df, path, *args, **options: written.append(options)):
         CubeStore(spark, src, str(tmp_path), "2023-07-15")._write_batch(src.table("claim_records"), "1", replace_all=True)
     assert written[0]["rebalance"] is False
+
+
+def test_plans_move_pairs_without_their_losses(spark):
+    known = {"clinic_legal_id": "id", "patient_id": "id", "registry_month": "date'2021-05-01'", "registry_finalized_date": "date'2021-06-01'"}
+    cube = spark.range(3).selectExpr(*[f"cast({known.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in cube_schema()])
+    moved = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan_of(plan(cube, "2022-01-01")))
+    pairs = [re.sub(r"#\d+L?", "", keys) for keys in moved if "patient_id" in keys]
+    assert pairs and {keys.rsplit(", ", 1)[0] for keys in pairs} == {"patient_id, clinic_legal_id"}
